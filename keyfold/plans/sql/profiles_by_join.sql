@@ -1,17 +1,2 @@
 -- Join strategy: latest record per log key, full outer joins of the live tables.
-WITH r AS (
-  SELECT * FROM merged_log
-  WHERE (kind <> 'email' OR type IN ('HOME', 'OFFICE')) AND NOT (kind = 'phone' AND is_delete)
-), latest AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY kind, person_id, type ORDER BY seq DESC) AS rn FROM r
-  ) t WHERE rn = 1 AND NOT is_delete AND kind <> 'phone'
-), phones AS (
-  SELECT person_id, arg_max_null(phone_number, seq) FILTER (WHERE type = 'CELL') AS cell_phone_number
-  FROM r WHERE kind = 'phone' GROUP BY person_id
-)
-SELECT person_id, n.first_name, n.last_name, p.cell_phone_number, h.home_email, o.office_email
-FROM (SELECT person_id, address AS office_email FROM latest WHERE kind = 'email' AND type = 'OFFICE') o
-FULL JOIN (SELECT person_id, address AS home_email FROM latest WHERE kind = 'email' AND type = 'HOME') h USING (person_id)
-FULL JOIN phones p USING (person_id)
-FULL JOIN (SELECT person_id, first_name, last_name FROM latest WHERE kind = 'name') n USING (person_id)
+SELECT * FROM join_profiles
