@@ -62,7 +62,8 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], track
         same = F.lit(True)
         for c in order:
             same = same & (F.lag(c).over(w) == F.col(c))
-        chunked = chunked.where(~F.coalesce(same, F.lit(False)))
+        chunked = (chunked.withColumn("_copy", F.coalesce(same, F.lit(False)))
+                          .where(~F.col("_copy")).drop("_copy"))
 
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = w.rowsBetween(Window.unboundedPreceding, -1)

@@ -26,4 +26,4 @@ def test_join_chain_equals_single_aggregate(spark, odd):
     logs = read_logs(spark, odd)
     a = profiles.join_profiles(logs)
     b = profiles.join_profiles_by_joins(logs)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
