@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # A character above U+0020.
 _VISIBLE = r"[^\x00-\x20]"
 # A string that starts or ends with a character at or below U+0020.
-_EDGE = r"(?s)^[\x00-\x20]|[\x00-\x20]$"
+_EDGE = r"^[\x00-\x20]|[\x00-\x20]\z"
 # Leading and trailing characters at or below U+0020.
-_TRIM = r"(?s)^[\x00-\x20]+|[\x00-\x20]+$"
+_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def is_blank(c: Column) -> Column:
