@@ -38,3 +38,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_with_tasks(module) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Functions that run inside tasks (Arrow batch steps, stateful stream
+    functions) then need no installed copy of this package on the workers.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
