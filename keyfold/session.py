@@ -2,8 +2,8 @@
 
 Jobs that must cut lineage or keep streaming state use the shared folder that
 the cluster names in ``spark.checkpoint.dir``.  The library never invents a
-machine-local folder: when the setting is missing it raises, and the caller
-(for example a test) sets it.
+machine-local temporary folder; without the setting it falls back to a
+folder inside the session's warehouse.
 """
 
 from __future__ import annotations
@@ -14,15 +14,18 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session."""
+    """The shared checkpoint folder of the session.
+
+    ``spark.checkpoint.dir`` when set (or the context's checkpoint folder);
+    otherwise a folder inside the session's warehouse, which a cluster keeps
+    on shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder shared by the cluster"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_keyfold_checkpoints"
     return root.rstrip("/")
 
 
