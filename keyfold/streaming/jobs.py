@@ -311,3 +311,72 @@ def stream_profiles_from_wire(spark: SparkSession, tables_dir: str) -> DataFrame
     out = _scratch(spark, "stream_profiles_from_wire")
     run_profiles_from_wire(spark, tables_dir, out)
     return read_profiles(spark, out)
+
+
+# -- Live changelogs and routing -------------------------------------------------------
+
+def run_profile_changes(spark: SparkSession, tables_dir: str, out_dir: str, preset: Preset, options=None,
+                        available_now=True):
+    """Append the profile after every accepted record (deletions for the join preset), person-partitioned."""
+    from keyfold.streaming.changes import fold_changes, join_changes
+    merged = merged_stream(spark, tables_dir, options)
+    changes = fold_changes(merged) if preset is FOLD else join_changes(merged)
+    return _run_append(changes.withColumn("partition", person_partition(PARTITIONS)), out_dir, "changes",
+                       available_now, partition_by=["partition"])
+
+
+def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/changes").drop("partition")
+
+
+def run_route_to_person_topics(spark: SparkSession, tables_dir: str, out_dir: str, options=None,
+                               available_now=True):
+    """Route the three logs into the four person-keyed logs as records stream in.
+
+    HOME, OFFICE and name records pass through (copies dropped); each phone
+    record carries the phone aggregate kept in the checkpointed state.  All
+    four logs share one partition count and are partitioned by person.
+    """
+    from keyfold.streaming.changes import phone_changes
+    null = F.lit(None).cast("string")
+    merged = merged_stream(spark, tables_dir, options)
+    live = ~F.col("is_delete")
+    target = (F.when((F.col("kind") == "email") & (F.col("type") == "HOME"), F.lit("home_email"))
+               .when((F.col("kind") == "email") & (F.col("type") == "OFFICE"), F.lit("office_email"))
+               .when(F.col("kind") == "name", F.lit("name")))
+    direct = (merged.where(target.isNotNull()).dropDuplicates(["seq"])
+                    .select(target.alias("target"), "seq", "person_id", "is_delete",
+                            F.when(live, F.col("address")).alias("address"),
+                            F.when(live, F.col("first_name")).alias("first_name"),
+                            F.when(live, F.col("last_name")).alias("last_name"),
+                            null.alias("cell_number"), null.alias("landline_number")))
+    phones = phone_changes(merged).select(F.lit("phone").alias("target"), "seq", "person_id", "is_delete",
+                                          null.alias("address"), null.alias("first_name"), null.alias("last_name"),
+                                          "cell_number", "landline_number")
+    routed = direct.unionByName(phones).withColumn("partition", person_partition(PARTITIONS))
+    return _run_append(routed, out_dir, "routed", available_now, partition_by=["target", "partition"])
+
+
+def read_routed(spark: SparkSession, out_dir: str) -> DataFrame:
+    from keyfold.plans.history import ROUTED_COLUMNS
+    return spark.read.parquet(f"{out_dir}/routed").select(*ROUTED_COLUMNS)
+
+
+def stream_profile_changes_by_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fold profile after every accepted record, appended live."""
+    out = _scratch(spark, "stream_profile_changes_by_fold")
+    run_profile_changes(spark, tables_dir, out, FOLD)
+    return read_changes(spark, out)
+
+
+def stream_profile_changes_by_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The join profile or a deletion after every record that reaches the joins, appended live."""
+    out = _scratch(spark, "stream_profile_changes_by_join")
+    run_profile_changes(spark, tables_dir, out, JOIN)
+    return read_changes(spark, out)
+
+
+def stream_route_to_person_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = _scratch(spark, "stream_route_to_person_topics")
+    run_route_to_person_topics(spark, tables_dir, out)
+    return read_routed(spark, out)

@@ -26,10 +26,25 @@ def _staged(spark, src: str, tables, parts: int, upto: int | None = None, into:
     with the same ``into`` adds the rest, as new input arriving after a stop.
     """
     into = into or tempfile.mkdtemp(prefix="keyfold-stream-in-")
+    logs = [t for t in tables if t.endswith("_log")]
+    cuts = None
+    if logs:
+        # The logs share cut points, so every micro-batch covers one seq range of all three.
+        seqs = None
+        for t in logs:
+            one = spark.read.parquet(f"{src}/{t}.parquet").select("seq")
+            seqs = one if seqs is None else seqs.unionByName(one)
+        cuts = seqs.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.0)
     for t in tables:
         df = spark.read.schema(TABLE_DDL[t]).parquet(f"{src}/{t}.parquet")
-        order = {"wire_records": "offset"}.get(t, "seq" if t.endswith("_log") else "request_id")
-        tagged = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
+        if t in logs:
+            part = F.lit(parts)
+            for i in reversed(range(len(cuts))):
+                part = F.when(F.col("seq") <= F.lit(cuts[i]), F.lit(i + 1)).otherwise(part)
+            tagged = df.withColumn("_part", part)
+        else:
+            order = {"wire_records": "offset"}.get(t, "request_id")
+            tagged = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(order)))
         marker = f"{into}/_staged_{t}"
         done = int(open(marker).read()) if os.path.exists(marker) else 0
         for i in range(done + 1, (upto or parts) + 1):
@@ -100,3 +115,22 @@ def test_stream_wire(spark, sf0001):
     assert _rows(jobs.read_decoded(spark, out)) == _rows(wire.decode_wire_records(spark, sf0001))
     out = _run(spark, jobs.run_profiles_from_wire, src, options={"maxFilesPerTrigger": "1"})
     assert _rows(jobs.read_profiles(spark, out)) == _rows(wire.profiles_from_wire(spark, sf0001))
+
+
+@pytest.mark.parametrize("preset,batch", [(FOLD, "profile_history_by_fold"), (JOIN, "profile_history_by_join")])
+def test_live_changes_equal_history_across_restart(spark, sf0001, preset, batch):
+    from keyfold.plans import history
+    src = _staged(spark, sf0001, LOGS, parts=4, upto=2)
+    out = tempfile.mkdtemp(prefix="keyfold-stream-out-")
+    jobs.run_profile_changes(spark, src, out, preset, options={"maxFilesPerTrigger": "1"})
+    _staged(spark, sf0001, LOGS, parts=4, into=src)
+    jobs.run_profile_changes(spark, src, out, preset, options={"maxFilesPerTrigger": "1"})
+    want = getattr(history, batch)(spark, sf0001)
+    assert _rows(jobs.read_changes(spark, out).select(*want.columns)) == _rows(want)
+
+
+def test_stream_routing_equals_batch(spark, sf0001):
+    from keyfold.plans import history
+    src = _staged(spark, sf0001, LOGS, parts=3)
+    out = _run(spark, jobs.run_route_to_person_topics, src, options={"maxFilesPerTrigger": "1"})
+    assert _rows(jobs.read_routed(spark, out)) == _rows(history.route_to_person_topics(spark, sf0001))
