@@ -380,3 +380,15 @@ def stream_route_to_person_topics(spark: SparkSession, tables_dir: str) -> DataF
     out = _scratch(spark, "stream_route_to_person_topics")
     run_route_to_person_topics(spark, tables_dir, out)
     return read_routed(spark, out)
+
+
+def materialize_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored latest-row profile table kept by the streaming fold, read back after the input is done.
+
+    Each micro-batch's upserts go to their own partition (replays rewrite it),
+    the checkpoint resumes the fold after a stop, and the reader takes each
+    person's row from the latest batch.
+    """
+    out = _scratch(spark, "materialize_profiles")
+    run_profiles(spark, tables_dir, out, FOLD)
+    return read_profiles(spark, out)
