@@ -57,9 +57,16 @@ def read_requests(spark: SparkSession, tables_dir: str, kind: str, streaming: bo
     return read_table(spark, tables_dir, REQUEST_TABLES[kind], streaming, **options)
 
 
-def records_of(valid: DataFrame, kind: str) -> DataFrame:
-    """Accepted requests as log records of ``kind``."""
-    return valid.where(F.col("is_valid")).withColumn("is_delete", F.lit(False)).select(*RECORD_COLUMNS[kind])
+def records_of(valid: DataFrame, kind: str, with_position: bool = False) -> DataFrame:
+    """Accepted requests as log records of ``kind``.
+
+    With ``with_position`` the records also carry their log position: ``seq``
+    is the request number (unique across the three request tables) and
+    ``ts`` the time the request arrived.
+    """
+    accepted = valid.where(F.col("is_valid")).withColumn("is_delete", F.lit(False))
+    extra = [F.col("request_id").alias("seq"), F.col("received_at").alias("ts")] if with_position else []
+    return accepted.select(*RECORD_COLUMNS[kind], *extra)
 
 
 def rejects_of(judged: DataFrame) -> DataFrame:
