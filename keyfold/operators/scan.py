@@ -7,13 +7,17 @@ never null this is the previous row of the key; with a track that is null
 except on the rows of one slot it is the slot's value as of each row.
 
 A plain ``Window.partitionBy(key)`` puts every row of a key into one task.
-Here a key with more than ``chunk_rows`` rows is split into chunks of
-consecutive ``position`` ranges, sized from that key's own row count and
-range.  Each chunk is scanned on its own, and the last value of every
-earlier chunk is carried in by a second, tiny window over the chunk
-summaries.  Only keys above the threshold are split, so the lookup of hot
-keys and the carried values hold at most ``rows / chunk_rows`` rows each,
-which bounds what is broadcast.
+Here a key with more than about ``chunk_rows`` rows is split into chunks of
+consecutive ``position`` ranges.  Each chunk is scanned in its own window
+partition, and the last value of every earlier chunk is carried in from a
+small aggregate over the hot keys' rows.
+
+Hot keys are found on a sample of about ``SAMPLE_PER_CHUNK / chunk_rows`` of
+the rows, chosen by a hash of the position, so the sample (and therefore
+every chunk boundary) is the same whenever a task is retried.  The lookup
+of hot keys has at most ``rows / chunk_rows`` entries and the carried values
+at most one row per chunk, which bounds what is broadcast.  The full data
+is shuffled once, by (key, chunk).
 """
 
 from __future__ import annotations
@@ -24,6 +28,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_ROWS = 2_000_000
+SAMPLE_PER_CHUNK = 400
+_HASH_BUCKETS = 1 << 30
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], position: str, chunk_rows: int) -> DataFrame:
+    """Keys estimated to hold more than ``chunk_rows`` rows, with a chunk width for each.
+
+    The width is the key's position range divided into pieces of about
+    ``chunk_rows`` rows.  Estimates come from a deterministic hash sample.
+    """
+    fraction = min(1.0, SAMPLE_PER_CHUNK / chunk_rows)
+    sample = df
+    if fraction < 1.0:
+        sample = df.where(F.pmod(F.xxhash64(F.col(position)), F.lit(_HASH_BUCKETS)) < F.lit(int(fraction * _HASH_BUCKETS)))
+    est = F.count(F.lit(1)) / F.lit(fraction)
+    stats = sample.groupBy(*keys).agg(est.alias("_n"), F.min(position).alias("_lo"), F.max(position).alias("_hi"))
+    width = F.greatest(F.lit(1.0), F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double")
+                                          * F.lit(float(chunk_rows)) / F.col("_n")).cast("double"))
+    return stats.where(F.col("_n") > F.lit(float(chunk_rows))).select(*keys, "_lo", width.alias("_width"))
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], tracks: Mapping[str, Column],
@@ -41,14 +64,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], track
     pos = position or order[0]
     tracked = df.withColumns(dict(tracks))
 
-    # Keys too big for one task, with a chunk width that gives about chunk_rows rows per chunk.
-    hot = (tracked.groupBy(*keys)
-                  .agg(F.count(F.lit(1)).alias("_n"), F.min(pos).alias("_lo"), F.max(pos).alias("_hi"))
-                  .where(F.col("_n") > F.lit(chunk_rows))
-                  .select(*keys, "_lo",
-                          F.greatest(F.lit(1.0), F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double")
-                                                        * F.lit(float(chunk_rows)) / F.col("_n"))
-                                     .cast("double")).alias("_width")))
+    hot = hot_keys(tracked, keys, pos, chunk_rows)
     chunked = (tracked.join(F.broadcast(hot), keys, "left")
                       .withColumn("_hot", F.col("_width").isNotNull())
                       .withColumn("_chunk", F.coalesce(
@@ -56,13 +72,24 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], track
                           F.lit(0).cast("long")))
                       .drop("_lo", "_width"))
 
+    # Last value of each track per chunk of a hot key, combined map-side, then carried forward.
+    ordering_key = F.struct(*[F.col(c) for c in order])
+    pick = F.min_by if descending else F.max_by
+    summary = (chunked.where(F.col("_hot")).groupBy(*keys, "_chunk")
+               .agg(*[pick(F.col(t), F.when(F.col(t).isNotNull(), ordering_key)).alias(t) for t in tracks]))
+    chunk_order = F.col("_chunk").desc() if descending else F.col("_chunk").asc()
+    wc = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_chunk",
+                           *[F.last(t, ignorenulls=True).over(wc).alias(f"_carry_{t}") for t in tracks])
+
     ordering = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
     w = Window.partitionBy(*keys, "_chunk").orderBy(*ordering)
+    scanned = chunked
     if drop_copies:
         same = F.lit(True)
         for c in order:
             same = same & (F.lag(c).over(w) == F.col(c))
-        chunked = (chunked.withColumn("_copy", F.coalesce(same, F.lit(False)))
+        scanned = (scanned.withColumn("_copy", F.coalesce(same, F.lit(False)))
                           .where(~F.col("_copy")).drop("_copy"))
 
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -71,16 +98,7 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], track
     for t in tracks:
         cols[f"{t}_upto"] = F.last(t, ignorenulls=True).over(upto)
         cols[f"{t}_before"] = F.last(t, ignorenulls=True).over(before)
-    cols["_chunk_end"] = F.lead(F.lit(1)).over(w).isNull()
-    scanned = chunked.withColumns(cols)
-
-    # Values carried into each chunk of a hot key from the chunks before it.
-    summary = scanned.where(F.col("_hot") & F.col("_chunk_end")).select(
-        *keys, "_chunk", *[F.col(f"{t}_upto").alias(t) for t in tracks])
-    chunk_order = F.col("_chunk").desc() if descending else F.col("_chunk").asc()
-    wc = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, "_chunk",
-                           *[F.last(t, ignorenulls=True).over(wc).alias(f"_carry_{t}") for t in tracks])
+    scanned = scanned.withColumns(cols)
 
     joined = scanned.join(F.broadcast(carry), [*keys, "_chunk"], "left")
     final = {}
@@ -88,4 +106,4 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], track
         final[f"{t}_upto"] = F.coalesce(F.col(f"{t}_upto"), F.col(f"_carry_{t}"))
         final[f"{t}_before"] = F.coalesce(F.col(f"{t}_before"), F.col(f"_carry_{t}"))
     return (joined.withColumns(final)
-                  .drop("_hot", "_chunk", "_chunk_end", *[f"_carry_{t}" for t in tracks], *tracks))
+                  .drop("_hot", "_chunk", *[f"_carry_{t}" for t in tracks], *tracks))
