@@ -113,6 +113,16 @@ def profiles_by_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_profiles(read_logs(spark, tables_dir))
 
 
+def profiles_by_join_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join-strategy profiles computed as written: latest-value tables and three full outer joins.
+
+    Gives the same rows as :func:`profiles_by_join`, which plans the joins as
+    one aggregate; kept to check that plan and to run on inputs already
+    bucketed by person.
+    """
+    return join_profiles_by_joins(read_logs(spark, tables_dir))
+
+
 def pivot_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest cell and landline number per person."""
     return phone_aggregate(read_logs(spark, tables_dir)["phone"])
