@@ -35,4 +35,4 @@ def normal_id(c: Column) -> Column:
 def reason_codes(*checks: tuple[str, Column]) -> Column:
     """The distinct codes whose condition holds, in alphabetical order."""
     flagged = [F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks]
-    return F.array_sort(F.array_distinct(F.array_compact(F.array(*flagged))))
+    return F.sort_array(F.array_distinct(F.array_compact(F.array(*flagged))))

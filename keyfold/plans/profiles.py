@@ -238,7 +238,7 @@ def shared_contact_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     )).alias("v")).select("v.kind", "v.value", "person_id").where(F.col("value").isNotNull())
     held = values.distinct()
     return (held.groupBy("kind", "value")
-                .agg(F.count(F.lit(1)).alias("persons"), F.array_sort(F.collect_list("person_id")).alias("person_ids"))
+                .agg(F.count(F.lit(1)).alias("persons"), F.sort_array(F.collect_list("person_id")).alias("person_ids"))
                 .where(F.col("persons") >= 2))
 
 
