@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions import diff_fields
-from keyfold.model import FOLD, JOIN, LOG_KEYS, PROFILE_FIELDS, Preset
+from keyfold.model import CLEAR, FOLD, JOIN, LOG_KEYS, PROFILE_FIELDS, Preset, Slot
 from keyfold.operators.fold import FoldSpec, fold_by_key, fold_many, pivot_latest
 from keyfold.operators.joins import flatten, nest, outer_join_tables
 from keyfold.operators.latest import compact_log, latest_by_key, latest_records
@@ -57,22 +57,72 @@ def name_table(name: DataFrame) -> DataFrame:
     return latest_by_key(name, KEY).select("person_id", "first_name", "last_name")
 
 
-def email_aggregate(email: DataFrame) -> DataFrame:
-    """Office emails full-outer-joined with home emails."""
+def email_aggregate_by_joins(email: DataFrame) -> DataFrame:
+    """Office emails full-outer-joined with home emails, as written."""
     home, office = email_tables(email)
     return outer_join_tables([office, home], KEY).select("person_id", "home_email", "office_email")
 
 
-def email_phone_aggregate(email: DataFrame, phone: DataFrame) -> DataFrame:
-    """The email aggregate with the phone aggregate, each side a nested record."""
-    emails = nest(email_aggregate(email), KEY, "email", ["home_email", "office_email"])
+def email_phone_aggregate_by_joins(email: DataFrame, phone: DataFrame) -> DataFrame:
+    """The email aggregate full-outer-joined with the phone aggregate, each side nested, as written."""
+    emails = nest(email_aggregate_by_joins(email), KEY, "email", ["home_email", "office_email"])
     phones = nest(phone_aggregate(phone), KEY, "phone", ["cell_number", "landline_number"])
     return outer_join_tables([emails, phones], KEY)
 
 
+# The email and phone sides of the join strategy as slots of one aggregate:
+# HOME and OFFICE are latest-value tables (a tombstone clears), the phone
+# aggregate ignores tombstones, and any other phone record creates its side.
+CONTACT_SIDES = Preset(
+    "contact_sides",
+    keep="(kind = 'email' AND type IN ('HOME', 'OFFICE')) OR (kind = 'phone' AND NOT is_delete)",
+    slots=(
+        Slot("home_email", "kind = 'email' AND type = 'HOME'", {"home_email": "address"}, CLEAR),
+        Slot("office_email", "kind = 'email' AND type = 'OFFICE'", {"office_email": "address"}, CLEAR),
+        Slot("cell_number", "kind = 'phone' AND type = 'CELL'", {"cell_number": "phone_number"}),
+        Slot("landline_number", "kind = 'phone' AND type = 'LANDLINE'", {"landline_number": "phone_number"}),
+    ),
+)
+
+
+def _contact_sides(logs: Mapping[str, DataFrame]) -> tuple[DataFrame, FoldSpec]:
+    spec = FoldSpec(CONTACT_SIDES)
+    merged = merge_logs(logs).where(F.expr(CONTACT_SIDES.keep))
+    return merged.groupBy(*KEY).agg(*spec.aggregates()), spec
+
+
+def email_aggregate(email: DataFrame) -> DataFrame:
+    """Latest live HOME and OFFICE email per person, one row per person with either.
+
+    Equal to the full outer join of the two latest-value tables; the join is
+    one-to-one on the person, so it is planned as one aggregate.
+    """
+    sides, spec = _contact_sides({"email": email})
+    home, office = CONTACT_SIDES.slots[0], CONTACT_SIDES.slots[1]
+    f = dict(zip(CONTACT_SIDES.fields, spec.fields()))
+    return sides.where(spec.live(home) | spec.live(office)).select(*KEY, f["home_email"], f["office_email"])
+
+
+def email_phone_aggregate(email: DataFrame, phone: DataFrame) -> DataFrame:
+    """The email aggregate and the phone aggregate per person, each side a nested record.
+
+    A side that is absent is a null struct; one that exists with null fields
+    is a struct of nulls.  Planned as one aggregate over both logs.
+    """
+    sides, spec = _contact_sides({"email": email, "phone": phone})
+    home, office, cell, land = CONTACT_SIDES.slots
+    has_email = spec.live(home) | spec.live(office)
+    has_phone = spec.live(cell) | spec.live(land) | F.coalesce(F.col("_f__other"), F.lit(False))
+    f = dict(zip(CONTACT_SIDES.fields, spec.fields()))
+    return (sides.where(has_email | has_phone)
+                 .select(*KEY,
+                         F.when(has_email, F.struct(f["home_email"], f["office_email"])).alias("email"),
+                         F.when(has_phone, F.struct(f["cell_number"], f["landline_number"])).alias("phone")))
+
+
 def join_profiles_by_joins(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Join strategy as written: three full outer joins of latest-value tables."""
-    contacts = email_phone_aggregate(logs["email"], logs["phone"])
+    contacts = email_phone_aggregate_by_joins(logs["email"], logs["phone"])
     joined = outer_join_tables([contacts, name_table(logs["name"])], KEY)
     return flatten(joined, KEY, {
         "first_name": "first_name", "last_name": "last_name",
@@ -163,10 +213,18 @@ def compacted_logs(logs: Mapping[str, DataFrame], as_of: dt.datetime = COMPACTIO
     return {k: compact_log(df, LOG_KEYS[k], as_of, retention).select(*df.columns) for k, df in logs.items()}
 
 
+def compacted_merged(logs: Mapping[str, DataFrame], as_of: dt.datetime = COMPACTION_AS_OF,
+                     retention: dt.timedelta = RETENTION) -> DataFrame:
+    """The three logs compacted in one aggregate over the merged log, keyed by (kind, person_id, type)."""
+    return compact_log(merge_logs(logs), ["kind", "person_id", "type"], as_of, retention)
+
+
 def compact_contact_logs(spark: SparkSession, tables_dir: str, as_of: dt.datetime = COMPACTION_AS_OF,
                          retention: dt.timedelta = RETENTION) -> DataFrame:
     """The three logs compacted, as one table tagged by kind."""
-    return merge_logs(compacted_logs(read_logs(spark, tables_dir), as_of, retention))
+    kept = compacted_merged(read_logs(spark, tables_dir), as_of, retention)
+    return kept.select("kind", "seq", "person_id", "type", "address", "phone_number", "first_name", "last_name",
+                       "is_delete", "ts")
 
 
 def profiles_as_of(spark: SparkSession, tables_dir: str, as_of_seq: int = 4_000_000_000_000_000) -> DataFrame:
@@ -206,7 +264,7 @@ def compaction_drift(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     """Fold profiles that change when rebuilt from the compacted logs."""
     logs = read_logs(spark, tables_dir)
     full = fold_profiles(logs)
-    compacted = fold_profiles(compacted_logs(logs, as_of, retention))
+    compacted = fold_by_key(compacted_merged(logs, as_of, retention), KEY, FOLD)
     return (compare_profiles(full, compacted, "in_full", "in_compacted")
             .select("person_id", "in_full", "in_compacted", "diff_fields"))
 

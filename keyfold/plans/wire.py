@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.model import FOLD, LOG_TABLES, PROFILE_FIELDS
+from keyfold.model import FOLD, PROFILE_FIELDS
 from keyfold.operators.fold import fold_by_key
 from keyfold.operators.records import distinct_records
 from keyfold.sources.logs import read_logs, read_table
@@ -45,7 +45,7 @@ def encoded_logs(logs: dict[str, DataFrame], registry: DataFrame) -> DataFrame:
     for kind, df in logs.items():
         key_rec, value_rec, key_fields, value_fields = LOG_RECORDS[kind]
         topic = LOG_TOPICS[kind]
-        parts.append(encode_log(distinct_records(df), topic,
+        parts.append(encode_log(df, topic,
                                 schema_for(by_subject, schemas, topic, key_rec),
                                 schema_for(by_subject, schemas, topic, value_rec),
                                 key_fields, value_fields,
@@ -53,7 +53,8 @@ def encoded_logs(logs: dict[str, DataFrame], registry: DataFrame) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    # Copies of a record share seq and encode alike: one deduplication over the union.
+    return distinct_records(out)
 
 
 def encode_contact_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,5 +74,3 @@ def profiles_from_wire(spark: SparkSession, tables_dir: str) -> DataFrame:
     wire = read_table(spark, tables_dir, "wire_records").where(F.col("topic") == MERGED_TOPIC)
     return wire_profiles(decoded_wire(wire, read_table(spark, tables_dir, "schema_registry")))
 
-
-__all__ = ["decode_wire_records", "encode_contact_logs", "profiles_from_wire", "LOG_TABLES"]
