@@ -62,6 +62,71 @@ def _ingest(kind: str):
     return run
 
 
+def run_merge_logs(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the mixed log of all three kinds, partitioned by person."""
+    write_keyed_log(profiles.merged_log(spark, input_dir), f"{output_dir}/merged_log", PARTITIONS, "errorifexists")
+
+
+def run_route_to_person_topics(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the four person-keyed logs, all with the same partition count."""
+    routed = history.route_to_person_topics(spark, input_dir).persist()
+    for target in ("home_email", "office_email", "name", "phone"):
+        write_keyed_log(routed.where(F.col("target") == target).drop("target"), f"{output_dir}/{target}",
+                        PARTITIONS, "errorifexists")
+    routed.unpersist()
+
+
+def run_compact_contact_logs(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write each compacted log to its own folder, with the log's own schema."""
+    logs = read_logs(spark, input_dir)
+    for kind, df in profiles.compacted_logs(logs).items():
+        _write(df, f"{output_dir}/{kind}_log")
+
+
+def _person_log(fn: Callable[[SparkSession, str], DataFrame], name: str):
+    def run(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+        write_keyed_log(fn(spark, input_dir), f"{output_dir}/{name}", PARTITIONS, "errorifexists")
+    return run
+
+
+def run_audit_contact_logs(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the flagged records, whole and with their reasons, apart from the logs."""
+    merged = distinct_records(merge_logs(read_logs(spark, input_dir)))
+    flagged = merged.withColumn("reasons", audit.audit_reasons(merged)).where(F.size("reasons") > 0)
+    flagged.write.mode("errorifexists").partitionBy("kind").parquet(f"{output_dir}/flagged_records")
+
+
+def _validate(kind: str):
+    def run(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+        """Write valid requests and rejected requests with their reasons apart."""
+        judged = ingest.validated(ingest.read_requests(spark, input_dir, kind), kind).persist()
+        _write(judged.where("is_valid").select("request_id", "received_at", "body"), f"{output_dir}/valid")
+        _write(ingest.rejects_of(judged), f"{output_dir}/rejected")
+        judged.unpersist()
+    return run
+
+
+def run_parse_requests(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write parsed requests, and malformed bodies apart with their raw text."""
+    parsed = ingest.parse_requests(spark, input_dir)
+    _write(parsed.where(~F.col("is_malformed")), f"{output_dir}/parsed")
+    raw = [ingest.read_requests(spark, input_dir, k).withColumn("kind", F.lit(k)) for k in KINDS]
+    bodies = raw[0].unionByName(raw[1]).unionByName(raw[2])
+    from keyfold.sources.requests import is_malformed
+    _write(bodies.where(is_malformed(F.col("body"))), f"{output_dir}/malformed")
+
+
+def run_decode_wire_records(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write decoded records, and undecodable ones apart with their raw bytes."""
+    from keyfold.sources.wire import decode_records, load_registry
+    schemas, _ = load_registry(read_table(spark, input_dir, "schema_registry"))
+    wire_df = read_table(spark, input_dir, "wire_records").dropDuplicates(["topic", "partition", "offset"])
+    decoded = decode_records(wire_df, schemas, keep_frames=True).persist()
+    _write(decoded.select(*wire.DECODED_ORDER), f"{output_dir}/decoded")
+    _write(decoded.where(~F.col("ok")), f"{output_dir}/undecodable")
+    decoded.unpersist()
+
+
 def run_stream(runner: Callable, **kw):
     def run(spark: SparkSession, input_dir: str, output_dir: str) -> None:
         runner(spark, input_dir, output_dir, **kw)
@@ -78,6 +143,16 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "profiles_by_fold": run_profiles_by_fold,
     "profiles_by_join": run_profiles_by_join,
     **{f"ingest_{k}_requests": _ingest(k) for k in KINDS},
+    **{f"validate_{k}_requests": _validate(k) for k in KINDS},
+    "merge_logs": run_merge_logs,
+    "route_to_person_topics": run_route_to_person_topics,
+    "compact_contact_logs": run_compact_contact_logs,
+    "profile_history_by_fold": _person_log(history.profile_history_by_fold, "profile_changelog"),
+    "profile_history_by_join": _person_log(history.profile_history_by_join, "profile_changelog"),
+    "compact_profile_changelog": _person_log(history.compact_profile_changelog, "compacted_profile_log"),
+    "audit_contact_logs": run_audit_contact_logs,
+    "parse_requests": run_parse_requests,
+    "decode_wire_records": run_decode_wire_records,
     "stream_profiles_by_fold": run_stream(streams.run_profiles, preset=profiles.FOLD, with_merged_log=True),
     "stream_profiles_by_join": run_stream(streams.run_profiles, preset=profiles.JOIN),
     "materialize_profiles": run_stream(streams.run_profiles, preset=profiles.FOLD),

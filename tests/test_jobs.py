@@ -40,3 +40,19 @@ def test_ingest_job_appends_log_and_rejects(spark, sf0001):
     assert log.count() == judged.where("is_valid").count()
     assert rejects.count() == judged.where("NOT is_valid").count()
     assert set(log.columns) >= {"person_id", "type", "address", "is_delete", "seq", "ts"}
+
+
+def test_every_job_writes_its_tables(spark, sf0001):
+    from pyspark.sql import functions as F
+    out = tempfile.mkdtemp(prefix="keyfold-jobs-")
+    for name in ("merge_logs", "route_to_person_topics", "compact_contact_logs", "profile_history_by_join",
+                 "audit_contact_logs", "validate_name_requests", "parse_requests", "decode_wire_records",
+                 "top_active_persons"):
+        jobs.JOBS[name](spark, sf0001, f"{out}/{name}")
+    routed = {t: spark.read.parquet(f"{out}/route_to_person_topics/{t}") for t in
+              ("home_email", "office_email", "name", "phone")}
+    assert {df.select(F.max("partition")).first()[0] for df in routed.values()} <= set(range(jobs.PARTITIONS))
+    for kind in ("email", "phone", "name"):
+        spark.read.parquet(f"{out}/compact_contact_logs/{kind}_log").first()
+    assert spark.read.parquet(f"{out}/parse_requests/malformed").count() > 0
+    assert spark.read.parquet(f"{out}/top_active_persons/result").count() == 100
