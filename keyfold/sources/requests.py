@@ -43,8 +43,14 @@ def is_malformed(body: Column) -> Column:
 
 
 def parse_bodies(requests: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``is_malformed``, the parsed ``_req`` struct (null when malformed) and flat fields."""
+    """Add ``is_malformed``, the parsed ``_req`` struct (null when malformed) and flat fields.
+
+    The parse runs inside a one-row generator: filters on the parsed fields
+    (validity, reasons) then stay above it instead of being pushed below and
+    re-parsing the body once per field they mention.
+    """
     bad = is_malformed(F.col(body))
-    parsed = requests.withColumn("is_malformed", bad).withColumn(
-        "_req", F.when(~F.col("is_malformed"), F.from_json(F.col(body), REQUEST_SCHEMA)))
-    return parsed.withColumns({name: F.col(f"_req.{path}") for name, path in FIELDS.items()})
+    parsed = F.struct(bad.alias("is_malformed"),
+                      F.when(~bad, F.from_json(F.col(body), REQUEST_SCHEMA)).alias("_req"))
+    out = requests.select("*", F.inline(F.array(parsed)))
+    return out.withColumns({name: F.col(f"_req.{path}") for name, path in FIELDS.items()})
