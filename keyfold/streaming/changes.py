@@ -58,32 +58,36 @@ def _apply_records(preset: Preset):
         return any(live(st, i) for i, _, _ in slots) or (unmatched_creates_row and bool(st["other"]))
 
     def run(key, pdfs, state):
-        st = dict(zip(state_names, state.get)) if state.exists else dict.fromkeys(state_names)
-        st["exists"] = bool(st["exists"])
         frames = [p for p in pdfs if len(p)]
         if not frames:
             return
-        batch = pd.concat(frames).sort_values("seq", kind="stable").drop_duplicates("seq")
-        if st["last_seq"] is not None:
-            batch = batch[batch["seq"] > st["last_seq"]]
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        st = dict(zip(state_names, state.get)) if state.exists else dict.fromkeys(state_names)
+        st["exists"] = bool(st["exists"])
+        cols = {c: pdf[c].tolist() for c in pdf.columns}
+        seqs = cols["seq"]
+        last = st["last_seq"]
         rows = []
-        for r in batch.itertuples(index=False):
-            seq, slot, dele = int(r.seq), int(r.slot_no), bool(r.is_delete)
+        for j in sorted(range(len(seqs)), key=seqs.__getitem__):
+            seq = int(seqs[j])
+            if last is not None and seq <= last:
+                continue  # a copy of a record already applied
+            slot, dele = int(cols["slot_no"][j]), bool(cols["is_delete"][j])
             if slot >= 0:
                 i, ignore, fields = slots[slot]
                 if not (ignore and dele) and (st[f"s{i}_seq"] is None or seq > st[f"s{i}_seq"]):
                     st[f"s{i}_seq"], st[f"s{i}_del"] = seq, dele
                     for out, src in fields:
-                        st[f"s{i}_{out}"] = None if dele else getattr(r, src)
+                        st[f"s{i}_{out}"] = None if dele else cols[src][j]
             elif not dele:
                 st["other"] = True
             before, after = st["exists"], exists(st)
             if after or before:
                 values = [st[f"s{i}_{out}"] if after and live(st, i) else None
                           for i, _, fields in slots for out, _ in fields]
-                rows.append([seq, key[0], r.ts, not after, *values])
+                rows.append([seq, key[0], cols["ts"][j], not after, *values])
             st["exists"] = after
-            st["last_seq"] = seq
+            last = st["last_seq"] = seq
         state.update(tuple(st[n] for n in state_names))
         if rows:
             yield pd.DataFrame(rows, columns=out_cols)
