@@ -1,9 +1,9 @@
 """Live changelogs: the whole folded row after every record, one appended row per record.
 
 Records are tagged with their slot by Spark expressions and grouped by
-person; a small stateful function (``applyInPandasWithState``) keeps each
-person's slots in the checkpointed state and applies the person's records
-of a micro-batch in ``seq`` order.  Micro-batches arrive in increasing
+person; a small stateful step keeps each person's slots in the checkpointed
+state (``applyInPandasWithState``) and applies the person's records of a
+micro-batch in ``seq`` order.  Micro-batches arrive in increasing
 ``seq`` ranges, so a record at or below the last ``seq`` already applied for
 the person is a copy and is skipped; a slot never takes a record older than
 the one it holds.
@@ -42,13 +42,10 @@ def _output_schema(preset: Preset) -> T.StructType:
                         + [T.StructField(f, T.StringType()) for f in preset.fields])
 
 
-def _apply_records(preset: Preset):
-    """The per-person state function for ``preset``."""
-    import pandas as pd
-
+def _step(preset: Preset):
+    """The per-person step: (stored state or None, records of a batch) -> (new state, output rows)."""
     slots = [(i, s.on_delete == IGNORE, list(s.fields.items())) for i, s in enumerate(preset.slots)]
     state_names = _state_schema(preset).fieldNames()
-    out_cols = _output_schema(preset).fieldNames()
     unmatched_creates_row = preset.unmatched_creates_row
 
     def live(st, i):
@@ -57,14 +54,9 @@ def _apply_records(preset: Preset):
     def exists(st):
         return any(live(st, i) for i, _, _ in slots) or (unmatched_creates_row and bool(st["other"]))
 
-    def run(key, pdfs, state):
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        st = dict(zip(state_names, state.get)) if state.exists else dict.fromkeys(state_names)
+    def step(person, stored, cols):
+        st = dict(zip(state_names, stored)) if stored is not None else dict.fromkeys(state_names)
         st["exists"] = bool(st["exists"])
-        cols = {c: pdf[c].tolist() for c in pdf.columns}
         seqs = cols["seq"]
         last = st["last_seq"]
         rows = []
@@ -85,10 +77,36 @@ def _apply_records(preset: Preset):
             if after or before:
                 values = [st[f"s{i}_{out}"] if after and live(st, i) else None
                           for i, _, fields in slots for out, _ in fields]
-                rows.append([seq, key[0], cols["ts"][j], not after, *values])
+                rows.append([seq, person, cols["ts"][j], not after, *values])
             st["exists"] = after
             last = st["last_seq"] = seq
-        state.update(tuple(st[n] for n in state_names))
+        return tuple(st[n] for n in state_names), rows
+    return step
+
+
+def _columns(pdfs):
+    import pandas as pd
+
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return None
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    return {c: pdf[c].tolist() for c in pdf.columns}
+
+
+def _apply_records(preset: Preset):
+    """The per-person function for ``applyInPandasWithState``."""
+    import pandas as pd
+
+    step = _step(preset)
+    out_cols = _output_schema(preset).fieldNames()
+
+    def run(key, pdfs, state):
+        cols = _columns(pdfs)
+        if cols is None:
+            return
+        new_state, rows = step(key[0], state.get if state.exists else None, cols)
+        state.update(new_state)
         if rows:
             yield pd.DataFrame(rows, columns=out_cols)
     return run

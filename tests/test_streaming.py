@@ -134,3 +134,17 @@ def test_stream_routing_equals_batch(spark, sf0001):
     src = _staged(spark, sf0001, LOGS, parts=3)
     out = _run(spark, jobs.run_route_to_person_topics, src, options={"maxFilesPerTrigger": "1"})
     assert _rows(jobs.read_routed(spark, out)) == _rows(history.route_to_person_topics(spark, sf0001))
+
+
+def test_live_changes_with_the_hdfs_state_store(spark, sf0001):
+    from keyfold.plans import history
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
+    try:
+        src = _staged(spark, sf0001, LOGS, parts=3)
+        out = _run(spark, jobs.run_profile_changes, src, preset=JOIN, options={"maxFilesPerTrigger": "1"})
+    finally:
+        spark.conf.set(key, before)
+    want = history.profile_history_by_join(spark, sf0001)
+    assert _rows(jobs.read_changes(spark, out).select(*want.columns)) == _rows(want)
