@@ -107,19 +107,34 @@ def approx_distinct_persons(spark: SparkSession, tables_dir: str, lg_config_k: i
                        .cast("double").alias("persons_estimate")))
 
 
-def approx_top_persons(spark: SparkSession, tables_dir: str, threshold: float = 0.01) -> DataFrame:
-    """People holding at least ``threshold`` of a log's records.
-
-    Shares come from exact per-person counts that combine map-side, so every
-    reported share is exact (well within the allowed error) and the job
-    costs one aggregate of the counts.
+def approx_top_persons(spark: SparkSession, tables_dir: str, threshold: float = 0.01,
+                       sample_records: int = 1_000_000) -> DataFrame:
+    """People holding at least ``threshold`` of a log's records, with estimated shares.
+
+    Shares are estimated on a sample of about ``sample_records`` records per
+    log, chosen by a hash of ``seq`` (so copies of a record fall in or out
+    together and a retried task draws the same sample).  A share of 1% is
+    then backed by about 10,000 sampled records, a relative error well
+    under 10% whatever the log's size; below that size the sample is the
+    whole log and shares are exact.  When sampling, the cut is at 95% of
+    the threshold so no person at the threshold is missed.  Only the
+    per-log record counts (three numbers) reach the driver.
     """
-    per = records_per_person(_merged(spark, tables_dir), by_kind=True)
+    merged = _merged(spark, tables_dir).select("kind", "person_id", "seq")
+    sizes = {r.kind: r["count"] for r in merged.groupBy("kind").count().collect()}
+    fractions = {k: min(1.0, sample_records / n) for k, n in sizes.items() if n}
+    buckets = 1 << 30
+    limit = F.element_at(F.create_map(*[x for k, f in fractions.items()
+                                        for x in (F.lit(k), F.lit(int(f * buckets)))]), F.col("kind"))
+    sample = merged.where(F.pmod(F.xxhash64("seq"), F.lit(buckets)) < limit) if fractions else merged
+    per = sample.groupBy("kind", "person_id").agg(F.count_distinct("seq").alias("records"))
     totals = per.groupBy("kind").agg(F.sum("records").alias("_total"))
     # One row per kind: three rows at most.
-    shares = per.join(F.broadcast(totals), "kind").withColumn("share_estimate",
-                                                              F.col("records") / F.col("_total"))
-    return shares.where(F.col("share_estimate") >= F.lit(threshold)).select("kind", "person_id", "share_estimate")
+    shares = per.join(F.broadcast(totals), "kind").withColumn("share_estimate", F.col("records") / F.col("_total"))
+    cut = F.element_at(F.create_map(*[x for k, f in fractions.items()
+                                      for x in (F.lit(k), F.lit(threshold if f >= 1.0 else 0.95 * threshold))]),
+                       F.col("kind"))
+    return shares.where(F.col("share_estimate") >= cut).select("kind", "person_id", "share_estimate")
 
 
 def approx_changes_per_person_quantiles(spark: SparkSession, tables_dir: str, quantiles=QUANTILES,
