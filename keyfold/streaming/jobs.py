@@ -23,7 +23,7 @@ from keyfold.plans.ingest import read_requests, records_of, rejects_of, validate
 from keyfold.plans.wire import DECODED_ORDER, MERGED_TOPIC
 from keyfold.sources.logs import person_partition, read_logs, read_table
 from keyfold.sources.wire import decode_records, load_registry
-from keyfold.streaming.sinks import read_upserts, run_until_done, upsert_sink, write_batch_partition
+from keyfold.streaming.sinks import materialize, read_upserts, run_until_done, write_batch_partition
 
 PARTITIONS = 4
 PERSON = ["person_id"]
@@ -34,11 +34,7 @@ def _trigger(writer, available_now: bool, interval: str = "10 seconds"):
 
 
 def _run_upserts(df: DataFrame, out_dir: str, name: str, finish, available_now: bool):
-    q = _trigger(df.writeStream.outputMode("update").foreachBatch(upsert_sink(f"{out_dir}/{name}", finish))
-                 .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"), available_now).start()
-    if available_now:
-        run_until_done(q)
-    return q
+    return materialize(df, f"{out_dir}/{name}", f"{out_dir}/_checkpoints/{name}", finish, available_now)
 
 
 def _run_append(df: DataFrame, out_dir: str, name: str, available_now: bool, partition_by=()):
