@@ -56,3 +56,19 @@ def co_partition_by_person(spark: SparkSession, tables_dir: str, buckets: int |
     prefix = f"keyfold_{uuid.uuid4().hex[:8]}"
     names = co_partition(person_tables(spark, tables_dir), scratch_dir(spark, "co_partition"), n, prefix)
     return buckets_of(spark, names)
+
+
+def profiles_from_buckets(spark: SparkSession, names: dict[str, str]) -> DataFrame:
+    """Join-strategy profiles joined from the co-partitioned tables.
+
+    The tables share one bucketing by ``person_id``, so a join of two of them
+    reads both bucket by bucket with no shuffle.  The chain's later joins
+    take the coalesced key of a full outer join, which has no known
+    partitioning, so they still shuffle their inputs.
+    """
+    t = {name: spark.table(table) for name, table in names.items()}
+    emails = t["office_email"].join(t["home_email"], "person_id", "full_outer")
+    contacts = emails.join(t["phone"], "person_id", "full_outer")
+    joined = contacts.join(t["name"], "person_id", "full_outer")
+    return joined.select("person_id", "first_name", "last_name", F.col("cell_number").alias("cell_phone_number"),
+                         "home_email", "office_email")

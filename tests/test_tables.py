@@ -84,3 +84,20 @@ def test_materialized_batches_are_idempotent_on_replay(spark):
     sink(b1, 1)  # the same batch replayed after a failure
     assert _rows(read_upserts(spark, path, ["person_id"], ["v"])) == _rows(
         spark.createDataFrame([("p1", "c")], "person_id string, v string"))
+
+
+def test_join_of_co_partitioned_tables(spark, sf0001):
+    import re
+
+    from keyfold.plans import layout
+    root = tempfile.mkdtemp(prefix="keyfold-buckets-")
+    names = layout.co_partition(layout.person_tables(spark, sf0001), root, 4, prefix="t_join_check")
+    got = layout.profiles_from_buckets(spark, names)
+    assert _rows(got) == _rows(profiles.profiles_by_join(spark, sf0001))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        first = spark.table(names["office_email"]).join(spark.table(names["home_email"]), "person_id", "full_outer")
+        plan = first._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert not re.search(r"Exchange", plan)
