@@ -33,22 +33,31 @@ def _trigger(writer, available_now: bool, interval: str = "10 seconds"):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _run_upserts(df: DataFrame, out_dir: str, name: str, finish, available_now: bool):
-    return materialize(df, f"{out_dir}/{name}", f"{out_dir}/_checkpoints/{name}", finish, available_now)
+def _run_upserts(df: DataFrame, out_dir: str, name: str, finish, available_now: bool, wait: bool = True):
+    return materialize(df, f"{out_dir}/{name}", f"{out_dir}/_checkpoints/{name}", finish,
+                       available_now, wait=wait)
 
 
-def _run_append(df: DataFrame, out_dir: str, name: str, available_now: bool, partition_by=()):
+def _run_append(df: DataFrame, out_dir: str, name: str, available_now: bool, partition_by=(), wait: bool = True):
     w = (df.writeStream.outputMode("append").format("parquet")
            .option("path", f"{out_dir}/{name}")
            .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"))
     if partition_by:
         w = w.partitionBy(*partition_by)
     q = _trigger(w, available_now).start()
-    if available_now:
+    if available_now and wait:
         run_until_done(q)
     return q
 
 
+def _together(queries: list, available_now: bool) -> list:
+    """Wait for queries that were started side by side (when they stop on their own)."""
+    if available_now:
+        for q in queries:
+            run_until_done(q)
+    return queries
+
+
 def merged_stream(spark: SparkSession, tables_dir: str, options: Mapping[str, str] | None = None) -> DataFrame:
     return merge_logs(read_logs(spark, tables_dir, streaming=True, **(options or {})))
 
@@ -93,10 +102,12 @@ def run_profiles(spark: SparkSession, tables_dir: str, out_dir: str, preset: Pre
     state never expires, so no record is dropped as late.
     """
     updates, spec = fold_updates(merged_stream(spark, tables_dir, options), preset)
-    queries = [_run_upserts(updates, out_dir, "profiles", _profile_rows(spec), available_now)]
+    queries = [_run_upserts(updates, out_dir, "profiles", _profile_rows(spec), available_now, wait=False)]
     if with_merged_log:
-        queries.append(run_merge_logs(spark, tables_dir, out_dir, options, available_now))
-    return queries
+        merged = merged_stream(spark, tables_dir, options).dropDuplicates(["seq"])
+        queries.append(_run_append(merged.withColumn("partition", person_partition(PARTITIONS)), out_dir,
+                                   "merged_log", available_now, partition_by=["partition"], wait=False))
+    return _together(queries, available_now)
 
 
 def read_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -177,8 +188,9 @@ def run_ingest_requests(spark: SparkSession, tables_dir: str, out_dir: str, opti
         rejects.append(rejects_of(df).withColumn("kind", F.lit(k)))
     all_records = records[0].unionByName(records[1]).unionByName(records[2])
     all_rejects = rejects[0].unionByName(rejects[1]).unionByName(rejects[2])
-    return [_run_append(all_records, out_dir, "logs", available_now, partition_by=["kind"]),
-            _run_append(all_rejects, out_dir, "rejects", available_now, partition_by=["kind"])]
+    return _together([_run_append(all_records, out_dir, "logs", available_now, partition_by=["kind"], wait=False),
+                      _run_append(all_rejects, out_dir, "rejects", available_now, partition_by=["kind"],
+                                  wait=False)], available_now)
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -236,8 +248,8 @@ def run_profiles_from_wire(spark: SparkSession, tables_dir: str, out_dir: str, o
                      .withColumn("_pos", F.struct("partition", "offset")))
     updates, spec = fold_updates(usable, FOLD, order="_pos")
     bad = decoded.where(~F.col("ok"))
-    return [_run_upserts(updates, out_dir, "profiles", _profile_rows(spec), available_now),
-            _run_append(bad, out_dir, "rejects", available_now)]
+    return _together([_run_upserts(updates, out_dir, "profiles", _profile_rows(spec), available_now, wait=False),
+                      _run_append(bad, out_dir, "rejects", available_now, wait=False)], available_now)
 
 
 # -- Registered stream queries: run on the stored tables, return what the sink holds --

@@ -52,19 +52,19 @@ def run_until_done(query: StreamingQuery) -> None:
 
 
 def materialize(updates: DataFrame, path: str, checkpoint: str, finish: Callable[[DataFrame], DataFrame] | None = None,
-                available_now: bool = True, interval: str = "10 seconds") -> StreamingQuery:
+                available_now: bool = True, interval: str = "10 seconds", wait: bool = True) -> StreamingQuery:
     """Keep a queryable latest-row table at ``path`` from an update-mode stream.
 
     Each micro-batch's rows (after ``finish``) go to their own ``batch_id``
     partition, replays rewrite that partition, and the checkpoint resumes
     the stream after a stop.  Read the table with :func:`read_upserts`.
-    With ``available_now`` the call returns once the available input is
-    processed; otherwise it returns the running query.
+    With ``available_now`` (and ``wait``) the call returns once the available
+    input is processed; otherwise it returns the running query.
     """
     writer = (updates.writeStream.outputMode("update").foreachBatch(upsert_sink(path, finish))
                      .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     query = writer.start()
-    if available_now:
+    if available_now and wait:
         run_until_done(query)
     return query
