@@ -148,3 +148,20 @@ def test_live_changes_with_the_hdfs_state_store(spark, sf0001):
         spark.conf.set(key, before)
     want = history.profile_history_by_join(spark, sf0001)
     assert _rows(jobs.read_changes(spark, out).select(*want.columns)) == _rows(want)
+
+
+def test_replayed_micro_batch_leaves_the_table_unchanged(spark, sf0001):
+    src = _staged(spark, sf0001, LOGS, parts=3)
+    out = tempfile.mkdtemp(prefix="keyfold-stream-out-")
+    jobs.run_profiles(spark, src, out, FOLD, options={"maxFilesPerTrigger": "1"})
+    commits = f"{out}/_checkpoints/profiles/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    # Forget that the last batch committed, as after a crash between the sink write and the commit;
+    # the restart runs that batch again with the same id.
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    jobs.run_profiles(spark, src, out, FOLD, options={"maxFilesPerTrigger": "1"})
+    assert os.path.exists(f"{commits}/{last}")
+    from keyfold.sources.logs import read_logs
+    assert _rows(jobs.read_profiles(spark, out)) == _rows(profiles.fold_profiles(read_logs(spark, sf0001)))
