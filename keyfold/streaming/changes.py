@@ -43,7 +43,12 @@ def _output_schema(preset: Preset) -> T.StructType:
 
 
 def _step(preset: Preset):
-    """The per-person step: (stored state or None, records of a batch) -> (new state, output rows)."""
+    """The per-person step over one micro-batch.
+
+    Called with the stored state (or None) and the batch's records as chunks
+    of columns in ascending ``seq``; yields the output rows of each chunk and
+    finally the new state tuple.
+    """
     slots = [(i, s.on_delete == IGNORE, list(s.fields.items())) for i, s in enumerate(preset.slots)]
     state_names = _state_schema(preset).fieldNames()
     unmatched_creates_row = preset.unmatched_creates_row
@@ -54,61 +59,67 @@ def _step(preset: Preset):
     def exists(st):
         return any(live(st, i) for i, _, _ in slots) or (unmatched_creates_row and bool(st["other"]))
 
-    def step(person, stored, cols):
+    def step(person, stored, chunks):
         st = dict(zip(state_names, stored)) if stored is not None else dict.fromkeys(state_names)
         st["exists"] = bool(st["exists"])
-        seqs = cols["seq"]
-        last = st["last_seq"]
-        rows = []
-        for j in sorted(range(len(seqs)), key=seqs.__getitem__):
-            seq = int(seqs[j])
-            if last is not None and seq <= last:
-                continue  # a copy of a record already applied
-            slot, dele = int(cols["slot_no"][j]), bool(cols["is_delete"][j])
-            if slot >= 0:
-                i, ignore, fields = slots[slot]
-                if not (ignore and dele) and (st[f"s{i}_seq"] is None or seq > st[f"s{i}_seq"]):
-                    st[f"s{i}_seq"], st[f"s{i}_del"] = seq, dele
-                    for out, src in fields:
-                        st[f"s{i}_{out}"] = None if dele else cols[src][j]
-            elif not dele:
-                st["other"] = True
-            before, after = st["exists"], exists(st)
-            if after or before:
-                values = [st[f"s{i}_{out}"] if after and live(st, i) else None
-                          for i, _, fields in slots for out, _ in fields]
-                rows.append([seq, person, cols["ts"][j], not after, *values])
-            st["exists"] = after
-            last = st["last_seq"] = seq
-        return tuple(st[n] for n in state_names), rows
+        floor = last = st["last_seq"]
+        for cols in chunks:
+            seqs = cols["seq"]
+            rows = []
+            for j in range(len(seqs)):
+                seq = int(seqs[j])
+                if floor is not None and seq <= floor:
+                    continue  # a copy of a record applied in an earlier batch
+                if last is not None and seq <= last:
+                    if seq == last:
+                        continue  # a copy within this batch
+                    raise RuntimeError(f"records of {person!r} arrived out of seq order")
+                slot, dele = int(cols["slot_no"][j]), bool(cols["is_delete"][j])
+                if slot >= 0:
+                    i, ignore, fields = slots[slot]
+                    if not (ignore and dele) and (st[f"s{i}_seq"] is None or seq > st[f"s{i}_seq"]):
+                        st[f"s{i}_seq"], st[f"s{i}_del"] = seq, dele
+                        for out, src in fields:
+                            st[f"s{i}_{out}"] = None if dele else cols[src][j]
+                elif not dele:
+                    st["other"] = True
+                before, after = st["exists"], exists(st)
+                if after or before:
+                    values = [st[f"s{i}_{out}"] if after and live(st, i) else None
+                              for i, _, fields in slots for out, _ in fields]
+                    rows.append([seq, person, cols["ts"][j], not after, *values])
+                st["exists"] = after
+                last = st["last_seq"] = seq
+            yield rows
+        yield tuple(st[n] for n in state_names)
     return step
 
 
-def _columns(pdfs):
-    import pandas as pd
-
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return None
-    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    return {c: pdf[c].tolist() for c in pdf.columns}
-
-
 def _apply_records(preset: Preset):
-    """The per-person function for ``applyInPandasWithState``."""
+    """The per-person function for ``applyInPandasWithState``.
+
+    A stream cannot be sorted ahead of the grouping, so a person's records of
+    one micro-batch are gathered and sorted by ``seq`` here; the source's
+    ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bounds how many that can be.
+    """
     import pandas as pd
 
     step = _step(preset)
     out_cols = _output_schema(preset).fieldNames()
 
     def run(key, pdfs, state):
-        cols = _columns(pdfs)
-        if cols is None:
+        frames = [p for p in pdfs if len(p)]
+        if not frames:
             return
-        new_state, rows = step(key[0], state.get if state.exists else None, cols)
-        state.update(new_state)
-        if rows:
-            yield pd.DataFrame(rows, columns=out_cols)
+        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        pdf = pdf.sort_values("seq", kind="stable")
+        chunks = [{c: pdf[c].tolist() for c in pdf.columns}]
+        results = step(key[0], state.get if state.exists else None, chunks)
+        for item in results:
+            if isinstance(item, tuple):
+                state.update(item)
+            elif item:
+                yield pd.DataFrame(item, columns=out_cols)
     return run
 
 
