@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from keyfold.operators.records import merge_logs
@@ -47,3 +49,32 @@ def test_scan_previous_and_running_last_by_brute_force(spark):
                 want[(key, s)] = (last, before, prev_seq)
                 prev_seq = s
         assert got == want, chunk_rows
+
+
+
+ROWS = st.lists(st.tuples(st.sampled_from(["k", "j", "h"]), st.integers(0, 40),
+                          st.one_of(st.none(), st.sampled_from(["a", "b", "c"]))), min_size=1, max_size=40)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(ROWS, st.sampled_from([1, 2, 5, 10**9]), st.booleans())
+def test_scan_matches_brute_force(spark, rows, chunk_rows, descending):
+    # Copies share key, position and value; give repeated positions one value.
+    first = {}
+    rows = [(k, s, first.setdefault((k, s), v)) for k, s, v in rows]
+    df = spark.createDataFrame(rows, "key string, seq long, v string")
+    track = {"_v": F.when(F.col("v").isNotNull(), F.struct("v")), "_r": F.struct("seq")}
+    out = ordered_scan(df, ["key"], ["seq"], track, chunk_rows=chunk_rows, descending=descending)
+    got = sorted((r.key, r.seq, r._v_upto and r._v_upto.v, r._v_before and r._v_before.v,
+                  r._r_before and r._r_before.seq) for r in out.collect())
+    want = []
+    for key in {k for k, _, _ in rows}:
+        recs = sorted({(s, v) for k, s, v in rows if k == key}, reverse=descending)
+        last = prev = None
+        for s, v in recs:
+            before = last
+            if v is not None:
+                last = v
+            want.append((key, s, last, before, prev))
+            prev = s
+    assert got == sorted(want)
