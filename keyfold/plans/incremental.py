@@ -7,20 +7,23 @@ structs), which makes merges idempotent and independent of how new records
 are split.  The table is log-structured: every merge writes the rows of the
 people it touched into a new ``batch_id`` partition, and readers take each
 person's row from the latest partition, so a merge never rewrites people it
-did not touch.
+did not touch.  The table is bucketed by person, so neither reading nor
+merging shuffles the stored rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.model import FOLD, PROFILE_FIELDS, Preset
 from keyfold.operators.fold import slot_condition, unmatched_condition
+from keyfold.operators.latest import latest_records
 from keyfold.operators.records import merge_logs
 from keyfold.session import scratch_dir
 from keyfold.sources.logs import read_logs
-from keyfold.streaming.sinks import read_upserts, write_batch_partition
 
 KEY = ["person_id"]
 
@@ -58,33 +61,51 @@ def state_rows(state: DataFrame, preset: Preset = FOLD) -> DataFrame:
 
 
 class ProfileTable:
-    """A stored fold-profile table at ``path`` that accepts merges of later records."""
+    """A stored fold-profile table at ``path`` that accepts merges of later records.
+
+    The table is registered in the session catalog, partitioned by
+    ``batch_id`` and bucketed by ``person_id`` into ``buckets`` buckets
+    (default: ``spark.sql.shuffle.partitions``).  Reading the latest row per
+    person then needs no shuffle, and a merge shuffles only the new records
+    to meet the stored buckets.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, preset: Preset = FOLD):
+    def __init__(self, spark: SparkSession, path: str, preset: Preset = FOLD, buckets: int | None = None,
+                 name: str | None = None):
         self.spark, self.path, self.preset = spark, path, preset
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.name = name or f"keyfold_profiles_{uuid.uuid4().hex[:12]}"
         self._next = 0
 
     def _state_columns(self) -> list[str]:
         return [f"_s_{s.name}" for s in self.preset.slots] + ["_other"]
 
+    def _append(self, rows: DataFrame) -> None:
+        (rows.withColumn("batch_id", F.lit(self._next).cast("long"))
+             .write.mode("append" if self._next else "errorifexists")
+             .partitionBy("batch_id").bucketBy(self.buckets, "person_id").sortBy("person_id")
+             .option("path", self.path).saveAsTable(self.name))
+        self._next += 1
+
     def create(self, merged: DataFrame) -> None:
         """Store the table built from ``merged`` as the first partition."""
-        write_batch_partition(state_rows(slot_state(merged, self.preset), self.preset), 0, self.path)
-        self._next = 1
+        self._append(state_rows(slot_state(merged, self.preset), self.preset))
 
     def state(self) -> DataFrame:
-        cols = self._state_columns()
-        return read_upserts(self.spark, self.path, KEY, [*cols, *PROFILE_FIELDS], deletions=False).select(*KEY, *cols)
+        """Each person's slots from their latest partition."""
+        stored = self.spark.table(self.name).select(*KEY, *self._state_columns(), "batch_id")
+        return latest_records(stored, KEY, order="batch_id").select(*KEY, *self._state_columns())
 
     def merge(self, merged: DataFrame) -> None:
         """Merge later records in place: only the people they touch get a new row."""
         new = slot_state(merged, self.preset)
         rows = state_rows(merge_state(self.state(), new, self.preset), self.preset)
-        write_batch_partition(rows, self._next, self.path)
-        self._next += 1
+        self._append(rows)
 
     def read(self) -> DataFrame:
-        return read_upserts(self.spark, self.path, KEY, PROFILE_FIELDS)
+        stored = self.spark.table(self.name).select(*KEY, *PROFILE_FIELDS, "is_delete", "batch_id")
+        latest = latest_records(stored, KEY, order="batch_id")
+        return latest.where(~F.col("is_delete")).select(*KEY, *PROFILE_FIELDS)
 
 
 def upsert_profiles_incremental(spark: SparkSession, tables_dir: str,
