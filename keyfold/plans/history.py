@@ -18,6 +18,7 @@ from keyfold.operators.latest import compact_log, latest_records
 from keyfold.operators.records import distinct_records, merge_logs, slot_of
 from keyfold.operators.scan import DEFAULT_CHUNK_ROWS, ordered_scan
 from keyfold.plans.profiles import COMPACTION_AS_OF, RETENTION
+from keyfold.session import ensure_checkpoint_dir
 from keyfold.sources.logs import read_logs
 
 PAYLOAD_COLUMNS = ("address", "phone_number", "first_name", "last_name")
@@ -133,7 +134,10 @@ def slot_intervals(merged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> D
     scanned = ordered_scan(values, keys, ["seq"], {"_prev": F.struct("value")}, chunk_rows=chunk_rows)
     starts = scanned.where(F.col("_prev_before").isNull()
                            | ~F.col("value").eqNullSafe(F.col("_prev_before.value")))
-    starts = starts.select(*keys, "value", "seq")
+    # The second scan reads the starts three times (sample, rows, hot-key summaries);
+    # a checkpoint in the shared folder computes the first scan once and cuts the lineage.
+    ensure_checkpoint_dir(merged.sparkSession)
+    starts = starts.select(*keys, "value", "seq").checkpoint()
     ends = ordered_scan(starts, keys, ["seq"], {"_next": F.struct("seq")}, chunk_rows=chunk_rows,
                         descending=True, drop_copies=False)
     return ends.select("person_id", "slot", "value", F.col("seq").alias("valid_from_seq"),
