@@ -70,7 +70,12 @@ def wire_profiles(decoded: DataFrame) -> DataFrame:
 
 
 def profiles_from_wire(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fold-strategy profiles straight from the binary merged topic."""
+    """Fold-strategy profiles straight from the binary merged topic.
+
+    Exact repeats of a frame fold to the same profile, so no deduplication
+    (and no extra shuffle) is needed before the fold.
+    """
     wire = read_table(spark, tables_dir, "wire_records").where(F.col("topic") == MERGED_TOPIC)
-    return wire_profiles(decoded_wire(wire, read_table(spark, tables_dir, "schema_registry")))
+    schemas, _ = load_registry(read_table(spark, tables_dir, "schema_registry"))
+    return wire_profiles(decode_records(wire, schemas))
 
