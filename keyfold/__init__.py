@@ -16,6 +16,8 @@ Layout:
     keyfold.operators   DataFrame operators (latest-by-key, fold, joins, scans)
     keyfold.plans       end-to-end batch jobs, one function per query
     keyfold.streaming   Structured Streaming versions of the jobs
+    keyfold.jobs        command-line runner that writes each job's tables
+    keyfold.session     checkpoint and scratch folders, shipping code to workers
 """
 
 __version__ = "0.1.0"
