@@ -19,9 +19,16 @@ EMAIL_V2 = parse_schema(212, '{"type":"record","name":"Email","namespace":"n","f
                              '"default":null}]}')
 NAME = parse_schema(206, '{"type":"record","name":"PersonName","namespace":"n","fields":[{"name":"firstName",'
                          '"type":"string"},{"name":"lastName","type":"string"}]}')
+EMAIL_V1 = parse_schema(202, '{"type":"record","name":"Email","namespace":"n","fields":[{"name":"address",'
+                             '"type":"string"},{"name":"type","type":{"type":"enum","name":"EmailType",'
+                             '"symbols":["ALTERNATE","HOME","OFFICE"]}}]}')
+PROFILE = parse_schema(208, '{"type":"record","name":"Person","namespace":"n","fields":['
+                            + ",".join('{"name":"%s","type":["null","string"],"default":null}' % f for f in
+                                       ("firstName", "lastName", "cellPhoneNumber", "homeEmail", "officeEmail"))
+                            + ']}')
 PERSON_KEY = parse_schema(207, '{"type":"record","name":"PersonKey","namespace":"n","fields":[{"name":"personId",'
                                '"type":"string"}]}')
-SCHEMAS = {s.schema_id: s for s in (EMAIL_KEY, EMAIL_V2, NAME, PERSON_KEY)}
+SCHEMAS = {s.schema_id: s for s in (EMAIL_KEY, EMAIL_V1, EMAIL_V2, NAME, PERSON_KEY)}
 
 
 def _encode(spark, schema: RecordSchema, **values):
@@ -31,6 +38,7 @@ def _encode(spark, schema: RecordSchema, **values):
 
 @pytest.mark.parametrize("schema,values,body", [
     (EMAIL_KEY, {"personId": "p1", "type": "ALTERNATE"}, "04703100"),
+    (EMAIL_V1, {"address": "a@b", "type": "HOME"}, "0661406202"),
     (NAME, {"firstName": "Zoë", "lastName": "Li"}, "085A6FC3AB044C69"),
     (PERSON_KEY, {"personId": "x" * 64}, "8001" + "78" * 64),
     (EMAIL_V2, {"address": "a@b", "type": "HOME", "source": None}, "066140620200"),
@@ -115,3 +123,8 @@ def test_profiles_from_wire_equal_a_brute_force_fold(spark, odd):
         elif r.kind == "email" and r.type == "OFFICE":
             p[4] = r.address
     assert got == {k: tuple(v) for k, v in want.items()}
+
+
+def test_profile_record_with_optional_fields(spark):
+    values = {"firstName": "A", "lastName": None, "cellPhoneNumber": None, "homeEmail": None, "officeEmail": None}
+    assert bytes(_encode(spark, PROFILE, **values)) == bytes.fromhex("00000000D0" + "02024100000000")
