@@ -7,7 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.plans.profiles import email_tables, name_table, phone_aggregate
+from keyfold.model import CLEAR, Preset, Slot
+from keyfold.operators.fold import FoldSpec
+from keyfold.operators.records import merge_logs
 from keyfold.session import scratch_dir
 from keyfold.sources.logs import read_logs
 
@@ -30,12 +32,41 @@ def co_partition(tables: dict[str, DataFrame], root: str, buckets: int, prefix:
     return names
 
 
-def person_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The four person-keyed latest-value tables of the join strategy."""
-    logs = read_logs(spark, tables_dir)
-    home, office = email_tables(logs["email"])
-    return {"home_email": home, "office_email": office, "phone": phone_aggregate(logs["phone"]),
-            "name": name_table(logs["name"])}
+# The four sides of the join strategy as slots of one aggregate: HOME, OFFICE and
+# name are latest-value tables (a tombstone clears), the phone aggregate ignores
+# tombstones, and a phone record of any other type still creates the phone side.
+PERSON_SIDES = Preset(
+    "person_sides",
+    keep="(kind = 'email' AND type IN ('HOME', 'OFFICE')) OR (kind = 'phone' AND NOT is_delete) OR kind = 'name'",
+    slots=(
+        Slot("home_email", "kind = 'email' AND type = 'HOME'", {"home_email": "address"}, CLEAR),
+        Slot("office_email", "kind = 'email' AND type = 'OFFICE'", {"office_email": "address"}, CLEAR),
+        Slot("cell_number", "kind = 'phone' AND type = 'CELL'", {"cell_number": "phone_number"}),
+        Slot("landline_number", "kind = 'phone' AND type = 'LANDLINE'", {"landline_number": "phone_number"}),
+        Slot("name", "kind = 'name'", {"first_name": "first_name", "last_name": "last_name"}, CLEAR),
+    ),
+)
+
+
+def person_sides(logs: dict[str, DataFrame]) -> DataFrame:
+    """One row per person with each side's fields and whether the side exists, from one aggregate."""
+    spec = FoldSpec(PERSON_SIDES)
+    home, office, cell, land, name = PERSON_SIDES.slots
+    agg = merge_logs(logs).where(F.expr(PERSON_SIDES.keep)).groupBy("person_id").agg(*spec.aggregates())
+    has_phone = spec.live(cell) | spec.live(land) | F.coalesce(F.col("_f__other"), F.lit(False))
+    return agg.select("person_id", *spec.fields(), spec.live(home).alias("_home"),
+                      spec.live(office).alias("_office"), has_phone.alias("_phone"), spec.live(name).alias("_name"))
+
+
+def person_tables(spark: SparkSession, tables_dir: str, sides: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The four person-keyed latest-value tables of the join strategy, split from one aggregate."""
+    sides = sides if sides is not None else person_sides(read_logs(spark, tables_dir))
+    return {
+        "home_email": sides.where("_home").select("person_id", "home_email"),
+        "office_email": sides.where("_office").select("person_id", "office_email"),
+        "phone": sides.where("_phone").select("person_id", "cell_number", "landline_number"),
+        "name": sides.where("_name").select("person_id", "first_name", "last_name"),
+    }
 
 
 def buckets_of(spark: SparkSession, names: dict[str, str]) -> DataFrame:
@@ -54,7 +85,12 @@ def co_partition_by_person(spark: SparkSession, tables_dir: str, buckets: int |
     """Write the four person-keyed tables bucketed alike and read back each person's bucket."""
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     prefix = f"keyfold_{uuid.uuid4().hex[:8]}"
-    names = co_partition(person_tables(spark, tables_dir), scratch_dir(spark, "co_partition"), n, prefix)
+    # The four writes read one aggregate; keep it while they run (lost blocks are recomputed).
+    sides = person_sides(read_logs(spark, tables_dir)).persist()
+    try:
+        names = co_partition(person_tables(spark, tables_dir, sides), scratch_dir(spark, "co_partition"), n, prefix)
+    finally:
+        sides.unpersist()
     return buckets_of(spark, names)
 
 

@@ -101,3 +101,15 @@ def test_join_of_co_partitioned_tables(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert not re.search(r"Exchange", plan)
+
+
+def test_person_tables_from_one_aggregate_equal_the_separate_tables(spark, odd):
+    from keyfold.plans import layout
+    from keyfold.sources.logs import read_logs
+    logs = read_logs(spark, odd)
+    home, office = profiles.email_tables(logs["email"])
+    want = {"home_email": home, "office_email": office, "phone": profiles.phone_aggregate(logs["phone"]),
+            "name": profiles.name_table(logs["name"])}
+    got = layout.person_tables(spark, odd)
+    for name, df in want.items():
+        assert _rows(got[name].select(*df.columns)) == _rows(df), name
