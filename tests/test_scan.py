@@ -78,3 +78,15 @@ def test_scan_matches_brute_force(spark, rows, chunk_rows, descending):
             want.append((key, s, last, before, prev))
             prev = s
     assert got == sorted(want)
+
+
+def test_hot_keys_flags_only_the_dominant_key_and_is_repeatable(spark):
+    from keyfold.operators.scan import hot_keys
+    # Made-up rows: key "hot" holds 6,000 of 6,300 rows, spread over positions 0..59,999.
+    df = spark.range(0, 6000).select(F.lit("hot").alias("key"), (F.col("id") * 10).alias("seq")).unionByName(
+        spark.range(0, 300).select((F.col("id") % 30).cast("string").alias("key"), F.col("id").alias("seq")))
+    first = hot_keys(df, ["key"], "seq", chunk_rows=1000).collect()
+    again = hot_keys(df, ["key"], "seq", chunk_rows=1000).collect()
+    assert [r.key for r in first] == ["hot"] and first == again
+    # About 6 chunks of 1,000 rows over the key's position range.
+    assert 5 <= 60_000 / first[0]._width <= 8
