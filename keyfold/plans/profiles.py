@@ -167,8 +167,8 @@ def profiles_by_join_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join-strategy profiles computed as written: latest-value tables and three full outer joins.
 
     Gives the same rows as :func:`profiles_by_join`, which plans the joins as
-    one aggregate; kept to check that plan and to run on inputs already
-    bucketed by person.
+    one aggregate; kept to check that plan.  To join tables already bucketed
+    by person, see :func:`keyfold.plans.layout.profiles_from_buckets`.
     """
     return join_profiles_by_joins(read_logs(spark, tables_dir))
 
