@@ -9,9 +9,9 @@ packing everything at once, and only lengths are shuffled.
 
 from __future__ import annotations
 
+import base64
 import math
 import os
-import re
 import sys
 import zlib
 from collections.abc import Iterator
@@ -28,39 +28,30 @@ from keyfold.session import ensure_checkpoint_dir, ship_with_tasks
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 SHARD_PIECES = 16_384
-CACHED_WORDS = 200_000
 
-#: A blank that starts a word: the tokenizer's own pattern always splits there.
-WORD_BREAK = re.compile(r"(?= [^\s\x1c-\x1f])")
+#: How the vocabulary's texts are split before merging, and its one special token.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+SPECIAL = "<|endoftext|>"
 
 
-class _TokenBytes(dict):
-    """Token ids, as little-endian 32-bit bytes, of text chunks; each chunk is encoded once."""
+def token_encoder(ranks_file: str):
+    """A function from a text to its token ids as little-endian 32-bit bytes."""
+    import tiktoken
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
+    with open(ranks_file, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
+    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
-        self.tokenizer = Tokenizer.from_file(path)
 
-    def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
-        self[chunk] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, WORD_BREAK.split(text)))
-
-
-def _pieces(tokenizer_file: str, capacity: int):
+def _pieces(ranks_file: str, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = _TokenBytes(tokenizer_file)
+        encode = token_encoder(ranks_file)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             rows = []
             for i in range(len(batch)):
-                ids = encoded.encode(batch.column(1)[i].as_py() or "") + end
+                ids = encode(batch.column(1)[i].as_py() or "") + end
                 total = len(ids) // 4
                 start, piece = 0, 0
                 while start < total:
@@ -168,7 +159,7 @@ def _pack_shard(capacity: int):
     return run
 
 
-def pack(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", text_column: str = "text",
+def pack(documents: DataFrame, ranks_file: str, id_column: str = "doc_id", text_column: str = "text",
          capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """One row per piece: (id, piece, start, length, ids_crc32, sequence_id, offset).
 
@@ -182,17 +173,17 @@ def pack(documents: DataFrame, tokenizer_file: str, id_column: str = "doc_id", t
     ship_with_tasks(sys.modules[__name__])
     documents = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     columns = "id long, piece int, start long, length long, ids_crc32 long"
-    pieces = documents.mapInArrow(_pieces(tokenizer_file, capacity), columns).checkpoint()
+    pieces = documents.mapInArrow(_pieces(ranks_file, capacity), columns).checkpoint()
     shards = max(1, math.ceil(pieces.count() / SHARD_PIECES))
     return (pieces.withColumn("shard", F.pmod(F.xxhash64("id", "piece"), F.lit(shards)).cast("int"))
             .groupBy("shard").applyInPandas(_pack_shard(capacity), columns + ", sequence_id long, offset long"))
 
 
 def default_tokenizer() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    """The ranks of the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
-def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:
     """The whole ``documents`` table packed."""
-    return pack(read_documents(spark, tables_dir), tokenizer_file or default_tokenizer()).withColumnRenamed("id", "doc_id")
+    return pack(read_documents(spark, tables_dir), ranks_file or default_tokenizer()).withColumnRenamed("id", "doc_id")
