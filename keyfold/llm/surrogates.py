@@ -196,9 +196,8 @@ def pseudonymize(documents: DataFrame, key: bytes, text_column: str = "text") ->
                .agg(F.collect_set(F.struct("kind", "entity", "draw")).alias("draws")).checkpoint())
     others = [c for c in documents.columns if c not in (text_column, "replaced")]
     rest = F.struct(*others) if others else F.lit(0)
-    rows = (documents.withColumn("_doc", F.xxhash64(text_column)).join(
-        small_side(special.withColumnRenamed("doc", "_doc"), 200), "_doc", "left")
-        .select(F.col(text_column).alias("text"), "draws", rest.alias("rest")))
+    rows = (documents.select(F.col(text_column).alias("text"), F.xxhash64(text_column).alias("doc"), rest.alias("rest"))
+            .join(small_side(special, 200), "doc", "left").select("text", "draws", "rest"))
     kept = rows.schema["rest"].dataType.simpleString()
     made = rows.mapInArrow(_replaced(key), f"text string, replaced int, rest {kept}")
     return made.select(*[F.col("text").alias(c) if c == text_column else F.col("rest").getField(c).alias(c)
