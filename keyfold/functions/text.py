@@ -28,8 +28,14 @@ def is_untrimmed(c: Column) -> Column:
 
 
 def normal_id(c: Column) -> Column:
-    """Trim characters at or below U+0020 on both ends, then lower-case."""
-    return F.lower(F.regexp_replace(c, _TRIM, ""))
+    """Trim characters at or below U+0020 on both ends, then lower-case each character by itself.
+
+    One character at a time, a letter's lower case does not depend on its
+    neighbours (final sigma) and stays one character (dotted capital I).
+    """
+    trimmed = F.regexp_replace(c, _TRIM, "")
+    letters = F.split(F.replace(trimmed, F.lit("\u0130"), F.lit("i")), "")
+    return F.when(trimmed.rlike(r"[^\x00-\x7F]"), F.array_join(F.transform(letters, F.lower), "")).otherwise(F.lower(trimmed))
 
 
 def reason_codes(*checks: tuple[str, Column]) -> Column:

@@ -22,7 +22,6 @@ from keyfold.plans import audit, clusters, history, incremental, ingest, layout,
 from keyfold.sources.logs import read_logs, read_table, write_keyed_log
 from keyfold.streaming import jobs as streams
 
-PARTITIONS = 4
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -32,7 +31,7 @@ def _write(df: DataFrame, path: str) -> None:
 def run_profiles_by_fold(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Fold strategy: write the merged person-keyed log and the profile table."""
     logs = read_logs(spark, input_dir)
-    write_keyed_log(distinct_records(merge_logs(logs)), f"{output_dir}/merged_log", PARTITIONS, "errorifexists")
+    write_keyed_log(distinct_records(merge_logs(logs)), f"{output_dir}/merged_log", mode="errorifexists")
     merged = spark.read.parquet(f"{output_dir}/merged_log").drop("partition")
     folded = profiles.fold_by_key(merged, ["person_id"], profiles.FOLD)
     _write(folded, f"{output_dir}/profiles")
@@ -45,7 +44,7 @@ def run_profiles_by_join(spark: SparkSession, input_dir: str, output_dir: str) -
     routed = history.routed_records(merge_logs(logs))
     for target in ("home_email", "office_email", "name"):
         write_keyed_log(routed.where(F.col("target") == target).drop("target"), f"{output_dir}/{target}_by_person",
-                        PARTITIONS, "errorifexists")
+                        mode="errorifexists")
     phones = profiles.phone_aggregate(logs["phone"])
     _write(phones, f"{output_dir}/phone_aggregate")
     _write(profiles.join_profiles(logs), f"{output_dir}/profiles")
@@ -64,7 +63,7 @@ def _ingest(kind: str):
 
 def run_merge_logs(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Write the mixed log of all three kinds, partitioned by person."""
-    write_keyed_log(profiles.merged_log(spark, input_dir), f"{output_dir}/merged_log", PARTITIONS, "errorifexists")
+    write_keyed_log(profiles.merged_log(spark, input_dir), f"{output_dir}/merged_log", mode="errorifexists")
 
 
 def run_route_to_person_topics(spark: SparkSession, input_dir: str, output_dir: str) -> None:
@@ -72,7 +71,7 @@ def run_route_to_person_topics(spark: SparkSession, input_dir: str, output_dir:
     routed = history.route_to_person_topics(spark, input_dir).persist()
     for target in ("home_email", "office_email", "name", "phone"):
         write_keyed_log(routed.where(F.col("target") == target).drop("target"), f"{output_dir}/{target}",
-                        PARTITIONS, "errorifexists")
+                        mode="errorifexists")
     routed.unpersist()
 
 
@@ -85,7 +84,7 @@ def run_compact_contact_logs(spark: SparkSession, input_dir: str, output_dir: st
 
 def _person_log(fn: Callable[[SparkSession, str], DataFrame], name: str):
     def run(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-        write_keyed_log(fn(spark, input_dir), f"{output_dir}/{name}", PARTITIONS, "errorifexists")
+        write_keyed_log(fn(spark, input_dir), f"{output_dir}/{name}", mode="errorifexists")
     return run
 
 

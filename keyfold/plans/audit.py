@@ -99,48 +99,27 @@ def approx_distinct_persons(spark: SparkSession, tables_dir: str, lg_config_k: i
     it grows, so an estimate leaves the 5% band only beyond six standard
     errors.  Sketches combine map-side; the shuffle carries one bounded
     sketch per group and partition.  Copies of a record do not change the
-    set of people, so no deduplication is needed.
+    set of people, so no deduplication is needed.  The sketch skips empty strings, so
+    every id gets a character in front.
     """
     merged = _merged(spark, tables_dir)
     return (merged.groupBy("kind", utc_day(F.col("ts")).alias("day"))
-                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_config_k))
+                  .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "person_id"), lg_config_k))
                        .cast("double").alias("persons_estimate")))
 
 
-def approx_top_persons(spark: SparkSession, tables_dir: str, threshold: float = 0.01,
-                       sample_records: int | None = None) -> DataFrame:
+def approx_top_persons(spark: SparkSession, tables_dir: str, threshold: float = 0.01) -> DataFrame:
     """People holding at least ``threshold`` of a log's records, with their shares.
 
-    By default every record is counted (one combining aggregate per person),
-    so the shares are exact.  With ``sample_records`` the shares are instead
-    estimated on about that many records per log, chosen by a hash of
-    ``seq`` (copies of a record fall in or out together and a retried task
-    draws the same sample): a share of 1% is then backed by about
-    ``sample_records / 100`` sampled records whatever the log's size.  When
-    sampling, the cut is at 95% of the threshold so no person at the
-    threshold is missed, and the per-log record counts (three numbers) are
-    read on the driver to size the sample.
+    Every record is counted, with one combining aggregate per person, so the
+    shares are exact.
     """
     merged = _merged(spark, tables_dir).select("kind", "person_id", "seq")
-    fractions: dict[str, float] = {}
-    if sample_records is not None:
-        sizes = {r.kind: r["count"] for r in merged.groupBy("kind").count().collect()}
-        fractions = {k: min(1.0, sample_records / n) for k, n in sizes.items() if n}
-    buckets = 1 << 30
-    limit = F.element_at(F.create_map(*[x for k, f in fractions.items()
-                                        for x in (F.lit(k), F.lit(int(f * buckets)))]), F.col("kind"))
-    sampled = any(f < 1.0 for f in fractions.values())
-    sample = merged.where(F.pmod(F.xxhash64("seq"), F.lit(buckets)) < limit) if sampled else merged
-    per = sample.groupBy("kind", "person_id").agg(F.count_distinct("seq").alias("records"))
+    per = merged.groupBy("kind", "person_id").agg(F.count_distinct("seq").alias("records"))
     totals = per.groupBy("kind").agg(F.sum("records").alias("_total"))
     # One row per kind: three rows at most.
     shares = per.join(F.broadcast(totals), "kind").withColumn("share_estimate", F.col("records") / F.col("_total"))
-    cut = F.lit(threshold)
-    if sampled:
-        cut = F.element_at(F.create_map(*[x for k, f in fractions.items()
-                                          for x in (F.lit(k), F.lit(threshold if f >= 1.0 else 0.95 * threshold))]),
-                           F.col("kind"))
-    return shares.where(F.col("share_estimate") >= cut).select("kind", "person_id", "share_estimate")
+    return shares.where(F.col("share_estimate") >= threshold).select("kind", "person_id", "share_estimate")
 
 
 def approx_changes_per_person_quantiles(spark: SparkSession, tables_dir: str, quantiles=QUANTILES,

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyfold.operators.components import connected_components
 from keyfold.plans.profiles import profiles_by_fold
 from keyfold.session import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def shared_holdings(prof: DataFrame) -> DataFrame:
     """(person_id, value) pairs for e-mail addresses and cell numbers held by two or more people.
@@ -25,32 +24,20 @@ def shared_holdings(prof: DataFrame) -> DataFrame:
     return held.join(shared, "value", "left_semi")
 
 
-def connected_clusters(holdings: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Connected components of the person–value graph by smallest-label propagation.
+def connected_clusters(holdings: DataFrame) -> DataFrame:
+    """Clusters of people linked by the values they hold; ``cluster_id`` is the smallest person_id.
 
-    Each round gives every value the smallest label among its holders and
-    every person the smallest label among its values; the labels end as the
-    smallest person_id of each component whatever the number of rounds.  A
-    hot value is reduced map-side by ``min``, and its join skew is split by
-    adaptive execution.  Labels are checkpointed every round to cut lineage.
+    Every holder of a value is linked to its smallest holder, so a value held
+    by very many people costs one edge each.
     """
-    spark = holdings.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(holdings.sparkSession)
     holdings = holdings.checkpoint()
-    labels = holdings.select("person_id").distinct().withColumn("label", F.col("person_id")).checkpoint()
-    for _ in range(max_rounds):
-        per_value = holdings.join(labels, "person_id").groupBy("value").agg(F.min("label").alias("vlabel"))
-        new = (holdings.join(per_value, "value").groupBy("person_id").agg(F.min("vlabel").alias("label"))
-               .checkpoint())
-        changed = new.alias("n").join(labels.alias("o"), "person_id").where(
-            F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"clusters did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("person_id", F.col("label").alias("cluster_id"), "cluster_size")
+    first = holdings.groupBy("value").agg(F.min("person_id").alias("b"))
+    edges = holdings.join(first, "value").select(F.col("person_id").alias("a"), "b")
+    labels = connected_components(edges).checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("person_id"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
 def contact_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from keyfold.model import ALL_PAYLOADS, KINDS, LOG_DDL, LOG_TABLES, MERGED_COLUM
 
 REQUEST_DDL = "request_id BIGINT, received_at TIMESTAMP, body STRING"
 WIRE_DDL = "topic STRING, partition INT, offset BIGINT, ts TIMESTAMP, key BINARY, value BINARY"
+PROFILE_BATCHES_DDL = ("batch_id BIGINT, person_id STRING, is_delete BOOLEAN, first_name STRING, last_name STRING, "
+                       "cell_phone_number STRING, home_email STRING, office_email STRING")
 REGISTRY_DDL = "subject STRING, version INT, schema_id INT, schema STRING"
 
 TABLE_DDL = {
@@ -23,6 +25,7 @@ TABLE_DDL = {
     "name_requests": REQUEST_DDL,
     "wire_records": WIRE_DDL,
     "schema_registry": REGISTRY_DDL,
+    "profile_batches": PROFILE_BATCHES_DDL,
 }
 
 
@@ -66,16 +69,24 @@ def person_partition(n: int, person: str = "person_id") -> Column:
     return F.pmod(F.xxhash64(F.col(person)), F.lit(n)).cast("int")
 
 
-def write_keyed_log(df: DataFrame, path: str, partitions: int, mode: str = "append") -> None:
+def with_person_partition(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Add ``partition``; the count defaults to ``spark.sql.shuffle.partitions``, one for all logs."""
+    return df.withColumn("partition", person_partition(
+        partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+
+
+def write_keyed_log(df: DataFrame, path: str, partitions: int | None = None, mode: str = "append") -> None:
     """Append records to a log folder partitioned by person.
 
     ``partition`` is a hash of ``person_id`` modulo ``partitions``, so every
     log written with the same count places a person in the same partition.
-    Rows are sorted by ``seq`` within each file.
+    Tasks take ranges of (partition, seq): a partition with a very active
+    person is written by several tasks, and each file is in ``seq`` order.
     """
-    (df.withColumn("partition", person_partition(partitions))
-       .repartition(partitions, "partition")
-       .sortWithinPartitions("seq")
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (with_person_partition(df, partitions)
+       .repartitionByRange(tasks, "partition", "seq")
+       .sortWithinPartitions("partition", "seq")
        .write.mode(mode).partitionBy("partition").parquet(path))
 
 

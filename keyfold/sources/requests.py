@@ -37,9 +37,20 @@ FIELDS = {
 }
 
 
+STRICT = {"allowSingleQuotes": "false"}
+_WRAPPED = "_body array<struct<_none:string>>, _end int"
+
+
 def is_malformed(body: Column) -> Column:
-    """Null, empty, not JSON, or JSON that is not an object."""
-    return body.isNull() | F.json_object_keys(body).isNull()
+    """Null, empty, not JSON, or JSON that is not an object.
+
+    A parser that finds an object stops reading, so text after it would pass.
+    The body is therefore parsed inside a list with a member after it: it is one
+    object exactly if the list has one object and the parser gets to that member.
+    """
+    wrapped = F.from_json(F.concat(F.lit('{"_body": ['), body, F.lit('\n], "_end": 1}')), _WRAPPED, STRICT)
+    return ~F.coalesce((F.size(wrapped["_body"]) == 1) & F.get(wrapped["_body"], F.lit(0)).isNotNull()
+                       & (wrapped["_end"] == 1), F.lit(False))
 
 
 def parse_bodies(requests: DataFrame, body: str = "body") -> DataFrame:
@@ -51,6 +62,6 @@ def parse_bodies(requests: DataFrame, body: str = "body") -> DataFrame:
     """
     bad = is_malformed(F.col(body))
     parsed = F.struct(bad.alias("is_malformed"),
-                      F.when(~bad, F.from_json(F.col(body), REQUEST_SCHEMA)).alias("_req"))
+                      F.when(~bad, F.from_json(F.col(body), REQUEST_SCHEMA, STRICT)).alias("_req"))
     out = requests.select("*", F.inline(F.array(parsed)))
     return out.withColumns({name: F.col(f"_req.{path}") for name, path in FIELDS.items()})

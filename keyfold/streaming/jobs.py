@@ -21,11 +21,10 @@ from keyfold.operators.records import merge_logs
 from keyfold.plans.audit import log_json
 from keyfold.plans.ingest import read_requests, records_of, rejects_of, validated
 from keyfold.plans.wire import DECODED_ORDER, MERGED_TOPIC
-from keyfold.sources.logs import person_partition, read_logs, read_table
+from keyfold.sources.logs import read_logs, read_table, with_person_partition
 from keyfold.sources.wire import decode_records, load_registry
 from keyfold.streaming.sinks import materialize, read_upserts, run_until_done, write_batch_partition
 
-PARTITIONS = 4
 PERSON = ["person_id"]
 
 
@@ -72,7 +71,7 @@ def run_merge_logs(spark: SparkSession, tables_dir: str, out_dir: str, options=N
     is dropped too.
     """
     merged = merged_stream(spark, tables_dir, options).dropDuplicates(["seq"])
-    return _run_append(merged.withColumn("partition", person_partition(PARTITIONS)), out_dir, "merged_log",
+    return _run_append(with_person_partition(merged), out_dir, "merged_log",
                        available_now, partition_by=["partition"])
 
 
@@ -105,7 +104,7 @@ def run_profiles(spark: SparkSession, tables_dir: str, out_dir: str, preset: Pre
     queries = [_run_upserts(updates, out_dir, "profiles", _profile_rows(spec), available_now, wait=False)]
     if with_merged_log:
         merged = merged_stream(spark, tables_dir, options).dropDuplicates(["seq"])
-        queries.append(_run_append(merged.withColumn("partition", person_partition(PARTITIONS)), out_dir,
+        queries.append(_run_append(with_person_partition(merged), out_dir,
                                    "merged_log", available_now, partition_by=["partition"], wait=False))
     return _together(queries, available_now)
 
@@ -329,7 +328,7 @@ def run_profile_changes(spark: SparkSession, tables_dir: str, out_dir: str, pres
     from keyfold.streaming.changes import fold_changes, join_changes
     merged = merged_stream(spark, tables_dir, options)
     changes = fold_changes(merged) if preset is FOLD else join_changes(merged)
-    return _run_append(changes.withColumn("partition", person_partition(PARTITIONS)), out_dir, "changes",
+    return _run_append(with_person_partition(changes), out_dir, "changes",
                        available_now, partition_by=["partition"])
 
 
@@ -361,7 +360,7 @@ def run_route_to_person_topics(spark: SparkSession, tables_dir: str, out_dir: st
     phones = phone_changes(merged).select(F.lit("phone").alias("target"), "seq", "person_id", "is_delete",
                                           null.alias("address"), null.alias("first_name"), null.alias("last_name"),
                                           "cell_number", "landline_number")
-    routed = direct.unionByName(phones).withColumn("partition", person_partition(PARTITIONS))
+    routed = with_person_partition(direct.unionByName(phones))
     return _run_append(routed, out_dir, "routed", available_now, partition_by=["target", "partition"])
 
 

@@ -58,17 +58,11 @@ def test_export_after_position(spark, sf001):
     assert len(rows) == n and all(r.seq > 4_000_000_000_000_000 for r in rows)
 
 
-def test_heavy_hitters_from_a_sample_stay_within_the_error(spark, sf001):
+def test_heavy_hitters_have_exact_shares(spark, sf001):
     exact = {(r.kind, r.person_id): r.share_estimate for r in audit.approx_top_persons(spark, sf001).collect()}
-    sampled = {(r.kind, r.person_id): r.share_estimate
-               for r in audit.approx_top_persons(spark, sf001, sample_records=3_000).collect()}
     all_shares = {(k, p): s for k, p, s in duck(sf001).sql(
         f"""SELECT kind, person_id, count(DISTINCT seq) / sum(count(DISTINCT seq)) OVER (PARTITION BY kind)
             FROM ({load('merge_logs')}) GROUP BY kind, person_id""").fetchall()}
-    for key, share in all_shares.items():
-        if share >= 0.01:
-            assert key in exact and key in sampled, key
-        if share < 0.009:
-            assert key not in sampled, key
-    for key, est in sampled.items():
-        assert abs(est - all_shares[key]) <= 0.1 * all_shares[key], key
+    assert exact and set(exact) == {key for key, share in all_shares.items() if share >= 0.01}
+    for key, share in exact.items():
+        assert abs(share - all_shares[key]) < 1e-12, key

@@ -34,6 +34,11 @@ EMAIL_CASES = [
     ('[]', ["malformed_json"]),
     ('{"key": {"personId": "p1", "type": "HOME"}, "value": {"addr', ["malformed_json"]),
     (None, ["malformed_json"]),
+    ('{"key":{"personId":"p1","type":"HOME"},"value":{"address":"a"}} xyz', ["malformed_json"]),
+    ('{"key":{"personId":"p1","type":"HOME"},"value":{"address":"a"}}{"b":1}', ["malformed_json"]),
+    ('{"key":{"personId":"p1","type":"HOME"},"value":{"address":"a"}}, {"b":1}', ["malformed_json"]),
+    ("{'key':{'personId':'p1','type':'HOME'},'value':{'address':'a'}}", ["malformed_json"]),
+    ('{"key":{"personId":"p\t1","type":"HOME"},"value":{"address":"a"}}', ["malformed_json"]),
 ]
 
 

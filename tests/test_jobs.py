@@ -51,7 +51,7 @@ def test_every_job_writes_its_tables(spark, sf0001):
         jobs.JOBS[name](spark, sf0001, f"{out}/{name}")
     routed = {t: spark.read.parquet(f"{out}/route_to_person_topics/{t}") for t in
               ("home_email", "office_email", "name", "phone")}
-    assert {df.select(F.max("partition")).first()[0] for df in routed.values()} <= set(range(jobs.PARTITIONS))
+    assert {df.select(F.max("partition")).first()[0] for df in routed.values()} <= set(range(int(spark.conf.get("spark.sql.shuffle.partitions"))))
     for kind in ("email", "phone", "name"):
         spark.read.parquet(f"{out}/compact_contact_logs/{kind}_log").first()
     assert spark.read.parquet(f"{out}/parse_requests/malformed").count() > 0

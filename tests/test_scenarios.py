@@ -36,12 +36,14 @@ def _logs(spark, records):
             "name": spark.createDataFrame(name, LOG_DDL["name"])}
 
 
-BOOTSTRAP = [
-    (1, "person-1", "email", "ALTERNATE", "a@x.test", T0),
-    (2, "person-1", "email", "HOME", "h@x.test", T0),
-    (3, "person-1", "email", "OFFICE", "o@x.test", T0),
-    (4, "person-1", "phone", "CELL", "123-456-7890", T0),
-    (5, "person-1", "name", None, ("Firstname", "Lastname"), T0),
+# Two people whose records interleave, with overwrites and a tombstone.
+MIXED = [
+    (1, "kim", "phone", "CELL", "555-0142", T0),
+    (2, "ola", "email", "OFFICE", "ola@work.test", T0),
+    (3, "kim", "phone", "CELL", "555-0199", T0),
+    (4, "ola", "name", None, ("Ola", "Berg"), T0),
+    (5, "ola", "email", "OFFICE", None, T0),
+    (6, "kim", "email", "HOME", "kim@home.test", T0),
 ]
 
 EDGE = [
@@ -70,15 +72,14 @@ def _history(df, with_delete):
     return out
 
 
-def test_bootstrap_histories(spark):
-    merged = merge_logs(_logs(spark, BOOTSTRAP))
-    full = ("Firstname", "Lastname", "123-456-7890", "h@x.test", "o@x.test")
+def test_mixed_histories(spark):
+    merged = merge_logs(_logs(spark, MIXED))
+    start = [(1, (N, N, "555-0142", N, N)), (2, (N, N, N, N, "ola@work.test")), (3, (N, N, "555-0199", N, N)),
+             (4, ("Ola", "Berg", N, N, "ola@work.test"))]
+    end = (6, (N, N, "555-0199", "kim@home.test", N))
+    assert _history(history.fold_history(merged), False) == [*start, end]
     assert _history(history.join_history(merged), True) == [
-        (2, False, (N, N, N, "h@x.test", N)), (3, False, (N, N, N, "h@x.test", "o@x.test")),
-        (4, False, (N, N, "123-456-7890", "h@x.test", "o@x.test")), (5, False, full)]
-    assert _history(history.fold_history(merged), False) == [
-        (1, (N, N, N, N, N)), (2, (N, N, N, "h@x.test", N)), (3, (N, N, N, "h@x.test", "o@x.test")),
-        (4, (N, N, "123-456-7890", "h@x.test", "o@x.test")), (5, full)]
+        (seq, False, fields) for seq, fields in [*start, (5, ("Ola", "Berg", N, N, N)), end]]
 
 
 def test_edge_histories(spark):
