@@ -83,13 +83,20 @@ def load_registry(registry: DataFrame) -> tuple[dict[int, RecordSchema], dict[tu
     """Schemas by id, and schema id by (subject, version).
 
     The registry is a fixed table of about a dozen rows, so it is read on
-    the driver; the rows only shape the decoding expressions.
+    the driver; the rows only shape the decoding expressions.  A schema with
+    fields that no log column holds is left out, so its records alone count as
+    not decodable.
     """
     by_id: dict[int, RecordSchema] = {}
     by_subject: dict[tuple[str, int], int] = {}
     for r in registry.select("subject", "version", "schema_id", "schema").distinct().collect():
-        by_id.setdefault(r.schema_id, parse_schema(r.schema_id, r.schema))
-        by_subject[(r.subject, r.version)] = r.schema_id
+        try:
+            schema = parse_schema(r.schema_id, r.schema)
+        except ValueError:
+            continue
+        if all(f.name in FIELD_COLUMNS for f in schema.fields):
+            by_id.setdefault(r.schema_id, schema)
+            by_subject[(r.subject, r.version)] = r.schema_id
     return by_id, by_subject
 
 
