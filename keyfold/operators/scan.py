@@ -8,16 +8,16 @@ except on the rows of one slot it is the slot's value as of each row.
 
 A plain ``Window.partitionBy(key)`` puts every row of a key into one task.
 Here a key with more than about ``chunk_rows`` rows is split into chunks of
-consecutive ``position`` ranges.  Each chunk is scanned in its own window
-partition, and the last value of every earlier chunk is carried in from a
-small aggregate over the hot keys' rows.
-
-Hot keys are found on a sample of about ``SAMPLE_PER_CHUNK / chunk_rows`` of
-the rows, chosen by a hash of the position, so the sample (and therefore
-every chunk boundary) is the same whenever a task is retried.  The lookup
-of hot keys has at most ``rows / chunk_rows`` entries and the carried values
-at most one row per chunk, which bounds what is broadcast.  The full data
-is shuffled once, by (key, chunk).
+consecutive positions.  Each chunk is scanned in its own window partition,
+which begins with a seed row holding the last values of all earlier chunks.
+
+The positions where chunks start are taken from the rows themselves, so a
+burst of records is split like an even stream.  They come from a sample of
+about ``SAMPLE_PER_CHUNK / chunk_rows`` of the rows, chosen by a hash of the
+position, so the sample (and therefore every chunk) is the same whenever a
+task is retried.  Only these start positions are broadcast: one number per
+``chunk_rows`` rows, 4 MB for a million million rows.  The full data is
+shuffled once, by (key, chunk).
 """
 
 from __future__ import annotations
@@ -28,25 +28,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_ROWS = 2_000_000
-SAMPLE_PER_CHUNK = 400
+SAMPLE_PER_CHUNK = 100
 _HASH_BUCKETS = 1 << 30
+# Powers of two that a binary search over one key's chunk starts steps through.
+_STEPS = [1 << b for b in reversed(range(24))]
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], position: str, chunk_rows: int) -> DataFrame:
-    """Keys estimated to hold more than ``chunk_rows`` rows, with a chunk width for each.
+    """Keys estimated to hold more than ``chunk_rows`` rows, with the ascending positions (``_starts``)
+    at which their second and later chunks start.
 
-    The width is the key's position range divided into pieces of about
-    ``chunk_rows`` rows.  Estimates come from a deterministic hash sample.
+    Every chunk holds about ``chunk_rows`` rows, unless more share one position.
     """
     fraction = min(1.0, SAMPLE_PER_CHUNK / chunk_rows)
     sample = df
     if fraction < 1.0:
         sample = df.where(F.pmod(F.xxhash64(F.col(position)), F.lit(_HASH_BUCKETS)) < F.lit(int(fraction * _HASH_BUCKETS)))
-    est = F.count(F.lit(1)) / F.lit(fraction)
-    stats = sample.groupBy(*keys).agg(est.alias("_n"), F.min(position).alias("_lo"), F.max(position).alias("_hi"))
-    width = F.greatest(F.lit(1.0), F.ceil((F.col("_hi") - F.col("_lo") + 1).cast("double")
-                                          * F.lit(float(chunk_rows)) / F.col("_n")).cast("double"))
-    return stats.where(F.col("_n") > F.lit(float(chunk_rows))).select(*keys, "_lo", width.alias("_width"))
+    ranked = sample.select(*keys, F.col(position).alias("_start")).select(
+        *keys, "_start", F.row_number().over(Window.partitionBy(*keys).orderBy("_start")).alias("_rank"))
+    step = max(1, round(fraction * chunk_rows))
+    return (ranked.where((F.col("_rank") > 1) & ((F.col("_rank") - 1) % F.lit(step) == 0))
+                  .groupBy(*keys).agg(F.sort_array(F.collect_set("_start")).alias("_starts")))
+
+
+def _chunk_at(position: str) -> Column:
+    """How many of the key's ``_starts`` are at or below the position, by binary search."""
+    found = F.aggregate(F.array(*map(F.lit, _STEPS)), F.lit(0), lambda at, step: F.when(
+        F.get("_starts", at + step - 1) <= F.col(position), at + step).otherwise(at))
+    return F.when(F.col("_starts").isNotNull(), found).otherwise(F.lit(0))
 
 
 def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], tracks: Mapping[str, Column],
@@ -66,25 +75,23 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], track
 
     hot = hot_keys(tracked, keys, pos, chunk_rows)
     chunked = (tracked.join(F.broadcast(hot), keys, "left")
-                      .withColumn("_hot", F.col("_width").isNotNull())
-                      .withColumn("_chunk", F.coalesce(
-                          F.floor((F.col(pos) - F.col("_lo")).cast("double") / F.col("_width")).cast("long"),
-                          F.lit(0).cast("long")))
-                      .drop("_lo", "_width"))
+                      .withColumn("_hot", F.col("_starts").isNotNull())
+                      .withColumn("_chunk", _chunk_at(pos))
+                      .drop("_starts"))
 
-    # Last value of each track per chunk of a hot key, combined map-side, then carried forward.
+    # Last value of each track per chunk of a hot key, combined map-side, then handed to the next chunk.
     ordering_key = F.struct(*[F.col(c) for c in order])
     pick = F.min_by if descending else F.max_by
     summary = (chunked.where(F.col("_hot")).groupBy(*keys, "_chunk")
                .agg(*[pick(F.col(t), F.when(F.col(t).isNotNull(), ordering_key)).alias(t) for t in tracks]))
     chunk_order = F.col("_chunk").desc() if descending else F.col("_chunk").asc()
     wc = Window.partitionBy(*keys).orderBy(chunk_order).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, "_chunk",
-                           *[F.last(t, ignorenulls=True).over(wc).alias(f"_carry_{t}") for t in tracks])
+    seeds = summary.select(*keys, "_chunk", F.lit(True).alias("_seed"),
+                           *[F.last(t, ignorenulls=True).over(wc).alias(t) for t in tracks])
 
-    ordering = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    ordering = [F.col("_seed").desc_nulls_last(), *[F.col(c).desc() if descending else F.col(c).asc() for c in order]]
     w = Window.partitionBy(*keys, "_chunk").orderBy(*ordering)
-    scanned = chunked
+    scanned = chunked.drop("_hot").unionByName(seeds, allowMissingColumns=True)
     if drop_copies:
         same = F.lit(True)
         for c in order:
@@ -98,12 +105,4 @@ def ordered_scan(df: DataFrame, keys: Sequence[str], order: Sequence[str], track
     for t in tracks:
         cols[f"{t}_upto"] = F.last(t, ignorenulls=True).over(upto)
         cols[f"{t}_before"] = F.last(t, ignorenulls=True).over(before)
-    scanned = scanned.withColumns(cols)
-
-    joined = scanned.join(F.broadcast(carry), [*keys, "_chunk"], "left")
-    final = {}
-    for t in tracks:
-        final[f"{t}_upto"] = F.coalesce(F.col(f"{t}_upto"), F.col(f"_carry_{t}"))
-        final[f"{t}_before"] = F.coalesce(F.col(f"{t}_before"), F.col(f"_carry_{t}"))
-    return (joined.withColumns(final)
-                  .drop("_hot", "_chunk", *[f"_carry_{t}" for t in tracks], *tracks))
+    return scanned.withColumns(cols).where(F.col("_seed").isNull()).drop("_seed", "_chunk", *tracks)

@@ -88,5 +88,15 @@ def test_hot_keys_flags_only_the_dominant_key_and_is_repeatable(spark):
     first = hot_keys(df, ["key"], "seq", chunk_rows=1000).collect()
     again = hot_keys(df, ["key"], "seq", chunk_rows=1000).collect()
     assert [r.key for r in first] == ["hot"] and first == again
-    # About 6 chunks of 1,000 rows over the key's position range.
-    assert 5 <= 60_000 / first[0]._width <= 8
+    # About 6 chunks of 1,000 rows.
+    assert 5 <= len(first[0]._starts) + 1 <= 8
+
+
+def test_a_burst_is_split_like_an_even_stream(spark):
+    from keyfold.operators.scan import _chunk_at, hot_keys
+    # Made-up rows: 6,000 of the key's 6,400 rows arrive within a sliver of its position range.
+    df = spark.range(0, 400).select(F.lit("k").alias("key"), (F.col("id") * 10**9).alias("seq")).unionByName(
+        spark.range(0, 6000).select(F.lit("k").alias("key"), (F.col("id") + 5 * 10**9 + 1).alias("seq")))
+    chunks = (df.join(hot_keys(df, ["key"], "seq", chunk_rows=1000), "key")
+                .groupBy(_chunk_at("seq").alias("chunk")).count().collect())
+    assert len(chunks) >= 6 and max(r["count"] for r in chunks) <= 2000
