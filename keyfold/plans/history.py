@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.model import FOLD, JOIN, PROFILE_FIELDS, SLOT_OF_RECORD
+from keyfold.model import CLEAR, FOLD, JOIN, PROFILE_FIELDS, SLOT_OF_RECORD
+from keyfold.operators.fold import FoldSpec, slot_condition
 from keyfold.operators.history import change_history
-from keyfold.operators.latest import compact_log, latest_records
 from keyfold.operators.records import distinct_records, merge_logs, slot_of
 from keyfold.operators.scan import DEFAULT_CHUNK_ROWS, ordered_scan
 from keyfold.plans.profiles import COMPACTION_AS_OF, RETENTION
@@ -50,19 +50,53 @@ def profile_history_by_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_history(_merged(spark, tables_dir))
 
 
+def _join_state(merged: DataFrame) -> tuple[DataFrame, FoldSpec]:
+    """Per person: the join fold, the last record that reached it, and each clearable slot's last live position."""
+    spec = FoldSpec(JOIN)
+    live = [F.max(F.when(slot_condition(s) & ~F.col("is_delete"), F.col("seq"))).alias(f"_live_{s.name}")
+            for s in JOIN.slots if s.on_delete == CLEAR]
+    state = merged.where(F.expr(JOIN.keep)).groupBy("person_id").agg(
+        F.max(F.struct("seq", "ts")).alias("_last"), *spec.aggregates(), *live)
+    return state, spec
+
+
+def profile_deletions(merged: DataFrame) -> DataFrame:
+    """(person_id, seq, ts) of the tombstone that deleted the profile of each person who has none now.
+
+    A slot ends with its first tombstone after its last live record, and the
+    profile with the last slot to end.  Only tombstones of such people are read again.
+    """
+    state, spec = _join_state(merged)
+    slots = [s for s in JOIN.slots if s.on_delete == CLEAR]
+    lives = [F.col(f"_live_{s.name}") for s in slots]
+    gone = state.where(~spec.exists() & F.coalesce(*lives).isNotNull()).select("person_id", *lives)
+    tombstones = merged.where(F.expr(JOIN.keep) & F.col("is_delete")).join(gone, "person_id")
+    ends = tombstones.groupBy("person_id").agg(*[
+        F.min(F.when(slot_condition(s) & (F.col("seq") > live), F.struct("seq", "ts"))).alias(f"_end_{s.name}")
+        for s, live in zip(slots, lives, strict=True)])
+    return (ends.select("person_id", F.greatest(*[F.col(f"_end_{s.name}") for s in slots]).alias("_end"))
+                .select("person_id", "_end.seq", "_end.ts"))
+
+
 def deleted_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People whose join profile existed and whose last change deleted it."""
-    last = latest_records(join_history(_merged(spark, tables_dir)), ["person_id"])
-    return last.where(F.col("is_delete")).select(
+    return profile_deletions(_merged(spark, tables_dir)).select(
         "person_id", F.col("seq").alias("deleted_seq"), F.col("ts").alias("deleted_ts"))
 
 
 def compact_profile_changelog(spark: SparkSession, tables_dir: str, as_of: dt.datetime = COMPACTION_AS_OF,
                               retention: dt.timedelta = RETENTION) -> DataFrame:
-    """The join changelog compacted to its last row per person, old deletions expired."""
-    history = join_history(_merged(spark, tables_dir))
-    return compact_log(history, ["person_id"], as_of, retention).select(
-        "seq", "person_id", "ts", "is_delete", *PROFILE_FIELDS)
+    """The join changelog compacted to its last row per person, old deletions expired.
+
+    The last row is the person's profile now, at the last record that reached
+    it, or its deletion, so the changelog itself is not built.
+    """
+    merged = _merged(spark, tables_dir)
+    state, spec = _join_state(merged)
+    current = state.where(spec.exists()).select("_last.seq", "person_id", "_last.ts",
+                                                F.lit(False).alias("is_delete"), *spec.fields())
+    recent = profile_deletions(merged).where(F.col("ts") >= F.lit(as_of - retention).cast("timestamp"))
+    return current.unionByName(recent.withColumn("is_delete", F.lit(True)), allowMissingColumns=True)
 
 
 ROUTED_COLUMNS = ("target", "seq", "person_id", "is_delete", "address", "first_name", "last_name",
