@@ -52,12 +52,8 @@ def run_profiles_by_join(spark: SparkSession, input_dir: str, output_dir: str) -
 
 def _ingest(kind: str):
     def run(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-        """Parse, validate and append accepted requests to the log in arrival order; rejects apart."""
-        judged = ingest.validated(ingest.read_requests(spark, input_dir, kind), kind).persist()
-        records = ingest.records_of(judged, kind, with_position=True).orderBy("ts", "request_id")
-        records.write.mode("append").parquet(f"{output_dir}/{kind}_log")
-        ingest.rejects_of(judged).write.mode("append").parquet(f"{output_dir}/{kind}_rejects")
-        judged.unpersist()
+        """Append accepted requests to the log in ``output_dir`` in arrival order; rejects apart."""
+        ingest.append_requests(ingest.read_requests(spark, input_dir, kind), kind, output_dir)
     return run
 
 

@@ -103,26 +103,30 @@ ROUTED_COLUMNS = ("target", "seq", "person_id", "is_delete", "address", "first_n
                   "cell_number", "landline_number")
 
 
-def routed_records(merged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """Re-key and route the logs into the four person-keyed logs of the join strategy.
-
-    HOME and OFFICE emails and all name records are routed as they are
-    (payloads of tombstones nulled); each non-tombstone phone record carries
-    the person's phone aggregate right after it.  ALTERNATE emails and phone
-    tombstones go nowhere.
-    """
+def routed_directly(merged: DataFrame) -> DataFrame:
+    """HOME and OFFICE emails and all name records, each with its target; payloads of tombstones are nulled."""
     null = F.lit(None).cast("string")
     live = ~F.col("is_delete")
     target = (F.when((F.col("kind") == "email") & (F.col("type") == "HOME"), F.lit("home_email"))
                .when((F.col("kind") == "email") & (F.col("type") == "OFFICE"), F.lit("office_email"))
                .when(F.col("kind") == "name", F.lit("name")))
-    direct = (distinct_records(merged.where(target.isNotNull()))
-              .select(target.alias("target"), "seq", "person_id", "is_delete",
-                      F.when(live, F.col("address")).alias("address"),
-                      F.when(live, F.col("first_name")).alias("first_name"),
-                      F.when(live, F.col("last_name")).alias("last_name"),
-                      null.alias("cell_number"), null.alias("landline_number")))
-    phones = merged.where((F.col("kind") == "phone") & live)
+    return (distinct_records(merged.where(target.isNotNull()))
+            .select(target.alias("target"), "seq", "person_id", "is_delete",
+                    F.when(live, F.col("address")).alias("address"),
+                    F.when(live, F.col("first_name")).alias("first_name"),
+                    F.when(live, F.col("last_name")).alias("last_name"),
+                    null.alias("cell_number"), null.alias("landline_number")))
+
+
+def routed_records(merged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Re-key and route the logs into the four person-keyed logs of the join strategy.
+
+    Emails and names are routed as they are; each non-tombstone phone record
+    carries the person's phone aggregate right after it.  ALTERNATE emails and
+    phone tombstones go nowhere.
+    """
+    null = F.lit(None).cast("string")
+    phones = merged.where((F.col("kind") == "phone") & ~F.col("is_delete"))
     tracks = {"_cell": F.when(F.col("type") == "CELL", F.struct("phone_number")),
               "_land": F.when(F.col("type") == "LANDLINE", F.struct("phone_number"))}
     scanned = ordered_scan(phones, ["person_id"], ["seq"], tracks, chunk_rows=chunk_rows)
@@ -130,7 +134,7 @@ def routed_records(merged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> D
                                 null.alias("address"), null.alias("first_name"), null.alias("last_name"),
                                 F.col("_cell_upto.phone_number").alias("cell_number"),
                                 F.col("_land_upto.phone_number").alias("landline_number"))
-    return direct.unionByName(phone_rows)
+    return routed_directly(merged).unionByName(phone_rows)
 
 
 def route_to_person_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

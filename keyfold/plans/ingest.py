@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyfold.functions import is_blank, reason_codes
-from keyfold.model import EMAIL_TYPES, KINDS, PHONE_TYPES
+from keyfold.model import EMAIL_TYPES, KINDS, LOG_TABLES, PHONE_TYPES
 from keyfold.operators.scan import DEFAULT_CHUNK_ROWS, ordered_scan
-from keyfold.sources.logs import read_table
+from keyfold.sources.logs import read_table, read_written, table_path
 from keyfold.sources.requests import parse_bodies
 
 REQUEST_TABLES = {"email": "email_requests", "phone": "phone_requests", "name": "name_requests"}
@@ -57,16 +57,9 @@ def read_requests(spark: SparkSession, tables_dir: str, kind: str, streaming: bo
     return read_table(spark, tables_dir, REQUEST_TABLES[kind], streaming, **options)
 
 
-def records_of(valid: DataFrame, kind: str, with_position: bool = False) -> DataFrame:
-    """Accepted requests as log records of ``kind``.
-
-    With ``with_position`` the records also carry their log position: ``seq``
-    is the request number (unique across the three request tables) and
-    ``ts`` the time the request arrived.
-    """
-    accepted = valid.where(F.col("is_valid")).withColumn("is_delete", F.lit(False))
-    extra = [F.col("request_id").alias("seq"), F.col("received_at").alias("ts")] if with_position else []
-    return accepted.select(*RECORD_COLUMNS[kind], *extra)
+def records_of(valid: DataFrame, kind: str) -> DataFrame:
+    """Accepted requests as log records of ``kind``."""
+    return valid.where(F.col("is_valid")).withColumn("is_delete", F.lit(False)).select(*RECORD_COLUMNS[kind])
 
 
 def rejects_of(judged: DataFrame) -> DataFrame:
@@ -74,6 +67,39 @@ def rejects_of(judged: DataFrame) -> DataFrame:
     return judged.where(~F.col("is_valid")).select("request_id", "received_at", "reasons", "is_malformed", "body")
 
 
+def last_position(spark: SparkSession, logs_dir: str) -> int:
+    """The highest ``seq`` in any of the three logs, 0 when they are empty."""
+    seqs = [read_written(spark, table_path(logs_dir, LOG_TABLES[k]), ["seq"]) for k in KINDS]
+    return seqs[0].unionByName(seqs[1]).unionByName(seqs[2]).agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+
+
+def append_requests(requests: DataFrame, kind: str, logs_dir: str) -> None:
+    """Append accepted requests to the log of ``kind`` in ``logs_dir``, and rejects to ``<kind>_rejects`` there.
+
+    Records take positions after every record of the three logs, in arrival
+    order (received_at, then request_id); positions grow but leave gaps.  The
+    log also keeps the request number, and requests found there are left out,
+    so running the same input again adds nothing.  A log must be a folder.
+    """
+    spark = requests.sparkSession
+    first = requests.agg(F.min(F.unix_micros("received_at"))).first()[0]
+    judged = validated(requests, kind)
+
+    def new(rows: DataFrame, path: str, time: str) -> DataFrame:
+        earlier = F.lit(False) if first is None else F.col(time) < F.timestamp_micros(F.lit(first))
+        done = read_written(spark, path, ["request_id", time]).where(~F.coalesce(earlier, F.lit(False)))
+        return rows.join(done.where(F.col("request_id").isNotNull()), "request_id", "left_anti")
+
+    log = table_path(logs_dir, LOG_TABLES[kind])
+    accepted = judged.where("is_valid").select(F.col("received_at").alias("ts"), F.lit(False).alias("is_delete"),
+                                               *[c for c in RECORD_COLUMNS[kind] if c != "is_delete"])
+    records = new(accepted, log, "ts").orderBy("ts", "request_id")
+    position = F.lit(last_position(spark, logs_dir) + 1) + F.monotonically_increasing_id()
+    records.withColumn("seq", position).write.mode("append").parquet(log)
+    rejects = f"{logs_dir}/{kind}_rejects"
+    new(rejects_of(judged), rejects, "received_at").write.mode("append").parquet(rejects)
+
+
 # -- Jobs --------------------------------------------------------------------------
 
 def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

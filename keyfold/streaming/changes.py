@@ -1,24 +1,28 @@
 """Live changelogs: the whole folded row after every record, one appended row per record.
 
-Records are tagged with their slot by Spark expressions and grouped by
-person; a small stateful step keeps each person's slots in the checkpointed
-state (``applyInPandasWithState``) and applies the person's records of a
-micro-batch in ``seq`` order.  Micro-batches arrive in increasing
-``seq`` ranges, so a record at or below the last ``seq`` already applied for
-the person is a copy and is skipped; a slot never takes a record older than
-the one it holds.
+Every micro-batch runs the batch change history over its own records and the
+stored slot records of the people it touches.  The state is the latest record
+of each person and slot, stored as log rows in one ``batch_id`` partition per
+micro-batch, so a replayed batch reads what it read the first time and writes
+the same rows again.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from keyfold.model import FOLD, IGNORE, JOIN, PROFILE_FIELDS, Preset, Slot
-from keyfold.session import ship_with_tasks
+from keyfold.model import MERGED_COLUMNS, Preset, Slot
+from keyfold.operators.fold import slot_condition, unmatched_condition
+from keyfold.operators.history import change_history
+from keyfold.operators.latest import latest_records
+from keyfold.sources.logs import read_written, with_person_partition
+from keyfold.streaming.sinks import write_batch_partition
+
+# Every so many micro-batches the state is stored whole, and older partitions are not read again.
+SNAPSHOT_EVERY = 20
 
 PHONES = Preset(
     "phones", keep="kind = 'phone' AND NOT is_delete",
@@ -27,131 +31,65 @@ PHONES = Preset(
 )
 
 
-def _state_schema(preset: Preset) -> T.StructType:
-    fields = [T.StructField("last_seq", T.LongType()), T.StructField("exists", T.BooleanType()),
-              T.StructField("other", T.BooleanType())]
-    for i, s in enumerate(preset.slots):
-        fields += [T.StructField(f"s{i}_seq", T.LongType()), T.StructField(f"s{i}_del", T.BooleanType())]
-        fields += [T.StructField(f"s{i}_{f}", T.StringType()) for f in s.fields]
-    return T.StructType(fields)
-
+def _slot_reached(preset: Preset) -> Column:
+    """The slot a record overwrites, ``other`` if it only creates the row, null if it does nothing."""
+    reached = F.when(unmatched_condition(preset), F.lit("other")) if preset.unmatched_creates_row else F.lit(None)
+    for slot in reversed(preset.slots):
+        reached = F.when(slot_condition(slot), F.lit(slot.name)).otherwise(reached)
+    return reached
 
-def _output_schema(preset: Preset) -> T.StructType:
-    return T.StructType([T.StructField("seq", T.LongType()), T.StructField("person_id", T.StringType()),
-                         T.StructField("ts", T.TimestampType()), T.StructField("is_delete", T.BooleanType())]
-                        + [T.StructField(f, T.StringType()) for f in preset.fields])
 
+def slot_records(log: DataFrame, preset: Preset) -> DataFrame:
+    """The latest record of each person and slot, as merged-log rows: all that later rows depend on."""
+    reached = log.where(F.expr(preset.keep)).withColumn("slot", _slot_reached(preset))
+    return latest_records(reached.where(F.col("slot").isNotNull()), ["person_id", "slot"]).select(*MERGED_COLUMNS)
 
-def _step(preset: Preset):
-    """The per-person step over one micro-batch.
 
-    Called with the stored state (or None) and the batch's records as chunks
-    of columns in ascending ``seq``; yields the output rows of each chunk and
-    finally the new state tuple.
-    """
-    slots = [(i, s.on_delete == IGNORE, list(s.fields.items())) for i, s in enumerate(preset.slots)]
-    state_names = _state_schema(preset).fieldNames()
-    unmatched_creates_row = preset.unmatched_creates_row
-
-    def live(st, i):
-        return st[f"s{i}_seq"] is not None and not st[f"s{i}_del"]
-
-    def exists(st):
-        return any(live(st, i) for i, _, _ in slots) or (unmatched_creates_row and bool(st["other"]))
-
-    def step(person, stored, chunks):
-        st = dict(zip(state_names, stored)) if stored is not None else dict.fromkeys(state_names)
-        st["exists"] = bool(st["exists"])
-        floor = last = st["last_seq"]
-        for cols in chunks:
-            seqs = cols["seq"]
-            rows = []
-            for j in range(len(seqs)):
-                seq = int(seqs[j])
-                if floor is not None and seq <= floor:
-                    continue  # a copy of a record applied in an earlier batch
-                if last is not None and seq <= last:
-                    if seq == last:
-                        continue  # a copy within this batch
-                    raise RuntimeError(f"records of {person!r} arrived out of seq order")
-                slot, dele = int(cols["slot_no"][j]), bool(cols["is_delete"][j])
-                if slot >= 0:
-                    i, ignore, fields = slots[slot]
-                    if not (ignore and dele) and (st[f"s{i}_seq"] is None or seq > st[f"s{i}_seq"]):
-                        st[f"s{i}_seq"], st[f"s{i}_del"] = seq, dele
-                        for out, src in fields:
-                            st[f"s{i}_{out}"] = None if dele else cols[src][j]
-                elif not dele:
-                    st["other"] = True
-                before, after = st["exists"], exists(st)
-                if after or before:
-                    values = [st[f"s{i}_{out}"] if after and live(st, i) else None
-                              for i, _, fields in slots for out, _ in fields]
-                    rows.append([seq, person, cols["ts"][j], not after, *values])
-                st["exists"] = after
-                last = st["last_seq"] = seq
-            yield rows
-        yield tuple(st[n] for n in state_names)
-    return step
-
-
-def _apply_records(preset: Preset):
-    """The per-person function for ``applyInPandasWithState``.
-
-    A stream cannot be sorted ahead of the grouping, so a person's records of
-    one micro-batch are gathered and sorted by ``seq`` here; the source's
-    ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bounds how many that can be.
-    """
-    import pandas as pd
-
-    step = _step(preset)
-    out_cols = _output_schema(preset).fieldNames()
-
-    def run(key, pdfs, state):
-        frames = [p for p in pdfs if len(p)]
-        if not frames:
-            return
-        pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        pdf = pdf.sort_values("seq", kind="stable")
-        chunks = [{c: pdf[c].tolist() for c in pdf.columns}]
-        results = step(key[0], state.get if state.exists else None, chunks)
-        for item in results:
-            if isinstance(item, tuple):
-                state.update(item)
-            elif item:
-                yield pd.DataFrame(item, columns=out_cols)
-    return run
+def stored_slots(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The slot records as they stood before a micro-batch; an older one may follow a newer one."""
+    snapshot = max(0, batch_id - 1) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+    stored = read_written(spark, path, [*MERGED_COLUMNS, "batch_id"])
+    return stored.where(F.col("batch_id").between(snapshot, batch_id - 1)).drop("batch_id")
 
 
-def slot_index(preset: Preset):
-    """Index of the first slot a record of the merged log matches, or -1."""
-    out = F.lit(-1)
-    for i in reversed(range(len(preset.slots))):
-        out = F.when(F.coalesce(F.expr(preset.slots[i].match), F.lit(False)), F.lit(i)).otherwise(out)
-    return out
+def unwritten(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """The batch without records whose row an earlier micro-batch wrote.
 
-
-def live_changes(merged: DataFrame, preset: Preset) -> DataFrame:
-    """Append-mode stream of (seq, person_id, ts, is_delete, fields...) after every kept record."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    ship_with_tasks(sys.modules[__name__])
-    payload = sorted({src for s in preset.slots for src in s.fields.values()})
-    tagged = (merged.where(F.expr(preset.keep))
-                    .select("person_id", "seq", "ts", "is_delete", slot_index(preset).alias("slot_no"), *payload))
-    return tagged.groupBy("person_id").applyInPandasWithState(
-        _apply_records(preset), _output_schema(preset), _state_schema(preset), "append",
-        GroupStateTimeout.NoTimeout)
+    Copies are told from late records by ``seq``.  Input normally comes in
+    rising ``seq`` ranges, and then the filter on written rows reads nothing.
+    """
+    first = batch.agg(F.min("seq")).first()[0]
+    written = read_written(batch.sparkSession, path, ["seq", "batch_id"])
+    earlier = written.where((F.col("seq") >= F.lit(first)) & (F.col("batch_id") < batch_id)).select("seq").distinct()
+    return batch.join(earlier, "seq", "left_anti").select(*batch.columns)
 
 
-def fold_changes(merged: DataFrame) -> DataFrame:
-    return live_changes(merged, FOLD).select("seq", "person_id", "ts", *PROFILE_FIELDS)
+def batch_changes(batch: DataFrame, preset: Preset, state: str, batch_id: int) -> DataFrame:
+    """(seq, person_id, ts, is_delete, fields...) right after each record of a micro-batch.
 
+    Stores the batch's own slot records in ``state``.  A late record gives a row
+    too, and never overwrites a slot that holds a higher ``seq``.
+    """
+    kept = batch.where(F.expr(preset.keep))
+    before = stored_slots(batch.sparkSession, state, batch_id)
+    snapshot = batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0
+    write_batch_partition(slot_records(kept.unionByName(before) if snapshot else kept, preset), batch_id, state)
+    touched = latest_records(before.join(kept.select("person_id").distinct(), "person_id", "left_semi")
+                             .withColumn("slot", _slot_reached(preset)), ["person_id", "slot"]).drop("slot")
+    log = (kept.withColumn("is_new", F.lit(True))
+               .unionByName(touched.withColumn("is_new", F.lit(False)).select(*MERGED_COLUMNS, "is_new")))
+    return change_history(log, preset, carry=("ts", "is_new")).where("is_new").drop("is_new")
 
-def join_changes(merged: DataFrame) -> DataFrame:
-    return live_changes(merged, JOIN).select("seq", "person_id", "ts", "is_delete", *PROFILE_FIELDS)
 
+def changes_sink(path: str, rows: Callable[[DataFrame, int], DataFrame], inner: Sequence[str] = ()):
+    """A ``foreachBatch`` function that appends ``rows(batch, batch_id)`` to a person-partitioned log.
 
-def phone_changes(merged: DataFrame) -> DataFrame:
-    """Each non-tombstone phone record with the person's phone aggregate right after it."""
-    return live_changes(merged, PHONES).select("seq", "person_id", "is_delete", "cell_number", "landline_number")
+    The log is grouped by its partitions before it is written; Spark splits large ones among tasks.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        columns = [*inner, "partition"]
+        out = with_person_partition(rows(unwritten(batch, path, batch_id), batch_id))
+        write_batch_partition(out.hint("rebalance", *map(F.col, columns)), batch_id, path, *columns)
+    return write

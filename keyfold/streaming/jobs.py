@@ -15,14 +15,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.model import FOLD, JOIN, KINDS, MERGED_COLUMNS, PROFILE_FIELDS, Preset
+from keyfold.model import FOLD, JOIN, KINDS, LOG_TABLES, MERGED_COLUMNS, PROFILE_FIELDS, Preset
 from keyfold.operators.fold import FoldSpec
 from keyfold.operators.records import merge_logs
 from keyfold.plans.audit import log_json
-from keyfold.plans.ingest import read_requests, records_of, rejects_of, validated
+from keyfold.plans.history import ROUTED_COLUMNS, routed_directly
+from keyfold.plans.ingest import RECORD_COLUMNS, append_requests, read_requests, validated
 from keyfold.plans.wire import DECODED_ORDER, MERGED_TOPIC
-from keyfold.sources.logs import read_logs, read_table, with_person_partition
+from keyfold.sources.logs import read_logs, read_table, read_written, table_path, with_person_partition
 from keyfold.sources.wire import decode_records, load_registry
+from keyfold.streaming.changes import PHONES, batch_changes, changes_sink
 from keyfold.streaming.sinks import materialize, read_upserts, run_until_done, write_batch_partition
 
 PERSON = ["person_id"]
@@ -76,7 +78,7 @@ def run_merge_logs(spark: SparkSession, tables_dir: str, out_dir: str, options=N
 
 
 def read_merged_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/merged_log").select(*MERGED_COLUMNS)
+    return read_written(spark, f"{out_dir}/merged_log", MERGED_COLUMNS)
 
 
 # -- Profiles ------------------------------------------------------------------------
@@ -161,7 +163,7 @@ def run_export_json_tail(spark: SparkSession, tables_dir: str, out_dir: str,
 
 
 def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/json").select("kind", "seq", "key_json", "value_json")
+    return read_written(spark, f"{out_dir}/json", ["kind", "seq", "key_json", "value_json"])
 
 
 # -- Requests ------------------------------------------------------------------------
@@ -170,30 +172,34 @@ INGESTED = ("kind", "request_id", "person_id", "type", "address", "phone_number"
 
 
 def run_ingest_requests(spark: SparkSession, tables_dir: str, out_dir: str, options=None, available_now=True):
-    """Append accepted requests to the three logs (partitioned by kind) and rejects apart, exactly once.
+    """Append accepted requests to the three logs in ``out_dir`` and rejects beside them, exactly once.
 
-    A log record's ``seq`` is its request number, unique across the three
-    request tables, and its ``ts`` the time the request arrived.
+    Each micro-batch goes through :func:`keyfold.plans.ingest.append_requests`,
+    which leaves out requests that a broken-off run of the batch appended.
     """
-    judged = {k: validated(read_requests(spark, tables_dir, k, streaming=True, **(options or {})), k) for k in KINDS}
-    null = F.lit(None).cast("string")
-    records, rejects = [], []
-    for k, df in judged.items():
-        own = set(records_of(df, k).columns)
-        records.append(df.where(F.col("is_valid")).select(
-            F.lit(k).alias("kind"), "request_id",
-            *[F.col(c) if c in own else null.alias(c) for c in INGESTED[2:]],
-            F.lit(False).alias("is_delete"), F.col("request_id").alias("seq"), F.col("received_at").alias("ts")))
-        rejects.append(rejects_of(df).withColumn("kind", F.lit(k)))
-    all_records = records[0].unionByName(records[1]).unionByName(records[2])
-    all_rejects = rejects[0].unionByName(rejects[1]).unionByName(rejects[2])
-    return _together([_run_append(all_records, out_dir, "logs", available_now, partition_by=["kind"], wait=False),
-                      _run_append(all_rejects, out_dir, "rejects", available_now, partition_by=["kind"],
-                                  wait=False)], available_now)
+    parts = [read_requests(spark, tables_dir, k, streaming=True, **(options or {})).withColumn("kind", F.lit(k))
+             for k in KINDS]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        for k in KINDS:
+            append_requests(batch.where(F.col("kind") == k).drop("kind"), k, out_dir)
+
+    q = _trigger(parts[0].unionByName(parts[1]).unionByName(parts[2]).writeStream.foreachBatch(write)
+                 .option("checkpointLocation", f"{out_dir}/_checkpoints/requests"), available_now).start()
+    if available_now:
+        run_until_done(q)
+    return q
 
 
 def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/logs").select(*INGESTED)
+    """The log records that came from requests, with the request each came from."""
+    null = F.lit(None).cast("string")
+    parts = []
+    for k in KINDS:
+        own = RECORD_COLUMNS[k]
+        log = read_written(spark, table_path(out_dir, LOG_TABLES[k]), own).where(F.col("request_id").isNotNull())
+        parts.append(log.select(F.lit(k).alias("kind"), *[F.col(c) if c in own else null.alias(c) for c in INGESTED[1:]]))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
 def run_reject_summary(spark: SparkSession, tables_dir: str, out_dir: str, options=None, available_now=True):
@@ -236,7 +242,7 @@ def run_decode_wire(spark: SparkSession, tables_dir: str, out_dir: str, options=
 
 
 def read_decoded(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/decoded").select(*DECODED_ORDER)
+    return read_written(spark, f"{out_dir}/decoded", DECODED_ORDER)
 
 
 def run_profiles_from_wire(spark: SparkSession, tables_dir: str, out_dir: str, options=None, available_now=True):
@@ -322,18 +328,27 @@ def stream_profiles_from_wire(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # -- Live changelogs and routing -------------------------------------------------------
 
+def _run_changes(merged: DataFrame, out_dir: str, name: str, rows, available_now: bool, inner=()):
+    """Append ``rows(batch, batch_id)`` of every micro-batch to the person-partitioned log ``name``."""
+    q = _trigger(merged.writeStream.foreachBatch(changes_sink(f"{out_dir}/{name}", rows, inner))
+                 .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"), available_now).start()
+    if available_now:
+        run_until_done(q)
+    return q
+
+
 def run_profile_changes(spark: SparkSession, tables_dir: str, out_dir: str, preset: Preset, options=None,
                         available_now=True):
     """Append the profile after every accepted record (deletions for the join preset), person-partitioned."""
-    from keyfold.streaming.changes import fold_changes, join_changes
-    merged = merged_stream(spark, tables_dir, options)
-    changes = fold_changes(merged) if preset is FOLD else join_changes(merged)
-    return _run_append(with_person_partition(changes), out_dir, "changes",
-                       available_now, partition_by=["partition"])
+    def rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch_changes(batch, preset, f"{out_dir}/slots", batch_id)
+    return _run_changes(merged_stream(spark, tables_dir, options), out_dir, "changes", rows, available_now)
 
 
-def read_changes(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/changes").drop("partition")
+def read_changes(spark: SparkSession, out_dir: str, preset: Preset) -> DataFrame:
+    """The changelog; only the join preset has deletions, and a column that flags them."""
+    flag = ["is_delete"] if preset is JOIN else []
+    return read_written(spark, f"{out_dir}/changes", ["seq", "person_id", "ts", *flag, *PROFILE_FIELDS])
 
 
 def run_route_to_person_topics(spark: SparkSession, tables_dir: str, out_dir: str, options=None,
@@ -341,46 +356,32 @@ def run_route_to_person_topics(spark: SparkSession, tables_dir: str, out_dir: st
     """Route the three logs into the four person-keyed logs as records stream in.
 
     HOME, OFFICE and name records pass through (copies dropped); each phone
-    record carries the phone aggregate kept in the checkpointed state.  All
-    four logs share one partition count and are partitioned by person.
+    record carries the person's phone aggregate right after it.  All four
+    logs share one partition count and are partitioned by person.
     """
-    from keyfold.streaming.changes import phone_changes
-    null = F.lit(None).cast("string")
-    merged = merged_stream(spark, tables_dir, options)
-    live = ~F.col("is_delete")
-    target = (F.when((F.col("kind") == "email") & (F.col("type") == "HOME"), F.lit("home_email"))
-               .when((F.col("kind") == "email") & (F.col("type") == "OFFICE"), F.lit("office_email"))
-               .when(F.col("kind") == "name", F.lit("name")))
-    direct = (merged.where(target.isNotNull()).dropDuplicates(["seq"])
-                    .select(target.alias("target"), "seq", "person_id", "is_delete",
-                            F.when(live, F.col("address")).alias("address"),
-                            F.when(live, F.col("first_name")).alias("first_name"),
-                            F.when(live, F.col("last_name")).alias("last_name"),
-                            null.alias("cell_number"), null.alias("landline_number")))
-    phones = phone_changes(merged).select(F.lit("phone").alias("target"), "seq", "person_id", "is_delete",
-                                          null.alias("address"), null.alias("first_name"), null.alias("last_name"),
-                                          "cell_number", "landline_number")
-    routed = with_person_partition(direct.unionByName(phones))
-    return _run_append(routed, out_dir, "routed", available_now, partition_by=["target", "partition"])
+    def rows(batch: DataFrame, batch_id: int) -> DataFrame:
+        phones = batch_changes(batch, PHONES, f"{out_dir}/slots", batch_id)
+        return routed_directly(batch).unionByName(
+            phones.drop("ts").withColumn("target", F.lit("phone")), allowMissingColumns=True)
+    return _run_changes(merged_stream(spark, tables_dir, options), out_dir, "routed", rows, available_now, ["target"])
 
 
 def read_routed(spark: SparkSession, out_dir: str) -> DataFrame:
-    from keyfold.plans.history import ROUTED_COLUMNS
-    return spark.read.parquet(f"{out_dir}/routed").select(*ROUTED_COLUMNS)
+    return read_written(spark, f"{out_dir}/routed", ROUTED_COLUMNS)
 
 
 def stream_profile_changes_by_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fold profile after every accepted record, appended live."""
     out = _scratch(spark, "stream_profile_changes_by_fold")
     run_profile_changes(spark, tables_dir, out, FOLD)
-    return read_changes(spark, out)
+    return read_changes(spark, out, FOLD)
 
 
 def stream_profile_changes_by_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The join profile or a deletion after every record that reaches the joins, appended live."""
     out = _scratch(spark, "stream_profile_changes_by_join")
     run_profile_changes(spark, tables_dir, out, JOIN)
-    return read_changes(spark, out)
+    return read_changes(spark, out, JOIN)
 
 
 def stream_route_to_person_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

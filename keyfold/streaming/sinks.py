@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyfold.operators.latest import latest_records
+from keyfold.sources.logs import read_written
 
 
-def write_batch_partition(batch: DataFrame, batch_id: int, path: str) -> None:
-    """Write one micro-batch into its own partition, replacing it if the batch is replayed."""
+def write_batch_partition(batch: DataFrame, batch_id: int, path: str, *inner: str) -> None:
+    """Write one micro-batch into its own partition, replacing it if the batch is replayed.
+
+    With ``inner`` columns the batch is partitioned further by them.
+    """
     (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
           .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("batch_id").parquet(path))
+          .partitionBy("batch_id", *inner).parquet(path))
 
 
 def upsert_sink(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
@@ -36,9 +40,8 @@ def upsert_sink(path: str, finish: Callable[[DataFrame], DataFrame] | None = Non
 def read_upserts(spark: SparkSession, path: str, keys: Sequence[str], columns: Sequence[str],
                  deletions: bool = True) -> DataFrame:
     """The current table behind an upsert folder: each key's row from its latest batch."""
-    stored = spark.read.parquet(path)
-    latest = latest_records(stored.select(*keys, *columns, *(["is_delete"] if deletions else []), "batch_id"),
-                            keys, order="batch_id")
+    stored = read_written(spark, path, [*keys, *columns, *(["is_delete"] if deletions else []), "batch_id"])
+    latest = latest_records(stored, keys, order="batch_id")
     if deletions:
         latest = latest.where(~F.col("is_delete"))
     return latest.select(*keys, *columns)

@@ -34,7 +34,7 @@ def test_join_job_writes_person_logs(spark, sf0001):
 def test_ingest_job_appends_log_and_rejects(spark, sf0001):
     out = tempfile.mkdtemp(prefix="keyfold-job-")
     jobs.JOBS["ingest_email_requests"](spark, sf0001, out)
-    log = spark.read.parquet(f"{out}/email_log")
+    log = spark.read.parquet(f"{out}/email_log.parquet")
     rejects = spark.read.parquet(f"{out}/email_rejects")
     judged = ingest.validate_email_requests(spark, sf0001)
     assert log.count() == judged.where("is_valid").count()
@@ -42,6 +42,27 @@ def test_ingest_job_appends_log_and_rejects(spark, sf0001):
     assert set(log.columns) >= {"person_id", "type", "address", "is_delete", "seq", "ts"}
 
 
+def test_ingested_requests_reach_the_profiles_once(spark):
+    # Made-up people and requests: p has a HOME email in the log, and a request brings a newer one.
+    import datetime as dt
+
+    from keyfold.sources.logs import TABLE_DDL
+    out, t0 = tempfile.mkdtemp(prefix="keyfold-job-"), dt.datetime(2025, 1, 1)
+    logs = {"email_log": [("p", "HOME", "old", False, 9_000_000_000_000, t0)], "phone_log": [],
+            "name_log": [("p", "Ada", "Lund", False, 9_000_000_000_005, t0)]}
+    for table, rows in logs.items():
+        spark.createDataFrame(rows, TABLE_DDL[table]).write.parquet(f"{out}/{table}.parquet")
+    body = '{"key":{"personId":"p","type":"HOME"},"value":{"address":"%s"}}'
+    requests = [(3, t0, body % "new"), (7, t0, body % "newest"), (5, t0, body % "newer"), (8, t0, "{oops")]
+    spark.createDataFrame(requests, TABLE_DDL["email_requests"]).write.parquet(f"{out}/email_requests.parquet")
+    for _ in range(2):
+        jobs.JOBS["ingest_email_requests"](spark, out, out)
+        assert [tuple(r) for r in profiles.profiles_by_fold(spark, out).collect()] == [
+            ("p", "Ada", "Lund", None, "newest", None)]
+        assert spark.read.parquet(f"{out}/email_log.parquet").count() == 4
+        assert spark.read.parquet(f"{out}/email_rejects").count() == 1
+
+
 def test_every_job_writes_its_tables(spark, sf0001):
     from pyspark.sql import functions as F
     out = tempfile.mkdtemp(prefix="keyfold-jobs-")

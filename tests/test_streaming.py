@@ -96,6 +96,8 @@ def test_stream_requests(spark, sf0001):
     jobs.run_reject_summary(spark, src, out, options={"maxFilesPerTrigger": "1"})
     _staged(spark, sf0001, tables, parts=3, into=src)
     jobs.run_ingest_requests(spark, src, out, options={"maxFilesPerTrigger": "1"})
+    _forget_last_commit(f"{out}/_checkpoints/requests")
+    jobs.run_ingest_requests(spark, src, out, options={"maxFilesPerTrigger": "1"})
     jobs.run_reject_summary(spark, src, out, options={"maxFilesPerTrigger": "1"})
     want = []
     for k, fn in (("email", ingest.ingest_email_requests), ("phone", ingest.ingest_phone_requests),
@@ -126,7 +128,7 @@ def test_live_changes_equal_history_across_restart(spark, sf0001, preset, batch)
     _staged(spark, sf0001, LOGS, parts=4, into=src)
     jobs.run_profile_changes(spark, src, out, preset, options={"maxFilesPerTrigger": "1"})
     want = getattr(history, batch)(spark, sf0001)
-    assert _rows(jobs.read_changes(spark, out).select(*want.columns)) == _rows(want)
+    assert _rows(jobs.read_changes(spark, out, preset).select(*want.columns)) == _rows(want)
 
 
 def test_stream_routing_equals_batch(spark, sf0001):
@@ -136,18 +138,44 @@ def test_stream_routing_equals_batch(spark, sf0001):
     assert _rows(jobs.read_routed(spark, out)) == _rows(history.route_to_person_topics(spark, sf0001))
 
 
-def test_live_changes_with_the_hdfs_state_store(spark, sf0001):
+def test_live_changes_survive_replays_snapshots_and_late_records(spark, sf0001, monkeypatch):
     from keyfold.plans import history
-    key = "spark.sql.streaming.stateStore.providerClass"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider")
-    try:
-        src = _staged(spark, sf0001, LOGS, parts=3)
-        out = _run(spark, jobs.run_profile_changes, src, preset=JOIN, options={"maxFilesPerTrigger": "1"})
-    finally:
-        spark.conf.set(key, before)
+    from keyfold.streaming import changes
+    monkeypatch.setattr(changes, "SNAPSHOT_EVERY", 2)
+    src = _staged(spark, sf0001, LOGS, parts=5)
+    out = tempfile.mkdtemp(prefix="keyfold-stream-out-")
+    options = {"maxFilesPerTrigger": "1"}
+    jobs.run_profile_changes(spark, src, out, JOIN, options=options)
+    _forget_last_commit(f"{out}/_checkpoints/changes")
+    jobs.run_profile_changes(spark, src, out, JOIN, options=options)
     want = history.profile_history_by_join(spark, sf0001)
-    assert _rows(jobs.read_changes(spark, out).select(*want.columns)) == _rows(want)
+    assert _rows(jobs.read_changes(spark, out, JOIN).select(*want.columns)) == _rows(want)
+    # A copy of the first record and a made-up record older than all others arrive last.
+    log = spark.read.schema(TABLE_DDL["name_log"]).parquet(f"{src}/name_log.parquet").where("NOT is_delete")
+    first = log.orderBy("seq").limit(1)
+    late = first.withColumn("seq", F.lit(1).cast("long")).withColumn("person_id", F.lit("late"))
+    first.unionByName(late).coalesce(1).write.mode("append").parquet(f"{src}/name_log.parquet")
+    jobs.run_profile_changes(spark, src, out, JOIN, options=options)
+    got = jobs.read_changes(spark, out, JOIN)
+    assert got.count() == want.count() + 1 and got.where("person_id = 'late' AND seq = 1").count() == 1
+
+
+def test_streams_without_input_rows_read_back_empty(spark, sf0001):
+    src = tempfile.mkdtemp(prefix="keyfold-stream-in-")
+    for table, ddl in TABLE_DDL.items():
+        spark.createDataFrame([], ddl).write.parquet(f"{src}/{table}.parquet")
+    for query in (jobs.stream_reject_summary, jobs.stream_ingest_requests, jobs.stream_profile_changes_by_fold,
+                  jobs.stream_route_to_person_topics, jobs.stream_export_json_tail, jobs.stream_profiles_by_join):
+        assert query(spark, src).count() == 0
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """As after a crash between the sink's write and the commit: the restart runs the last batch again."""
+    commits = f"{checkpoint}/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
 
 
 def test_replayed_micro_batch_leaves_the_table_unchanged(spark, sf0001):
