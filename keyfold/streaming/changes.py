@@ -52,16 +52,15 @@ def stored_slots(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return stored.where(F.col("batch_id").between(snapshot, batch_id - 1)).drop("batch_id")
 
 
-def unwritten(batch: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """The batch without records whose row an earlier micro-batch wrote.
+def unwritten(batch: DataFrame, first: int, path: str, batch_id: int) -> DataFrame:
+    """The batch without records whose row an earlier micro-batch wrote; ``first`` is its lowest ``seq``.
 
     Copies are told from late records by ``seq``.  Input normally comes in
-    rising ``seq`` ranges, and then the filter on written rows reads nothing.
+    rising ``seq`` ranges; then no written row is in range and nothing is joined.
     """
-    first = batch.agg(F.min("seq")).first()[0]
     written = read_written(batch.sparkSession, path, ["seq", "batch_id"])
-    earlier = written.where((F.col("seq") >= F.lit(first)) & (F.col("batch_id") < batch_id)).select("seq").distinct()
-    return batch.join(earlier, "seq", "left_anti").select(*batch.columns)
+    earlier = written.where((F.col("seq") >= F.lit(first)) & (F.col("batch_id") < batch_id)).select("seq")
+    return batch if earlier.isEmpty() else batch.join(earlier.distinct(), "seq", "left_anti").select(*batch.columns)
 
 
 def batch_changes(batch: DataFrame, preset: Preset, state: str, batch_id: int) -> DataFrame:
@@ -85,11 +84,15 @@ def changes_sink(path: str, rows: Callable[[DataFrame, int], DataFrame], inner:
     """A ``foreachBatch`` function that appends ``rows(batch, batch_id)`` to a person-partitioned log.
 
     The log is grouped by its partitions before it is written; Spark splits large ones among tasks.
+    The batch is kept while it is worked on, since its rows are needed several times.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        first = batch.agg(F.min("seq")).first()[0]
+        if first is None:
             return
         columns = [*inner, "partition"]
-        out = with_person_partition(rows(unwritten(batch, path, batch_id), batch_id))
+        new = unwritten(batch, first, path, batch_id).persist()
+        out = with_person_partition(rows(new, batch_id))
         write_batch_partition(out.hint("rebalance", *map(F.col, columns)), batch_id, path, *columns)
+        new.unpersist()
     return write
