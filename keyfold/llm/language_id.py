@@ -3,8 +3,8 @@
 A sparse multinomial logistic regression over hashed TF-IDF n-grams, trained
 with the follow-the-regularised-leader rule and an elastic-net penalty, then
 calibrated with one temperature.  Document frequencies cover every training
-document; the weights are fitted on at most ``ROWS_PER_LANGUAGE`` whole
-documents of each language.  Prediction is one pass over the texts with no
+document; the weights are fitted on about ``ROWS_PER_LANGUAGE`` different whole
+documents of each language, or fewer.  Prediction is one pass over the texts with no
 shuffle.
 """
 
@@ -173,7 +173,9 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, id_column: str
         rarity = np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1
         share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, ROWS_PER_LANGUAGE / n))])
         drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("label")) * (1 << 20)
-        sample = known.where(drawn).mapInArrow(_features, "label string, buckets array<int>, shares array<float>").toArrow()
+        # Copies of a text are drawn together, so one stands for all; the order makes training repeatable.
+        distinct = known.where(drawn).dropDuplicates(["text", "label"]).orderBy(F.xxhash64("text"), "label")
+        sample = distinct.mapInArrow(_features, "label string, buckets array<int>, shares array<float>").toArrow()
         rows = [(np.asarray(b.values), np.asarray(s.values) * rarity[np.asarray(b.values)] * 10)
                 for b, s in zip(sample["buckets"], sample["shares"], strict=True)]
         labels = np.array([languages.index(x) for x in sample["label"].to_pylist()], np.int64)
