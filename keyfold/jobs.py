@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from keyfold.model import KINDS
 from keyfold.operators.records import distinct_records, merge_logs
-from keyfold.plans import audit, clusters, history, incremental, ingest, layout, profiles, wire
+from keyfold.plans import audit, clusters, history, incremental, ingest, layout, profiles, requested, wire
 from keyfold.sources.logs import read_logs, read_table, write_keyed_log
 from keyfold.streaming import jobs as streams
+from keyfold.streaming import stored as stored_streams
 
 
 
@@ -122,6 +123,11 @@ def run_decode_wire_records(spark: SparkSession, input_dir: str, output_dir: str
     decoded.unpersist()
 
 
+def run_publish_person_records(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the framed records of both person topics, partitioned by person."""
+    write_keyed_log(wire.person_frames(spark, input_dir), f"{output_dir}/published", mode="errorifexists")
+
+
 def run_stream(runner: Callable, **kw):
     def run(spark: SparkSession, input_dir: str, output_dir: str) -> None:
         runner(spark, input_dir, output_dir, **kw)
@@ -148,6 +154,11 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "audit_contact_logs": run_audit_contact_logs,
     "parse_requests": run_parse_requests,
     "decode_wire_records": run_decode_wire_records,
+    "profiles_from_requests": requested.ingest_and_refresh,
+    "publish_person_records": run_publish_person_records,
+    "stream_compact_contact_logs": run_stream(stored_streams.run_compact_logs),
+    "stream_profiles_from_requests": run_stream(stored_streams.run_profiles_from_requests),
+    "stream_publish_person_records": run_stream(stored_streams.run_publish_person_records),
     "stream_profiles_by_fold": run_stream(streams.run_profiles, preset=profiles.FOLD, with_merged_log=True),
     "stream_profiles_by_join": run_stream(streams.run_profiles, preset=profiles.JOIN),
     "materialize_profiles": run_stream(streams.run_profiles, preset=profiles.FOLD),

@@ -118,6 +118,16 @@ def routed_directly(merged: DataFrame) -> DataFrame:
                     null.alias("cell_number"), null.alias("landline_number")))
 
 
+def phone_history(merged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """The person's phone aggregate right after each distinct non-tombstone phone record."""
+    phones = merged.where((F.col("kind") == "phone") & ~F.col("is_delete"))
+    tracks = {"_cell": F.when(F.col("type") == "CELL", F.struct("phone_number")),
+              "_land": F.when(F.col("type") == "LANDLINE", F.struct("phone_number"))}
+    scanned = ordered_scan(phones, ["person_id"], ["seq"], tracks, chunk_rows=chunk_rows)
+    return scanned.select("seq", "person_id", "is_delete", F.col("_cell_upto.phone_number").alias("cell_number"),
+                          F.col("_land_upto.phone_number").alias("landline_number"))
+
+
 def routed_records(merged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Re-key and route the logs into the four person-keyed logs of the join strategy.
 
@@ -125,16 +135,8 @@ def routed_records(merged: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> D
     carries the person's phone aggregate right after it.  ALTERNATE emails and
     phone tombstones go nowhere.
     """
-    null = F.lit(None).cast("string")
-    phones = merged.where((F.col("kind") == "phone") & ~F.col("is_delete"))
-    tracks = {"_cell": F.when(F.col("type") == "CELL", F.struct("phone_number")),
-              "_land": F.when(F.col("type") == "LANDLINE", F.struct("phone_number"))}
-    scanned = ordered_scan(phones, ["person_id"], ["seq"], tracks, chunk_rows=chunk_rows)
-    phone_rows = scanned.select(F.lit("phone").alias("target"), "seq", "person_id", "is_delete",
-                                null.alias("address"), null.alias("first_name"), null.alias("last_name"),
-                                F.col("_cell_upto.phone_number").alias("cell_number"),
-                                F.col("_land_upto.phone_number").alias("landline_number"))
-    return routed_directly(merged).unionByName(phone_rows)
+    phones = phone_history(merged, chunk_rows).withColumn("target", F.lit("phone"))
+    return routed_directly(merged).unionByName(phones, allowMissingColumns=True)
 
 
 def route_to_person_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

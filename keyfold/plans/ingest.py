@@ -73,10 +73,10 @@ def last_position(spark: SparkSession, logs_dir: str) -> int:
     return seqs[0].unionByName(seqs[1]).unionByName(seqs[2]).agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
 
 
-def append_requests(requests: DataFrame, kind: str, logs_dir: str) -> None:
+def append_requests(requests: DataFrame, kind: str, logs_dir: str, after: int = 0) -> None:
     """Append accepted requests to the log of ``kind`` in ``logs_dir``, and rejects to ``<kind>_rejects`` there.
 
-    Records take positions after every record of the three logs, in arrival
+    Records take positions after ``after`` and every record of the three logs, in arrival
     order (received_at, then request_id); positions grow but leave gaps.  The
     log also keeps the request number, and requests found there are left out,
     so running the same input again adds nothing.  A log must be a folder.
@@ -94,7 +94,7 @@ def append_requests(requests: DataFrame, kind: str, logs_dir: str) -> None:
     accepted = judged.where("is_valid").select(F.col("received_at").alias("ts"), F.lit(False).alias("is_delete"),
                                                *[c for c in RECORD_COLUMNS[kind] if c != "is_delete"])
     records = new(accepted, log, "ts").orderBy("ts", "request_id")
-    position = F.lit(last_position(spark, logs_dir) + 1) + F.monotonically_increasing_id()
+    position = F.lit(max(after, last_position(spark, logs_dir)) + 1) + F.monotonically_increasing_id()
     records.withColumn("seq", position).write.mode("append").parquet(log)
     rejects = f"{logs_dir}/{kind}_rejects"
     new(rejects_of(judged), rejects, "received_at").write.mode("append").parquet(rejects)

@@ -7,11 +7,25 @@ from pyspark.sql import functions as F
 
 from keyfold.model import FOLD, PROFILE_FIELDS
 from keyfold.operators.fold import fold_by_key
-from keyfold.operators.records import distinct_records
+from keyfold.operators.records import distinct_records, merge_logs
+from keyfold.plans.history import join_history, phone_history
 from keyfold.sources.logs import read_logs, read_table
-from keyfold.sources.wire import decode_records, encode_log, load_registry, schema_for
+from keyfold.sources.wire import (
+    PERSON_KEY,
+    PHONE_FIELD_COLUMNS,
+    PHONE_RECORD,
+    PROFILE_FIELD_COLUMNS,
+    PROFILE_RECORD,
+    decode_records,
+    encode_frame,
+    encode_log,
+    field_values,
+    load_registry,
+    schema_for,
+)
 
 MERGED_TOPIC = "contact-merged"
+PROFILE_TOPIC, PHONE_TOPIC = "person-topic", "phone-by-person-topic"
 LOG_TOPICS = {"email": "email-changes", "phone": "phone-changes", "name": "name-changes"}
 # Per log: key record, value record, and the log column behind each record field.
 LOG_RECORDS = {
@@ -79,3 +93,24 @@ def profiles_from_wire(spark: SparkSession, tables_dir: str) -> DataFrame:
     schemas, _ = load_registry(read_table(spark, tables_dir, "schema_registry"))
     return wire_profiles(decode_records(wire, schemas))
 
+
+def published_frames(profile_changes: DataFrame, phone_changes: DataFrame) -> DataFrame:
+    """(topic, seq, person_id, key, value): each change framed under its person; a deletion has a null value."""
+    parts = [changes.select(F.lit(topic).alias("topic"), "seq", "person_id",
+                            encode_frame(PERSON_KEY, field_values({"personId": "person_id"})).alias("key"),
+                            F.when(~F.col("is_delete"), encode_frame(record, field_values(columns))).alias("value"))
+             for changes, topic, record, columns in (
+                 (profile_changes, PROFILE_TOPIC, PROFILE_RECORD, PROFILE_FIELD_COLUMNS),
+                 (phone_changes, PHONE_TOPIC, PHONE_RECORD, PHONE_FIELD_COLUMNS))]
+    return parts[0].unionByName(parts[1])
+
+
+def person_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every profile change and phone aggregate of the join strategy as a framed record, with its person."""
+    merged = merge_logs(read_logs(spark, tables_dir))
+    return published_frames(join_history(merged), phone_history(merged))
+
+
+def publish_person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The framed records of both topics; :func:`keyfold.sources.wire.decode_published` reads them back."""
+    return person_frames(spark, tables_dir).drop("person_id")

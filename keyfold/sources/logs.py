@@ -35,7 +35,7 @@ TABLE_DDL = {
 # Types of the columns that jobs write, wherever they occur; all others are strings.
 WRITTEN_TYPES = {"seq": "BIGINT", "ts": "TIMESTAMP", "is_delete": "BOOLEAN", "request_id": "BIGINT",
                  "received_at": "TIMESTAMP", "requests": "BIGINT", "batch_id": "BIGINT", "partition": "INT",
-                 "offset": "BIGINT", "ok": "BOOLEAN"}
+                 "offset": "BIGINT", "ok": "BOOLEAN", "key": "BINARY", "value": "BINARY"}
 
 
 def read_written(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:

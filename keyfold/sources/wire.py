@@ -60,6 +60,17 @@ class RecordSchema:
     fields: tuple[Field, ...]
 
 
+# Records published under a person: their schema ids, and the column behind each field.
+PROFILE_FIELD_COLUMNS = {"firstName": "first_name", "lastName": "last_name", "cellPhoneNumber": "cell_phone_number",
+                         "homeEmail": "home_email", "officeEmail": "office_email"}
+PHONE_FIELD_COLUMNS = {"cellNumber": "cell_number", "landlineNumber": "landline_number"}
+PUBLISHED_COLUMNS = {"personId": "person_id", **PROFILE_FIELD_COLUMNS, **PHONE_FIELD_COLUMNS}
+PERSON_KEY = RecordSchema(207, "PersonKey", "PersonKey", (Field("personId", "string"),))
+PROFILE_RECORD = RecordSchema(301, "Person", "Person", tuple(Field(f, "optional_string") for f in PROFILE_FIELD_COLUMNS))
+PHONE_RECORD = RecordSchema(302, "PhoneAggregate", "PhoneAggregate",
+                            tuple(Field(f, "optional_string") for f in PHONE_FIELD_COLUMNS))
+
+
 def parse_schema(schema_id: int, text: str) -> RecordSchema:
     """A registered record schema; only the field types the logs use are accepted."""
     doc = json.loads(text)
@@ -129,7 +140,8 @@ class _Reader:
         return raw.decode("utf-8")
 
 
-def decode_frame_bytes(frame: bytes, schemas: Mapping[int, RecordSchema]) -> tuple[str, dict[str, str | None]] | None:
+def decode_frame_bytes(frame: bytes, schemas: Mapping[int, RecordSchema], columns: Mapping[str, str] = FIELD_COLUMNS,
+                       ) -> tuple[str, dict[str, str | None]] | None:
     """(record name, column values) of one frame, or None when it does not decode exactly."""
     if len(frame) < 5 or frame[0] != 0:
         return None
@@ -141,17 +153,17 @@ def decode_frame_bytes(frame: bytes, schemas: Mapping[int, RecordSchema]) -> tup
     try:
         for f in schema.fields:
             if f.kind == "string":
-                out[FIELD_COLUMNS[f.name]] = r.string()
+                out[columns[f.name]] = r.string()
             elif f.kind == "enum":
                 i = r.long()
                 if not 0 <= i < len(f.symbols):
                     return None
-                out[FIELD_COLUMNS[f.name]] = f.symbols[i]
+                out[columns[f.name]] = f.symbols[i]
             else:
                 branch = r.long()
                 if branch not in (0, 1):
                     return None
-                out[FIELD_COLUMNS[f.name]] = r.string() if branch == 1 else None
+                out[columns[f.name]] = r.string() if branch == 1 else None
     except (ValueError, UnicodeDecodeError):
         return None
     if r.pos != len(frame):
@@ -214,6 +226,40 @@ def decode_records(wire: DataFrame, schemas: Mapping[int, RecordSchema], keep_fr
     return wire.mapInArrow(_decode_batches(dict(schemas), passthrough), out_schema)
 
 
+def _decode_published(batches):
+    import pyarrow as pa
+
+    schemas = {s.schema_id: s for s in (PERSON_KEY, PROFILE_RECORD, PHONE_RECORD)}
+    for batch in batches:
+        rows = []
+        for key, value in zip(batch.column("key").to_pylist(), batch.column("value").to_pylist(), strict=True):
+            k = decode_frame_bytes(key, schemas, PUBLISHED_COLUMNS) if key is not None else None
+            v = decode_frame_bytes(value, schemas, PUBLISHED_COLUMNS) if value is not None else ("", {})
+            ok = k is not None and k[0] == PERSON_KEY.name and v is not None and v[0] != PERSON_KEY.name
+            rows.append({**k[1], **v[1], "is_delete": value is None, "ok": True} if ok
+                        else {"is_delete": value is None, "ok": False})
+        arrays = {c: batch.column(c) for c in ("topic", "seq")}
+        arrays |= {c: pa.array([r.get(c) for r in rows], pa.string()) for c in PUBLISHED_COLUMNS.values()}
+        arrays |= {c: pa.array([r[c] for r in rows], pa.bool_()) for c in ("is_delete", "ok")}
+        yield pa.RecordBatch.from_pydict(arrays)
+
+
+def decode_published(frames: DataFrame) -> DataFrame:
+    """Typed rows from published profile and phone-aggregate frames (topic, seq, key, value).
+
+    A null value is a deletion.  When the key or value does not decode, ``ok``
+    is false and all fields are null.
+    """
+    import sys
+
+    from keyfold.session import ship_with_tasks
+
+    ship_with_tasks(sys.modules[__name__])
+    fields = ", ".join(f"{c} string" for c in PUBLISHED_COLUMNS.values())
+    return frames.select("topic", "seq", "key", "value").mapInArrow(
+        _decode_published, f"topic string, seq bigint, {fields}, is_delete boolean, ok boolean")
+
+
 # -- Encoding ----------------------------------------------------------------------
 
 def _varint_hex(z: Column) -> Column:
