@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from keyfold.model import KINDS
 from keyfold.operators.records import distinct_records, merge_logs
 from keyfold.plans import audit, clusters, history, incremental, ingest, layout, profiles, requested, wire
+from keyfold.session import ensure_checkpoint_dir
 from keyfold.sources.logs import read_logs, read_table, write_keyed_log
 from keyfold.streaming import jobs as streams
 from keyfold.streaming import stored as stored_streams
@@ -65,11 +66,11 @@ def run_merge_logs(spark: SparkSession, input_dir: str, output_dir: str) -> None
 
 def run_route_to_person_topics(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Write the four person-keyed logs, all with the same partition count."""
-    routed = history.route_to_person_topics(spark, input_dir).persist()
+    ensure_checkpoint_dir(spark)
+    routed = history.route_to_person_topics(spark, input_dir).checkpoint()
     for target in ("home_email", "office_email", "name", "phone"):
         write_keyed_log(routed.where(F.col("target") == target).drop("target"), f"{output_dir}/{target}",
                         mode="errorifexists")
-    routed.unpersist()
 
 
 def run_compact_contact_logs(spark: SparkSession, input_dir: str, output_dir: str) -> None:
@@ -95,10 +96,10 @@ def run_audit_contact_logs(spark: SparkSession, input_dir: str, output_dir: str)
 def _validate(kind: str):
     def run(spark: SparkSession, input_dir: str, output_dir: str) -> None:
         """Write valid requests and rejected requests with their reasons apart."""
-        judged = ingest.validated(ingest.read_requests(spark, input_dir, kind), kind).persist()
+        ensure_checkpoint_dir(spark)
+        judged = ingest.validated(ingest.read_requests(spark, input_dir, kind), kind).checkpoint()
         _write(judged.where("is_valid").select("request_id", "received_at", "body"), f"{output_dir}/valid")
         _write(ingest.rejects_of(judged), f"{output_dir}/rejected")
-        judged.unpersist()
     return run
 
 
@@ -117,10 +118,10 @@ def run_decode_wire_records(spark: SparkSession, input_dir: str, output_dir: str
     from keyfold.sources.wire import decode_records, load_registry
     schemas, _ = load_registry(read_table(spark, input_dir, "schema_registry"))
     wire_df = read_table(spark, input_dir, "wire_records").dropDuplicates(["topic", "partition", "offset"])
-    decoded = decode_records(wire_df, schemas, keep_frames=True).persist()
+    ensure_checkpoint_dir(spark)
+    decoded = decode_records(wire_df, schemas, keep_frames=True).checkpoint()
     _write(decoded.select(*wire.DECODED_ORDER), f"{output_dir}/decoded")
     _write(decoded.where(~F.col("ok")), f"{output_dir}/undecodable")
-    decoded.unpersist()
 
 
 def run_publish_person_records(spark: SparkSession, input_dir: str, output_dir: str) -> None:

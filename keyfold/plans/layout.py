@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from keyfold.model import CLEAR, Preset, Slot
 from keyfold.operators.fold import FoldSpec
 from keyfold.operators.records import merge_logs
-from keyfold.session import scratch_dir
+from keyfold.session import ensure_checkpoint_dir, scratch_dir
 from keyfold.sources.logs import read_logs
 
 # The bucket number Spark writes into each bucket file's name.
@@ -85,12 +85,10 @@ def co_partition_by_person(spark: SparkSession, tables_dir: str, buckets: int |
     """Write the four person-keyed tables bucketed alike and read back each person's bucket."""
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     prefix = f"keyfold_{uuid.uuid4().hex[:8]}"
-    # The four writes read one aggregate; keep it while they run (lost blocks are recomputed).
-    sides = person_sides(read_logs(spark, tables_dir)).persist()
-    try:
-        names = co_partition(person_tables(spark, tables_dir, sides), scratch_dir(spark, "co_partition"), n, prefix)
-    finally:
-        sides.unpersist()
+    # The four writes read one aggregate from shared storage, so a lost executor does not repeat it.
+    ensure_checkpoint_dir(spark)
+    sides = person_sides(read_logs(spark, tables_dir)).checkpoint()
+    names = co_partition(person_tables(spark, tables_dir, sides), scratch_dir(spark, "co_partition"), n, prefix)
     return buckets_of(spark, names)
 
 

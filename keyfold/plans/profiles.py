@@ -307,7 +307,3 @@ def export_profiles_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prof.select("person_id",
                        F.to_json(F.struct("person_id"), opts).alias("key_json"),
                        F.to_json(F.struct(*PROFILE_FIELDS), opts).alias("value_json"))
-
-
-def preset_profiles(logs: Mapping[str, DataFrame], preset: Preset) -> DataFrame:
-    return fold_by_key(merge_logs(logs), KEY, preset)

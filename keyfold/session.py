@@ -2,8 +2,8 @@
 
 Jobs that must cut lineage or keep streaming state use the shared folder that
 the cluster names in ``spark.checkpoint.dir``.  The library never invents a
-machine-local temporary folder; without the setting it falls back to a
-folder inside the session's warehouse.
+machine-local temporary folder; without the setting, jobs fail on a cluster,
+and in local mode use a folder inside the session's warehouse.
 """
 
 from __future__ import annotations
@@ -17,14 +17,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     ``spark.checkpoint.dir`` when set (or the context's checkpoint folder);
-    otherwise a folder inside the session's warehouse, which a cluster keeps
-    on shared storage.
+    otherwise, in local mode only, a folder inside the session's warehouse.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_keyfold_checkpoints"
     return root.rstrip("/")
 

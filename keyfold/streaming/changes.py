@@ -81,7 +81,7 @@ def batch_changes(batch: DataFrame, preset: Preset, state: str, batch_id: int) -
 
 
 def changes_sink(path: str, rows: Callable[[DataFrame, int], DataFrame], inner: Sequence[str] = ()):
-    """A ``foreachBatch`` function that appends ``rows(batch, batch_id)`` to a person-partitioned log.
+    """A ``foreachBatch`` function that appends ``rows(batch, batch_id)`` to a log, partitioned by person if named.
 
     The log is grouped by its partitions before it is written; Spark splits large ones among tasks.
     The batch is kept while it is worked on, since its rows are needed several times.
@@ -90,9 +90,10 @@ def changes_sink(path: str, rows: Callable[[DataFrame, int], DataFrame], inner:
         first = batch.agg(F.min("seq")).first()[0]
         if first is None:
             return
-        columns = [*inner, "partition"]
         new = unwritten(batch, first, path, batch_id).persist()
-        out = with_person_partition(rows(new, batch_id))
+        out, columns = rows(new, batch_id), list(inner)
+        if "person_id" in out.columns:
+            out, columns = with_person_partition(out), [*inner, "partition"]
         write_batch_partition(out.hint("rebalance", *map(F.col, columns)), batch_id, path, *columns)
         new.unpersist()
     return write

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from keyfold.model import FOLD, JOIN, KINDS, LOG_TABLES, MERGED_COLUMNS, PROFILE_FIELDS, Preset
 from keyfold.operators.fold import FoldSpec
-from keyfold.operators.records import merge_logs
+from keyfold.operators.records import distinct_records, merge_logs
 from keyfold.plans.audit import log_json
 from keyfold.plans.history import ROUTED_COLUMNS, routed_directly
 from keyfold.plans.ingest import RECORD_COLUMNS, append_requests, read_requests, validated
 from keyfold.plans.wire import DECODED_ORDER, MERGED_TOPIC
-from keyfold.sources.logs import read_logs, read_table, read_written, table_path, with_person_partition
+from keyfold.sources.logs import read_logs, read_table, read_written, table_path
 from keyfold.sources.wire import decode_records, load_registry
 from keyfold.streaming.changes import PHONES, batch_changes, changes_sink
 from keyfold.streaming.sinks import materialize, read_upserts, run_until_done, write_batch_partition
@@ -68,13 +68,14 @@ def merged_stream(spark: SparkSession, tables_dir: str, options: Mapping[str, st
 def run_merge_logs(spark: SparkSession, tables_dir: str, out_dir: str, options=None, available_now=True):
     """Append every distinct record of the three logs to the mixed log, partitioned by person.
 
-    Copies (same ``seq``) are dropped with streaming deduplication on ``seq``,
-    whose state lives in the checkpoint, so a copy arriving in a later batch
-    is dropped too.
+    Copies (same ``seq``) are told by what is written already, so no state
+    grows with the log, and a copy arriving in a later batch is dropped too.
     """
-    merged = merged_stream(spark, tables_dir, options).dropDuplicates(["seq"])
-    return _run_append(with_person_partition(merged), out_dir, "merged_log",
-                       available_now, partition_by=["partition"])
+    return _run_changes(merged_stream(spark, tables_dir, options), out_dir, "merged_log", _distinct, available_now)
+
+
+def _distinct(batch: DataFrame, batch_id: int) -> DataFrame:
+    return distinct_records(batch)
 
 
 def read_merged_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -105,9 +106,8 @@ def run_profiles(spark: SparkSession, tables_dir: str, out_dir: str, preset: Pre
     updates, spec = fold_updates(merged_stream(spark, tables_dir, options), preset)
     queries = [_run_upserts(updates, out_dir, "profiles", _profile_rows(spec), available_now, wait=False)]
     if with_merged_log:
-        merged = merged_stream(spark, tables_dir, options).dropDuplicates(["seq"])
-        queries.append(_run_append(with_person_partition(merged), out_dir,
-                                   "merged_log", available_now, partition_by=["partition"], wait=False))
+        queries.append(_run_changes(merged_stream(spark, tables_dir, options), out_dir, "merged_log", _distinct,
+                                    available_now, wait=False))
     return _together(queries, available_now)
 
 
@@ -159,7 +159,7 @@ def run_export_json_tail(spark: SparkSession, tables_dir: str, out_dir: str,
                          after_seq: int = 4_000_000_000_000_000, options=None, available_now=True):
     """Emit every record after ``after_seq`` once as JSON key and value text."""
     merged = merged_stream(spark, tables_dir, options).where(F.col("seq") > F.lit(after_seq))
-    return _run_append(log_json(merged.dropDuplicates(["seq"])), out_dir, "json", available_now)
+    return _run_changes(merged, out_dir, "json", lambda batch, _: log_json(distinct_records(batch)), available_now)
 
 
 def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -328,11 +328,11 @@ def stream_profiles_from_wire(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # -- Live changelogs and routing -------------------------------------------------------
 
-def _run_changes(merged: DataFrame, out_dir: str, name: str, rows, available_now: bool, inner=()):
-    """Append ``rows(batch, batch_id)`` of every micro-batch to the person-partitioned log ``name``."""
+def _run_changes(merged: DataFrame, out_dir: str, name: str, rows, available_now: bool, inner=(), wait: bool = True):
+    """Append ``rows(batch, batch_id)`` of every micro-batch to the log ``name``."""
     q = _trigger(merged.writeStream.foreachBatch(changes_sink(f"{out_dir}/{name}", rows, inner))
                  .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"), available_now).start()
-    if available_now:
+    if available_now and wait:
         run_until_done(q)
     return q
 

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from keyfold.model import FOLD, JOIN
-from keyfold.plans import audit, ingest, profiles, wire
+from keyfold.plans import audit, history, ingest, profiles, wire
 from keyfold.streaming import jobs
 from keyfold.sources.logs import TABLE_DDL
 
@@ -75,17 +75,20 @@ def test_stream_profiles_equal_batch_across_restart(spark, sf0001, preset, batch
     assert _rows(jobs.read_profiles(spark, out)) == _rows(batch(read_logs(spark, sf0001)))
 
 
-def test_stream_pivot_latest_merge_export(spark, sf0001):
-    src = _staged(spark, sf0001, LOGS, parts=3)
-    opts = {"maxFilesPerTrigger": "1"}
-    out = _run(spark, jobs.run_pivot_phones, src, options=opts)
-    assert _rows(jobs.read_pivot_phones(spark, out)) == _rows(profiles.pivot_phones(spark, sf0001))
-    out = _run(spark, jobs.run_latest_by_key, src, options=opts)
-    assert _rows(jobs.read_latest_by_key(spark, out)) == _rows(profiles.latest_records_by_key(spark, sf0001))
-    out = _run(spark, jobs.run_merge_logs, src, options=opts)
-    assert _rows(jobs.read_merged_log(spark, out)) == _rows(profiles.merged_log(spark, sf0001))
-    out = _run(spark, jobs.run_export_json_tail, src, options=opts)
-    assert _rows(jobs.read_export(spark, out)) == _rows(audit.export_log_json_after(spark, sf0001))
+@pytest.mark.parametrize("runner,read,batch,checkpoint", [
+    (jobs.run_pivot_phones, jobs.read_pivot_phones, profiles.pivot_phones, "phones"),
+    (jobs.run_latest_by_key, jobs.read_latest_by_key, profiles.latest_records_by_key, "latest"),
+    (jobs.run_merge_logs, jobs.read_merged_log, profiles.merged_log, "merged_log"),
+    (jobs.run_export_json_tail, jobs.read_export, audit.export_log_json_after, "json"),
+    (jobs.run_route_to_person_topics, jobs.read_routed, history.route_to_person_topics, "routed")])
+def test_streams_equal_batch_across_restart_and_replay(spark, sf0001, runner, read, batch, checkpoint):
+    src = _staged(spark, sf0001, LOGS, parts=3, upto=2)
+    out = _run(spark, runner, src, options={"maxFilesPerTrigger": "1"})
+    _staged(spark, sf0001, LOGS, parts=3, into=src)
+    runner(spark, src, out, options={"maxFilesPerTrigger": "1"})
+    _forget_last_commit(f"{out}/_checkpoints/{checkpoint}")
+    runner(spark, src, out, options={"maxFilesPerTrigger": "1"})
+    assert _rows(read(spark, out)) == _rows(batch(spark, sf0001))
 
 
 def test_stream_requests(spark, sf0001):
@@ -110,18 +113,20 @@ def test_stream_requests(spark, sf0001):
 
 
 def test_stream_wire(spark, sf0001):
-    src = _staged(spark, sf0001, ["wire_records"], parts=3)
+    src = _staged(spark, sf0001, ["wire_records"], parts=3, upto=2)
     for t in ("schema_registry",):
         spark.read.parquet(f"{sf0001}/{t}.parquet").write.parquet(f"{src}/{t}.parquet")
     out = _run(spark, jobs.run_decode_wire, src, options={"maxFilesPerTrigger": "1"})
+    folded = _run(spark, jobs.run_profiles_from_wire, src, options={"maxFilesPerTrigger": "1"})
+    _staged(spark, sf0001, ["wire_records"], parts=3, into=src)
+    jobs.run_decode_wire(spark, src, out)
+    jobs.run_profiles_from_wire(spark, src, folded)
     assert _rows(jobs.read_decoded(spark, out)) == _rows(wire.decode_wire_records(spark, sf0001))
-    out = _run(spark, jobs.run_profiles_from_wire, src, options={"maxFilesPerTrigger": "1"})
-    assert _rows(jobs.read_profiles(spark, out)) == _rows(wire.profiles_from_wire(spark, sf0001))
+    assert _rows(jobs.read_profiles(spark, folded)) == _rows(wire.profiles_from_wire(spark, sf0001))
 
 
 @pytest.mark.parametrize("preset,batch", [(FOLD, "profile_history_by_fold"), (JOIN, "profile_history_by_join")])
 def test_live_changes_equal_history_across_restart(spark, sf0001, preset, batch):
-    from keyfold.plans import history
     src = _staged(spark, sf0001, LOGS, parts=4, upto=2)
     out = tempfile.mkdtemp(prefix="keyfold-stream-out-")
     jobs.run_profile_changes(spark, src, out, preset, options={"maxFilesPerTrigger": "1"})
@@ -131,15 +136,7 @@ def test_live_changes_equal_history_across_restart(spark, sf0001, preset, batch)
     assert _rows(jobs.read_changes(spark, out, preset).select(*want.columns)) == _rows(want)
 
 
-def test_stream_routing_equals_batch(spark, sf0001):
-    from keyfold.plans import history
-    src = _staged(spark, sf0001, LOGS, parts=3)
-    out = _run(spark, jobs.run_route_to_person_topics, src, options={"maxFilesPerTrigger": "1"})
-    assert _rows(jobs.read_routed(spark, out)) == _rows(history.route_to_person_topics(spark, sf0001))
-
-
 def test_live_changes_survive_replays_snapshots_and_late_records(spark, sf0001, monkeypatch):
-    from keyfold.plans import history
     from keyfold.streaming import changes
     monkeypatch.setattr(changes, "SNAPSHOT_EVERY", 2)
     src = _staged(spark, sf0001, LOGS, parts=5)
