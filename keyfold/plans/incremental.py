@@ -67,7 +67,8 @@ class ProfileTable:
     ``batch_id`` and bucketed by ``person_id`` into ``buckets`` buckets
     (default: ``spark.sql.shuffle.partitions``).  Reading the latest row per
     person then needs no shuffle, and a merge shuffles only the new records
-    to meet the stored buckets.
+    to meet the stored buckets.  Give the ``name`` of a table that the catalog
+    knows to open it and merge on; its bucket count must then be the same.
     """
 
     def __init__(self, spark: SparkSession, path: str, preset: Preset = FOLD, buckets: int | None = None,
@@ -76,6 +77,8 @@ class ProfileTable:
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.name = name or f"keyfold_profiles_{uuid.uuid4().hex[:12]}"
         self._next = 0
+        if name and spark.catalog.tableExists(name):
+            self._next = spark.table(name).agg(F.coalesce(F.max("batch_id"), F.lit(-1))).first()[0] + 1
 
     def _state_columns(self) -> list[str]:
         return [f"_s_{s.name}" for s in self.preset.slots] + ["_other"]
@@ -88,7 +91,9 @@ class ProfileTable:
         self._next += 1
 
     def create(self, merged: DataFrame) -> None:
-        """Store the table built from ``merged`` as the first partition."""
+        """Store the table built from ``merged`` as the first partition; fails if the table exists."""
+        if self._next:
+            raise ValueError(f"{self.name} exists already; merge into it")
         self._append(state_rows(slot_state(merged, self.preset), self.preset))
 
     def state(self) -> DataFrame:

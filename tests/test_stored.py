@@ -6,13 +6,14 @@ import glob
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from keyfold.functions.text import normal_id
 from keyfold.model import LOG_DDL
 from keyfold.operators import components
 from keyfold.operators.records import merge_logs
-from keyfold.plans import stored
+from keyfold.plans import incremental, stored
 from keyfold.sources.logs import PROFILE_BATCHES_DDL, write_keyed_log
 
 BATCHES = [(1, "a", False, "Ann", "Lee", "1", "h", "o"), (1, "b", False, "Bo", "Ray", None, None, None),
@@ -42,6 +43,19 @@ def test_snapshot_and_resumed_merges(spark):
             ("a", "Ann", None, None, None, None), ("b", None, None, None, None, None), want[1], ("d", None, None, None, None, "d2")]
 
 
+def test_a_stored_profile_table_is_opened_again_by_name(spark):
+    path = tempfile.mkdtemp(prefix="keyfold-stored-") + "/t"
+    log = lambda *rows: merge_logs({"email": spark.createDataFrame([(*r, None) for r in rows], LOG_DDL["email"])})
+    first = incremental.ProfileTable(spark, path, name="reopened_profiles")
+    first.create(log(("a", "HOME", "a1", False, 1), ("b", "HOME", "b1", False, 2)))
+    for _ in range(2):  # merging the same records again changes nothing
+        again = incremental.ProfileTable(spark, path, name="reopened_profiles")
+        again.merge(log(("a", "OFFICE", "a3", False, 3), ("b", "HOME", "b4", False, 4)))
+        assert _rows(again.read()) == [("a", None, None, None, "a1", "a3"), ("b", None, None, None, "b4", None)]
+    with pytest.raises(ValueError):
+        again.create(log())
+
+
 def test_long_chains_settle_in_few_rounds(spark, monkeypatch):
     rounds = []
     plain = components._state
