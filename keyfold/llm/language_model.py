@@ -1,19 +1,25 @@
 """Scores texts with a log-bilinear language model learned from the corpus.
 
-The model predicts one of 256 symbols from the two before it: the most common
-words, the end of a text, and classes of all other words by their last letters.
+The model predicts each symbol from the two before it.  Symbols are the end of a
+text, the most common words, and classes of all other words by their last
+letters; the number of words with a symbol of their own grows with the square root
+of the counted vocabulary, so the model stays small enough to travel with the tasks.
 Within a class a word has its add-one share of the class's counts, so the
-probabilities of all words sum to one.  Context vectors, symbol vectors and
-biases are trained in numpy by noise-contrastive estimation; scoring normalises
-over all symbols with batched matrix products.
+probabilities of all words sum to one.
 
-Word and context counts cover every training text.  The words that fill most
-text travel with the tasks in a table of fixed size; all others are looked up by
-a shuffle join.
+A symbol is reached by the binary decisions on its path in a Huffman tree, each
+a logistic regression on the context's vector.  Probabilities are thus normalised
+by construction, and a symbol costs as many steps as its code is long.  Every
+partition trains on all its texts; Spark averages the models by row.
+
+The words that fill most text travel with the tasks in a table; all others are
+looked up by a shuffle join.
 """
 
 from __future__ import annotations
 
+import copy
+import math
 import sys
 from collections.abc import Iterator
 
@@ -26,15 +32,17 @@ from keyfold.llm import textbytes
 from keyfold.llm.documents import fold, read_documents
 from keyfold.session import ensure_checkpoint_dir, ship_with_tasks
 
-SYMBOLS = 256
-HEAD_WORDS = 199
-END = HEAD_WORDS
-CLASSES = SYMBOLS - HEAD_WORDS - 1
+CLASSES = 1024
+END, FIRST_WORD = CLASSES, CLASSES + 1
+WORDS_PER_ROOT = 64
 COMMON_WORDS = 200_000
 END_TOKEN = np.uint64(1)
 DIMENSIONS = 24
-SHARDS, ROUNDS, SAMPLES, BATCH, NOISE = 6, 4, 200_000, 1024, 48
-RATE = 0.15
+BATCH, TOP_NODES = 4096, 128
+VALUES = [f"v{i}" for i in range(DIMENSIONS)]
+RATE, DAMPING = 0.2, 0.1
+#: The share of the texts, in 64ths, that each round trains on: a start that all partitions have in common, then everything.
+ROUNDS = (4, 64)
 
 
 def _tokens(column) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -68,7 +76,7 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
     for batch in batches:
         for _, tokens, classes, _ in _tokens(batch.column(0)):
-            held.append((tokens, classes.astype(np.uint8)))
+            held.append((tokens, classes.astype(np.int16)))
             size += len(tokens)
             if size >= 4_000_000:
                 yield combined()
@@ -78,19 +86,19 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 class Vocabulary:
-    """The most common words with their counts, and each class's total; everything has a fixed size."""
+    """The most common words with their counts; the first ``own`` of them have a symbol of their own."""
 
-    def __init__(self, tokens: np.ndarray, counts: np.ndarray, class_totals: np.ndarray):
+    def __init__(self, tokens: np.ndarray, counts: np.ndarray, own: int, class_totals: np.ndarray):
         order = np.argsort(tokens)
         self.tokens, self.counts = tokens[order], counts[order]
         self.symbols = np.full(len(tokens), -1, np.int64)
-        words = np.flatnonzero(tokens != END_TOKEN)[:HEAD_WORDS]
-        self.symbols[np.argsort(order)[words]] = np.arange(len(words))
+        words = np.flatnonzero(tokens != END_TOKEN)[:own]
+        self.symbols[np.argsort(order)[words]] = FIRST_WORD + np.arange(len(words))
         self.class_totals = class_totals
 
     def look_up(self, tokens: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(symbols, counts); the count is -1 for words outside the table."""
-        symbols = np.where(tokens == END_TOKEN, END, END + 1 + classes)
+        symbols = np.where(tokens == END_TOKEN, END, classes)
         if not len(self.tokens):
             return symbols, np.full(len(tokens), -1)
         at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
@@ -99,131 +107,191 @@ class Vocabulary:
         return np.where(found & (own >= 0), own, symbols), np.where(found, self.counts[at], -1)
 
 
-def _contexts(symbols: np.ndarray, closes: np.ndarray) -> np.ndarray:
-    """The two symbols before each one as a number; a text starts as if two texts had just ended."""
+def _contexts(symbols: np.ndarray, closes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols two places and one place before each one; a text starts as if two texts had just ended."""
     one = np.concatenate(([END], symbols[:-1]))
     two = np.concatenate(([END], one[:-1]))
     starts = np.concatenate(([0], closes[:-1]))
     one[starts] = two[starts] = END
-    return two * SYMBOLS + one
-
-
-def _count_contexts(vocabulary: Vocabulary):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(SYMBOLS**3, np.int32)
-        for batch in batches:
-            for _, tokens, classes, closes in _tokens(batch.column(0)):
-                symbols, _ = vocabulary.look_up(tokens, classes)
-                found, n = np.unique(_contexts(symbols, closes) * SYMBOLS + symbols, return_counts=True)
-                counts[found] += n.astype(np.int32)
-        found = np.flatnonzero(counts)
-        for part in np.array_split(found, len(found) // 500_000 + 1):
-            yield pa.RecordBatch.from_arrays([pa.array(part.astype(np.int32)), pa.array(counts[part].astype(np.int64))], names=["key", "n"])
-
-    return run
+    return two, one
+
+
+def _huffman(shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(parent, side, weight) of the nodes of a Huffman tree: first the leaves, last the root."""
+    n = len(shares)
+    order = np.argsort(shares, kind="stable").tolist()
+    weight = [*shares.tolist(), *[0.0] * (n - 1)]
+    parent, side = np.zeros(2 * n - 1, np.int64), np.zeros(2 * n - 1, np.int8)
+    leaf, inner = 0, n  # the lightest leaf and the lightest inner node without a parent
+    for new in range(n, 2 * n - 1):
+        for sign in (1, -1):
+            if inner == new or (leaf < n and weight[order[leaf]] <= weight[inner]):
+                child, leaf = order[leaf], leaf + 1
+            else:
+                child, inner = inner, inner + 1
+            parent[child], side[child] = new, sign
+            weight[new] += weight[child]
+    return parent, side, np.array(weight)
+
+
+def _summed(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(distinct rows, how often each occurs, sum of its values)."""
+    order = np.argsort(rows)
+    ordered = rows[order]
+    starts = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
+    return ordered[starts], np.diff(np.append(starts, len(rows))), np.add.reduceat(values.take(order, 0), starts, axis=0)
 
 
 class Model:
-    """Log-bilinear scores: (two * left + one * right) . target + bias."""
+    """Log-bilinear decisions: (two * left + one * right) . node, along the path to a symbol.
 
-    def __init__(self, shares: np.ndarray):
-        random = np.random.default_rng(5)
-        self.context = random.normal(0, 0.1, (SYMBOLS, DIMENSIONS))
-        self.target = random.normal(0, 0.1, (SYMBOLS, DIMENSIONS))
-        self.left, self.right = np.full(DIMENSIONS, 0.5), np.ones(DIMENSIONS)
-        self.bias = np.log(shares)
-
-    def parameters(self) -> list[np.ndarray]:
-        return [self.context, self.target, self.left, self.right, self.bias]
+    ``rows`` holds the context vectors of all symbols, the inner nodes, and the
+    weights ``left`` and ``right``.  The last component of a context is always 1, so
+    a node's last component is its bias.  Untrained, the model gives every symbol its share.
+    """
 
-    def vectors(self, contexts: np.ndarray) -> np.ndarray:
-        return self.context[contexts // SYMBOLS] * self.left + self.context[contexts % SYMBOLS] * self.right
+    def __init__(self, shares: np.ndarray):
+        self.symbols = n = len(shares)
+        parent, side, weight = _huffman(shares)
+        leaves, at = np.arange(n), np.arange(n)
+        steps = []
+        while len(at):
+            steps.append((leaves, parent[at], side[at]))
+            open_ = parent[at] != 2 * n - 2
+            leaves, at = leaves[open_], parent[at][open_]
+        leaves, nodes, sides = map(np.concatenate, zip(*steps, strict=True))
+        order = np.argsort(leaves, kind="stable")
+        self.nodes, self.sides = nodes[order].astype(np.int32), sides[order].astype(np.float32)
+        self.lengths = np.bincount(leaves, minlength=n)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.rows = np.zeros((2 * n + 1, DIMENSIONS), np.float32)
+        self.rows[:n] = np.random.default_rng(5).normal(0, 0.3, (n, DIMENSIONS))
+        self.rows[:n, -1] = 1
+        up = np.zeros(2 * n - 1)
+        up[parent[side > 0]] = weight[np.flatnonzero(side > 0)]
+        self.rows[n:2 * n - 1, -1] = np.log(up[n:] / (weight[n:] - up[n:]))
+        self.rows[-2], self.rows[-1] = 0.5, 1
+        self.rows[-2, -1] = 0
+
+    def vectors(self, two: np.ndarray, one: np.ndarray) -> np.ndarray:
+        return self.rows.take(two, 0) * self.rows[-2] + self.rows.take(one, 0) * self.rows[-1]
+
+    def by_length(self, symbols: np.ndarray) -> np.ndarray:
+        """The order from the longest path to the shortest."""
+        return np.argsort(-self.lengths.take(symbols))
+
+    def decisions(self, symbols: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(k, nodes, sides) for each step from the leaves up; the first k symbols, ordered by length, take part."""
+        lengths, starts = self.lengths.take(symbols), self.starts.take(symbols)
+        for step in range(lengths[0]):
+            k = int(np.searchsorted(-lengths, -step))
+            yield k, self.nodes.take(starts[:k] + step), self.sides.take(starts[:k] + step)
+
+    def log10_of(self, two: np.ndarray, one: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The log10 probability of each symbol after its context."""
+        out = np.zeros(len(symbols))
+        for a in range(0, len(symbols), BATCH):
+            order = a + self.by_length(symbols[a:a + BATCH])
+            v, logs = self.vectors(two[order], one[order]), np.zeros(len(order))
+            for k, nodes, sides in self.decisions(symbols[order]):
+                scores = np.einsum("ij,ij->i", v[:k], self.rows.take(nodes, 0)) * sides
+                logs[:k] -= np.log1p(np.exp(-np.maximum(scores, -80)))
+            out[order] = logs / np.log(10)
+        return out
 
     def log10(self, contexts: np.ndarray) -> np.ndarray:
-        """Normalised log10 probabilities of all symbols after each context."""
-        scores = self.vectors(contexts) @ self.target.T + self.bias
-        scores -= scores.max(1, keepdims=True)
-        return ((scores - np.log(np.exp(scores).sum(1, keepdims=True))) / np.log(10)).astype(np.float32)
-
-    def train(self, keys: np.ndarray, counts: np.ndarray, shares: np.ndarray, seed: int) -> None:
-        """Noise-contrastive estimation on contexts drawn by their counts, with AdaGrad steps."""
-        random = np.random.default_rng(seed)
-        ends = np.cumsum(counts)
-        drawn = keys[np.searchsorted(ends, random.integers(0, ends[-1], SAMPLES), "right")]
-        logs = np.log(NOISE * shares)
-        eye = np.eye(SYMBOLS)
-        past = [np.full_like(p, 1e-2) for p in self.parameters()]
-        for batch in np.array_split(drawn, SAMPLES // BATCH):
-            two, one, word = batch // SYMBOLS**2, batch // SYMBOLS % SYMBOLS, batch % SYMBOLS
-            v = self.vectors(batch // SYMBOLS)
-            noise = random.choice(SYMBOLS, NOISE, p=shares)
-            real = 1 / (1 + np.exp(np.clip((v * self.target[word]).sum(1) + self.bias[word] - logs[word], -30, 30)))
-            fake = -1 / (1 + np.exp(-np.clip(v @ self.target[noise].T + self.bias[noise] - logs[noise], -30, 30)))
-            pull = eye[word] * real[:, None] + fake @ eye[noise]  # how much each symbol should rise, by row
-            dv = pull @ self.target
-            slopes = [eye[two].T @ (dv * self.left) + eye[one].T @ (dv * self.right), pull.T @ v,
-                      (dv * self.context[two]).sum(0), (dv * self.context[one]).sum(0), pull.sum(0)]
-            for p, s, g in zip(self.parameters(), past, slopes, strict=True):
-                g /= len(batch)
-                s += g * g
-                p += RATE * g / np.sqrt(s)
-
-
-def _train_shard(model: Model, shares: np.ndarray, round_number: int):
-    """One round on one share of the contexts: (parameters, total count) of the model it ends with."""
-    def run(table: pa.Table) -> pa.Table:
-        own, n = Model(shares), np.asarray(table["n"], np.int64)
-        for mine, given in zip(own.parameters(), model.parameters(), strict=True):
-            mine[...] = given
-        own.train(np.asarray(table["key"], np.int64), n, shares, round_number * SHARDS + table["shard"][0].as_py())
-        flat = np.concatenate([p.ravel() for p in own.parameters()])
-        return pa.table({"parameters": pa.array([flat], pa.list_(pa.float64())), "n": pa.array([int(n.sum())])})
+        """Log10 probabilities of all symbols after each context, given as a number: two * symbols + one."""
+        n = self.symbols
+        each = np.repeat(contexts, n)
+        return self.log10_of(each // n, each % n, np.tile(np.arange(n), len(contexts))).reshape(-1, n)
+
+    def train(self, two: np.ndarray, one: np.ndarray, symbols: np.ndarray, past: np.ndarray, visits: np.ndarray) -> None:
+        """One AdaGrad step on the likelihood of a batch; ``past`` and ``visits`` are kept by row."""
+        order = self.by_length(symbols)
+        two, one, symbols = two[order], one[order], symbols[order]
+        v = self.vectors(two, one)
+        dv = np.zeros_like(v)
+        top = 2 * self.symbols - 1 - min(TOP_NODES, self.symbols - 1)
+        at_top = np.zeros((len(symbols), 2 * self.symbols - 1 - top), np.float32)  # the heaviest nodes are summed as one product
+        n_top = np.zeros(at_top.shape[1], np.int64)
+        below = []
+        for k, nodes, sides in self.decisions(symbols):
+            at_node = self.rows.take(nodes, 0)
+            pull = sides / (1 + np.exp(np.minimum(np.einsum("ij,ij->i", v[:k], at_node) * sides, 30)))
+            at_node *= pull[:, None]
+            dv[:k] += at_node
+            high = np.flatnonzero(nodes >= top)
+            at_top[high, nodes[high] - top] = pull[high]
+            n_top += np.bincount(nodes[high] - top, minlength=len(n_top))
+            low = np.flatnonzero(nodes < top)
+            below.append((nodes[low], v.take(low, 0) * pull[low, None]))
+        dv[:, -1] = 0
+        fixed = [np.einsum("ij,ij->j", dv, self.rows.take(x, 0)) for x in (two, one)]
+        slopes = [(np.arange(top, 2 * self.symbols - 1), n_top, at_top.T @ v),
+                  _summed(np.concatenate((two, one)), np.concatenate((dv * self.rows[-2], dv * self.rows[-1]))),
+                  (np.array([-2, -1]), len(symbols), np.stack(fixed))]
+        nodes, pulls = map(np.concatenate, zip(*below, strict=True))
+        if len(nodes):
+            slopes.append(_summed(nodes, pulls))
+        for rows, n, slope in slopes:
+            visits[rows] += n
+            past[rows] += np.einsum("ij,ij->i", slope, slope) / DIMENSIONS
+            self.rows[rows] += slope * (RATE / np.sqrt(past[rows]))[:, None]
+
+
+def _train_partition(vocabulary: Vocabulary, model: Model):
+    """Trains a copy of the model on all texts of a partition: (row, visits, values times visits) of what it changed."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(7)
+        past, visits = np.full(len(model.rows), DAMPING, np.float32), np.zeros(len(model.rows), np.int64)
+        own = copy.copy(model)
+        own.rows = model.rows.copy()
+        for batch in batches:
+            for _, tokens, classes, closes in _tokens(batch.column(0)):
+                symbols, _ = vocabulary.look_up(tokens, classes)
+                two, one = _contexts(symbols, closes)
+                order = random.permutation(len(symbols))
+                for part in np.array_split(order, len(order) // BATCH + 1):
+                    if len(part):
+                        own.train(two[part], one[part], symbols[part], past, visits)
+        changed = np.flatnonzero(visits)
+        for rows in np.array_split(changed, len(changed) // 50_000 + 1):
+            values = own.rows[rows] * visits[rows, None]
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(visits[rows]), *[pa.array(c.astype(np.float32)) for c in values.T]],
+                                             names=["row", "n", *VALUES])
 
     return run
 
 
-def fit(contexts: DataFrame, shares: np.ndarray) -> Model:
-    """Trains on counted contexts (key, n); each round averages the models of all shards.
-
-    There are at most 256^3 contexts, so a shard has a fixed greatest size.
-    """
+def fit(training: DataFrame, vocabulary: Vocabulary, shares: np.ndarray) -> Model:
+    """Trains on every text (text); each round averages the models of all partitions, by how often each used a row."""
     model = Model(shares)
-    contexts = contexts.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(SHARDS)).cast("int")).checkpoint()
-    for number in range(ROUNDS):
-        parts = contexts.groupBy("shard").applyInArrow(_train_shard(model, shares, number), "parameters array<double>, n long").collect()
-        if not parts:
-            break
-        flat = np.average([p["parameters"] for p in parts], axis=0, weights=[p["n"] for p in parts])
-        for p in model.parameters():
-            p[...], flat = flat[:p.size].reshape(p.shape), flat[p.size:]
+    schema = "row long, n long, " + ", ".join(f"{c} float" for c in VALUES)
+    for share in ROUNDS:
+        texts = training.where(F.pmod(F.xxhash64("text"), F.lit(64)) < share)
+        found = (texts.mapInArrow(_train_partition(vocabulary, model), schema).groupBy("row")
+                 .agg(*[(F.sum(c) / F.sum("n")).cast("float").alias(c) for c in VALUES]).toArrow())
+        model.rows[np.asarray(found["row"])] = np.stack([np.asarray(found[c]) for c in VALUES], 1)
     return model
 
 
 def _score(vocabulary: Vocabulary, model: Model):
     """Per text: what is known within the task, and the words that must be looked up."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.empty((SYMBOLS**2, SYMBOLS), np.float32)
-        known = np.zeros(SYMBOLS**2, bool)
-        class_logs = np.concatenate((np.zeros(END + 1), np.log10(vocabulary.class_totals)))
+        class_logs = np.concatenate((np.log10(vocabulary.class_totals), np.zeros(model.symbols - CLASSES)))
         for batch in batches:
             for first, tokens, classes, closes in _tokens(batch.column(1)):
                 symbols, counts = vocabulary.look_up(tokens, classes)
-                contexts = _contexts(symbols, closes)
-                missing = np.zeros(SYMBOLS**2, bool)
-                missing[contexts] = True
-                for part in np.array_split(np.flatnonzero(missing & ~known), 8):
-                    table[part] = model.log10(part)
-                known |= missing
                 starts = np.concatenate(([0], closes[:-1]))
                 rest = counts < 0
                 logs = np.log10(np.maximum(counts, 0) + 1)
                 total = lambda x: np.add.reduceat(x, starts)
-                tail = np.where(symbols > END, logs, 0)
+                tail = np.where(symbols < CLASSES, logs, 0)
                 places = np.concatenate(([0], np.cumsum(total(rest.astype(np.int64))))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(closes)), pa.array(closes - starts),
                      pa.array(total((counts > 0).astype(np.int64))), pa.array(total(logs)),
-                     pa.array(total(table[contexts, symbols] - class_logs[symbols] + tail)),
+                     pa.array(total(model.log10_of(*_contexts(symbols, closes), symbols) - class_logs[symbols] + tail)),
                      pa.ListArray.from_arrays(pa.array(places), pa.array(tokens[rest].view(np.int64)))],
                     names=["id", "n_tokens", "n_known", "logs", "score", "rest"])
 
@@ -246,21 +314,19 @@ def score_texts(documents: DataFrame, training: DataFrame, id_column: str = "doc
     counts = (training.mapInArrow(_count_tokens, "token long, class int, n long")
               .groupBy("token", "class").agg(F.sum("n").alias("n")).checkpoint())
     n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = counts.orderBy(F.desc("n"), "token").limit(COMMON_WORDS).toArrow()
+    own = math.ceil(WORDS_PER_ROOT * math.sqrt(distinct))
+    common = counts.orderBy(F.desc("n"), "token").limit(max(COMMON_WORDS, own + 1)).toArrow()
     tokens = np.asarray(common["token"], np.int64).view(np.uint64)
     number = np.asarray(common["n"], np.int64)
-    head = set(tokens[tokens != END_TOKEN][:HEAD_WORDS].view(np.int64).tolist()) | {int(END_TOKEN)}
+    words = np.flatnonzero(tokens != END_TOKEN)[:own]
     totals = np.ones(CLASSES)  # one unseen word for each class
-    for c, total in counts.where(~F.col("token").isin(head)).groupBy("class").agg(F.sum(F.col("n") + 1)).collect():
+    for c, total in counts.where(F.col("token") != int(END_TOKEN)).groupBy("class").agg(F.sum(F.col("n") + 1)).collect():
         totals[c] += total
-    vocabulary = Vocabulary(tokens, number, totals)
-
-    contexts = (training.mapInArrow(_count_contexts(vocabulary), "key int, n long")
-                .groupBy("key").agg(F.sum("n").alias("n")).checkpoint())
-    shares = np.ones(SYMBOLS)
-    for symbol, total in contexts.groupBy((F.col("key") % SYMBOLS).alias("s")).agg(F.sum("n")).collect():
-        shares[symbol] += total
-    model = fit(contexts, shares / shares.sum())
+    np.subtract.at(totals, np.asarray(common["class"])[words], number[words] + 1)
+    vocabulary = Vocabulary(tokens, number, own, totals)
+    ends = number[tokens == END_TOKEN].sum() + 1
+    shares = np.concatenate((totals, [ends], number[words]))
+    model = fit(training, vocabulary, shares / shares.sum())
 
     id_type = dict(documents.dtypes)[id_column]
     scored = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))

@@ -63,6 +63,19 @@ def test_language_model_beats_unigrams_and_sums_to_one(spark):
     assert language_model.score_texts(docs, docs.where("false")).count() == len(rows)
 
 
+def test_language_model_learns_the_contexts_of_rare_words(spark):
+    """Of 200 pairs of rare words with one ending, each first word foretells its second."""
+    r = random.Random(6)
+    common = " ".join(f"c{i}o" for i in range(250))
+    pair = lambda i, k: f"a{i}na b{(i + k) % 200}na"
+    rows = [(i, common + " " + " ".join(pair(r.randrange(200), 0) for _ in range(20)), "en", "s", 1) for i in range(300)]
+    rows += [(1000 + k, " ".join(pair(i, k) for i in range(200)), "en", "s", 1) for k in (0, 7)]
+    docs = table(spark, rows)
+    got = {x.id: x for x in language_model.score_texts(docs.where("doc_id >= 1000"), docs.where("doc_id < 1000")).collect()}
+    assert got[1000].base_score == pytest.approx(got[1007].base_score)
+    assert got[1000].score > got[1007].score + 5
+
+
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
