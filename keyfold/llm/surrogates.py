@@ -18,6 +18,7 @@ import hashlib
 import hmac
 import re
 import sys
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,11 +32,28 @@ MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господ
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: Letters of e-mail addresses beyond ASCII: accented Latin, combining accents, Greek and Cyrillic.
+_MORE = "\u00c0-\u024f\u0300-\u03ff\u0400-\u04ff"
+_GAP = "[ ./\u00a0\u2009\u202f\u2011-]"
+_DIGIT = rf"(?:{_GAP}?\(?\d\)?)"
+_TRUNK = rf"(?:{_GAP}?\(0\))?"
+#: After + or 00: plans of fixed length first, so that a number that follows is not taken in; then 8 to 15 digits.
+_ABROAD = (rf"(?:1{_DIGIT}{{10}}|7{_DIGIT}{{10}}|3[34]{_TRUNK}{_DIGIT}{{9}}|44{_TRUNK}{_DIGIT}{{10}}"
+           rf"|[1-9]\d{{0,2}}{_TRUNK}{_DIGIT}{{7,14}})(?!\w)")
+_FRENCH = rf"0[1-9](?:{_GAP}\d\d){{4}}"
+_AT_HOME = "|".join((
+    _FRENCH,
+    rf"0[1-9]\d{{8,10}}|\(?0[1-9]\d{{1,3}}\)?{_GAP}?(?:\d{{5,8}}|\d{{2,4}}(?:{_GAP}\d{{2,5}}){{1,3}})",  # with a trunk 0, as in German
+    rf"8{_GAP}?\(?\d{{3}}\)?{_GAP}?\d{{3}}{_GAP}?\d\d{_GAP}?\d\d|\(\d{{3}}\) ?\d{{3}}-\d\d-\d\d",  # Russian
+    rf"[6-9]\d\d(?:{_GAP}\d\d){{3}}|[89]\d{_GAP}\d{{3}}{_GAP}\d\d{_GAP}\d\d",  # Spanish
+    r"(?:1[ .-])?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"))
 NUMBERED = re.compile(
-    r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
+    rf"(?P<email>(?<![\w.+{_MORE}-])[\w{_MORE}][\w.%+{_MORE}-]*@[A-Za-z0-9{_MORE}-]+(?:\.[A-Za-z0-9{_MORE}-]+)+)"
     rf"|(?P<ip>(?<![\w.])(?:{_OCTET}\.){{3}}{_OCTET}(?![\w.]*\d))"
-    r"|(?P<card>(?<![\w+.-])[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\w))"
-    r"|(?P<phone>(?:(?<!\w)\+\d{1,3}[ .-]?|(?<![\w.+-]))(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\w))", re.A)
+    r"|(?P<card>(?<![\w+.-])(?:[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|3\d{3}[ -]\d{6}[ -]\d{4,5}|2\d{3}(?:[ -]?\d{4}){3})(?!\w))"
+    rf"|(?P<phone>(?<!\w)\+{_ABROAD}|(?<![\w.+-])(?:00(?=[1-9]\d{{0,2}}{_GAP}){_ABROAD}|(?:{_AT_HOME})(?!\w)))", re.A)
+#: Country codes of two digits; 1 and 7 have one, all others three.
+TWO_DIGIT_CODES = re.compile("2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
 TITLED = re.compile(rf"\b(?P<title>{'|'.join(MALE_TITLES + FEMALE_TITLES)})\b\.? "
                     r"(?P<name>[^\W\d_a-zà-ÿа-я][^\W\d_]+(?: [^\W\d_a-zà-ÿа-я][^\W\d_]+)?)")
 #: Only text around these characters is searched for the numbered kinds.
@@ -52,7 +70,8 @@ def _found(text: str) -> list[re.Match]:
     """All matches in order, without overlaps."""
     found = []
     if HINT.search(text):
-        found = [m for part in HINTED.finditer(text) for m in NUMBERED.finditer(text, *part.span())]
+        found = [m for part in HINTED.finditer(text) for m in NUMBERED.finditer(text, *part.span())
+                 if not (m["card"] and re.fullmatch(r"2\d{15}", m["card"])) or m["card"][-1] == str(_luhn(m["card"][:-1]))]
     if any(title in text for title in MALE_TITLES + FEMALE_TITLES):
         taken = [m.span() for m in found]
         found += [m for m in TITLED.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
@@ -60,19 +79,42 @@ def _found(text: str) -> list[re.Match]:
     return found
 
 
+def _phone(mention: str) -> str:
+    """The number without layout: with + and country code if that is known, North American ones as ten digits."""
+    digits = re.sub(r"\D", "", mention.replace("(0)", ""))
+    if mention[0] != "+" and digits.startswith("00"):
+        mention, digits = "+", digits[2:]
+    if len(digits) == 11 and digits[0] == "1":
+        return digits[1:]  # the same number with and without its country code
+    if mention[0] == "+":
+        return "+" + digits
+    if re.fullmatch(_FRENCH, mention):
+        return "+33" + digits[1:]
+    if len(digits) == 11 and digits[0] == "8":
+        return "+7" + digits[1:]
+    return "+34" + digits if len(digits) == 9 and digits[0] in "6789" else digits
+
+
+def _country_code(phone: str) -> str:
+    """The + and country code that a number without layout starts with, if any."""
+    if phone[0] != "+":
+        return ""
+    return phone[:2 if phone[1] in "17" else 3 if TWO_DIGIT_CODES.match(phone, 1) else 4]
+
+
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """(start, end, kind, entity) of every mention; the entity is its form without layout."""
     for m in _found(text):
         kind = m.lastgroup
         found = m[kind]
         if kind == "email":
-            found = found.lower()
+            found = unicodedata.normalize("NFC", found).lower()
         elif kind == "name":
             kind = "name-m" if m["title"] in MALE_TITLES else "name-f"
-        elif kind != "ip":
+        elif kind == "phone":
+            found = _phone(found)
+        elif kind == "card":
             found = re.sub(r"\D", "", found)
-            if kind == "phone" and len(found) == 11 and found[0] == "1":
-                found = found[1:]  # the same number with and without its country code
         yield *m.span(m.lastgroup), kind, found
 
 
@@ -105,16 +147,21 @@ def surrogate(key: bytes, kind: str, entity: str, draw: int = 0) -> str:
         syllables = SYLLABLES[script]
         return " ".join("".join(syllables[next(numbers) % len(syllables)] for _ in range(3)).capitalize()
                         + ENDINGS[script, kind[-1]] for _ in entity.split(" "))
+    if kind == "phone" and entity[0] == "+":
+        kept = len(_country_code(entity)) + 1  # the first digit tells mobile numbers from others
+        return entity[:kept] + "".join(str(next(numbers) % 10) for _ in entity[kept:])
     digits = "".join(str(next(numbers) % 10) for _ in entity)
     if kind == "card":
         digits = entity[0] + digits[1:]
         return digits[:-1] + str(_luhn(digits[:-1])) if entity[-1] == str(_luhn(entity[:-1])) else digits
-    return str(2 + next(numbers) % 8) + digits[1:]
+    first = str(2 + next(numbers) % 8)
+    return "0" + first + digits[2:] if entity[0] == "0" else first + digits[1:]
 
 
 def _laid_out(mention: str, stand_in: str) -> str:
     """The stand-in's digits in the layout of the mention; a country code stays."""
-    places = [i for i, c in enumerate(mention) if c.isdigit()][-len(stand_in):]
+    stand_in = stand_in[len(_country_code(stand_in)):]
+    places = [i for i, c in enumerate(mention.replace("(0)", "( )")) if c.isdigit()][-len(stand_in):]
     out = list(mention)
     for i, digit in zip(places, stand_in, strict=True):
         out[i] = digit

@@ -65,6 +65,31 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert surrogates.pseudonymize(table(spark, []), b"k").count() == 0
 
 
+# Made up for the test: numbers and addresses in each layout, grouped by whom they belong to.
+CONTACTS = {
+    "phone": [["+15551234567", "1-555-123-4567", "(555) 123-4567"], ["+49 30 1234567", "+49 (0)30 1234567", "0049 30 1234567"],
+              ["+33 6 12 34 56 78", "06 12 34 56 78", "06.12.34.56.78", "+33612345678"], ["030 1234567", "030/1234567"],
+              ["0171 2345678"], ["8 (912) 345-67-89", "+7 912 345-67-89"], ["612 34 56 78", "612 345 678", "+34 612 345 678"],
+              ["+44 20 7946 0958"], ["+358 40 1234567"]],
+    "card": [["2223003122003222", "2223 0031 2200 3222"], ["3782 822463 10005", "378282246310005"]],
+    "email": [["josé.garcia@example.com", "Jose\u0301.garcia@example.com"], ["иван@почта.example"], ["_ann@example.org"]],
+}
+
+
+def test_every_layout_of_contacts_is_replaced():
+    for kind, owners in CONTACTS.items():
+        for forms in owners:
+            found = [list(surrogates.entities(f"Kontakt: {form}, danke")) for form in forms]
+            assert [[(e[0], e[1], e[2]) for e in f] for f in found] == [[(9, 9 + len(form), kind)] for form in forms], forms
+            assert len({f[0][3] for f in found}) == 1, forms
+            made = surrogates.surrogate(b"k", kind, found[0][0][3])
+            assert made != found[0][0][3]
+            for form in forms:
+                new = made if kind == "email" else surrogates._laid_out(form, made)
+                assert [e[2:] for e in surrogates.entities(f"Kontakt: {new}, danke")] == [(kind, made)], (form, new)
+    assert not list(surrogates.entities("Nr. 2223003122003223 von 2021, 12345678 Stück"))
+
+
 def test_surrogate_collisions_are_drawn_again(spark, monkeypatch):
     """Twelve entities that first draw one of two stand-ins all end with their own."""
     plain = surrogates.surrogate
