@@ -162,7 +162,8 @@ def identify_languages(documents: DataFrame, labelled: DataFrame, id_column: str
     ship_with_tasks(sys.modules[__name__])
     known = labelled.select(F.col(text_column).alias("text"), F.col(label_column).alias("label")).where(
         F.col("text").isNotNull() & F.col("label").isNotNull())
-    counts = dict(known.groupBy("label").count().collect())
+    # Copies count once: a text that fills most of its language must not lower the rate of the others.
+    counts = dict(known.select("label", F.xxhash64("text").alias("digest")).distinct().groupBy("label").count().collect())
     languages = sorted(counts)
     weights = np.zeros((BUCKETS, 0))
     if languages:

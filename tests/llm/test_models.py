@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyfold.llm import language_id, language_model, packing, quality
-from tests.llm.texts import odd_rows, prose, table
+from tests.llm.texts import SCHEMA, odd_rows, prose, table
 
 
 def two_languages(n: int) -> list[tuple]:
@@ -31,6 +31,14 @@ def test_language_id_on_held_out_texts(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_language_id_learns_beside_a_text_repeated_often(spark):
+    rows = two_languages(200)
+    copies = spark.range(300_000).select(F.col("id") + 10_000, F.lit("ooo iii"), F.lit("bb"), F.lit("s"), F.lit(7).cast("long"))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    got = language_id.identify_languages(docs.where("doc_id >= 100"), docs.where("doc_id < 100").union(copies)).collect()
+    assert len(got) == 100 and all(x.lang_pred == ("aa", "bb")[x.id % 2] for x in got)
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).replace(" ", "### "), "en", "s", 1) for i in range(200)]
     docs = table(spark, rows + odd_rows())
