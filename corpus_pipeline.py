@@ -16,15 +16,21 @@ from keyfold.llm.documents import fold, read_documents, small_side
 from keyfold.session import scratch_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents that ``dropped`` (doc_id) does not name."""
-    return docs.join(small_side(dropped.checkpoint(), 16), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents that ``dropped`` (one column, ``key``) does not name."""
+    return docs.join(small_side(dropped.checkpoint(), 16), key, "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents whose language cannot be told: those without text or without a letter."""
-    found = language_id.identify_languages(docs, docs.where(fold("doc_id", 5) != 0))
-    return _without(docs, found.where(F.col("lang_pred") == language_id.UNDETERMINED).select(F.col("id").alias("doc_id")))
+    """Drops documents whose language cannot be told: those without text or without a letter.
+
+    Without labels to learn from no language is known, and all documents with a letter stay.
+    """
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    keyed = docs.withColumn("_key", F.struct("doc_id", lettered.alias("lettered")))
+    found = language_id.identify_languages(keyed, keyed.where(fold("doc_id", 5) != 0), id_column="_key")
+    unknown = found.where((F.col("lang_pred") == language_id.UNDETERMINED) & ~F.col("id.lettered"))
+    return _without(keyed, unknown.select(F.col("id").alias("_key")), "_key").drop("_key")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from keyfold.llm import language_id, language_model, packing, quality
 from tests.llm.texts import SCHEMA, odd_rows, prose, table
 
@@ -39,6 +40,14 @@ def test_language_id_learns_beside_a_text_repeated_often(spark):
     assert len(got) == 100 and all(x.lang_pred == ("aa", "bb")[x.id % 2] for x in got)
 
 
+def test_unlabelled_documents_pass_the_language_stage(spark):
+    docs = table(spark, two_languages(20) + odd_rows() + [(901, "été", "en", "s", 3)])
+    for lang in (F.col("lang"), F.lit(None).cast("string")):
+        kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", lang), "")
+        assert kept.columns == docs.columns
+        assert sorted(x.doc_id for x in kept.collect()) == [*range(20), 901, 903, 904, 904, 906]
+
+
 def test_quality_on_held_out_texts(spark):
     rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).replace(" ", "### "), "en", "s", 1) for i in range(200)]
     docs = table(spark, rows + odd_rows())
