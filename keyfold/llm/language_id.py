@@ -29,22 +29,38 @@ BUCKETS = 1 << 15
 EPOCHS, BATCH = 3, 32
 RATE, SMOOTHING, L1, L2 = 0.5, 1.0, 0.02, 0.01
 
-#: Lower-cased letters stay; every other ASCII byte is a blank.
+#: Lower-cased letters stay; every other ASCII character is a blank.
 _LETTERS = np.where(textbytes.ALPHANUMERIC[textbytes.LOWER], textbytes.LOWER, 0x20).astype(np.uint32)
 _LETTERS[0x30:0x3A] = 0x20
-
-
-def _buckets(data: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """(n, bucket of the n-gram starting at each byte) for every n-gram size."""
-    letters, total = _LETTERS[data], np.uint32(0)
+#: The bits that the first byte of a character adds to its code point, and how many bytes follow.
+_LEAD = np.array([b if b < 0x80 else b & 0x3F if b < 0xC0 else b & 0x1F if b < 0xE0 else b & 0x0F if b < 0xF0 else b & 0x07
+                  for b in range(256)], np.uint32)
+_FOLLOWING = np.array([0 if b < 0xC0 else 1 if b < 0xE0 else 2 if b < 0xF0 else 3 for b in range(256)])
+
+
+def _characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of a block's texts, ASCII ones lower-cased or blank, and where each text starts among them."""
+    starts = np.flatnonzero((data & 0xC0) != 0x80)
+    lead = data[starts]
+    codes, following = _LEAD[lead], _FOLLOWING[lead]
+    for k in range(1, 4):
+        longer = np.flatnonzero(following >= k)
+        codes[longer] = (codes[longer] << np.uint32(6)) | _LEAD[data[np.minimum(starts[longer] + k, len(data) - 1)]]
+    return np.where(lead < 0x80, _LETTERS[lead], codes), np.searchsorted(starts, offsets)
+
+
+def _buckets(characters: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(n, bucket of the n-gram starting at each character) for every n-gram size."""
+    total = np.uint32(0)
     for size in range(1, SIZES[-1] + 1):
-        total = letters if size == 1 else (total[:-1] * np.uint32(257) + letters[size - 1:])
+        total = characters if size == 1 else (total[:-1] * np.uint32(0x01000193) + characters[size - 1:])
         yield size, ((total + np.uint32(size)) * np.uint32(0x9E3779B1)) >> np.uint32(32 - BUCKETS.bit_length() + 1)
 
 
 def _document_buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
     """The buckets of all n-grams of each text of a block."""
-    grams = list(_buckets(data))
+    characters, offsets = _characters(data, offsets)
+    grams = list(_buckets(characters))
     for a, b in zip(offsets[:-1], offsets[1:], strict=True):
         yield np.concatenate([g[a:max(a, b - size + 1)] for size, g in grams])
 
@@ -126,9 +142,10 @@ def _predict(languages: list[str], weights: np.ndarray):
         for batch in batches:
             for first, end, data, offsets in textbytes.blocks(batch.column(1)):
                 logits, grams = np.zeros((end - first, len(languages))), np.zeros(end - first)
-                for size, buckets in _buckets(data):
-                    stops = np.clip(np.maximum(offsets[1:] - size + 1, offsets[:-1]), 0, len(buckets))
-                    starts = np.minimum(offsets[:-1], len(buckets))
+                characters, at = _characters(data, offsets)
+                for size, buckets in _buckets(characters):
+                    stops = np.clip(np.maximum(at[1:] - size + 1, at[:-1]), 0, len(buckets))
+                    starts = np.minimum(at[:-1], len(buckets))
                     grams += stops - starts
                     for c, own in enumerate(weights):
                         sums = np.concatenate(([0.0], np.cumsum(own[buckets], dtype=np.float64)))

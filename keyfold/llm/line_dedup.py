@@ -26,12 +26,12 @@ MIN_WORDS = 50
 def _repeated_stretches(texts: DataFrame, min_words: int) -> DataFrame:
     """Lines that occur twice or more, in unbroken stretches of at least ``min_words`` words.
 
-    ``before`` counts the words of the stretch ahead of the line; a line counts
-    as one word at least.
+    ``before`` counts the words of the stretch ahead of the line.  White space of
+    any kind ends a word, and a line counts as one word at least.
     """
     lines = texts.select("doc", "id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).select(
         "doc", "id", "pos", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2"),
-        (F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1).alias("words"))
+        F.greatest(F.lit(1), F.regexp_count("line", F.lit(r"[^\x20\x09-\x0D]+"))).alias("words"))
     repeated = (lines.groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
                 .select("h1", "h2", F.monotonically_increasing_id().alias("name")).checkpoint())
     lines = lines.join(small_side(repeated, 24), ["h1", "h2"]).dropDuplicates(["doc", "id", "pos"])

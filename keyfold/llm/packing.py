@@ -35,13 +35,28 @@ SPECIAL = "<|endoftext|>"
 
 
 def token_encoder(ranks_file: str):
-    """A function from a text to its token ids as little-endian 32-bit bytes."""
+    """A function from a text to its token ids as little-endian 32-bit bytes.
+
+    The splitting pattern gives up on very long runs of blanks; such texts are
+    encoded from the same vocabulary's ``.json`` file instead, which takes longer.
+    """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={SPECIAL: len(ranks)})
-    return lambda text: encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+    patient: list[Tokenizer] = []
+
+    def encode(text: str) -> bytes:
+        try:
+            return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+        except ValueError:
+            if not patient:
+                patient.append(Tokenizer.from_file(os.path.splitext(ranks_file)[0] + ".json"))
+            return np.array(patient[0].encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    return encode
 
 
 def _pieces(ranks_file: str, capacity: int):
@@ -109,11 +124,11 @@ def empty_bins(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray
         if not len(under):
             continue
         items = np.array([i for b in under for i in members[b]])
-        pairs = np.array([(m[x], m[y]) for b in under if len(m := members[b]) <= 8
-                          for x in range(len(m)) for y in range(x)]).reshape(-1, 2)
         moved = True
         while moved and members[source]:
             moved = False
+            items = items[np.lexsort((sizes[items], bins[items]))]
+            places = bins[items] * (capacity + 1) + sizes[items]
             for x in sorted(members[source], key=lambda i: -sizes[i]):
                 room = np.where(fill[under] > 0, capacity - fill[under], 0)
                 best = np.argmin(np.where(room >= sizes[x], room, capacity + 1))
@@ -124,13 +139,16 @@ def empty_bins(sizes: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarray
                     gain[(gain > capacity - fill[bins[items]]) | (bins[items] == source)] = 0
                     one = int(np.argmax(gain))
                     target, back, most = bins[items[one]], [int(items[one])], gain[one]
-                    if len(pairs):
-                        home = bins[pairs[:, 0]]
-                        gain = sizes[x] - sizes[pairs[:, 0]] - sizes[pairs[:, 1]]
-                        gain[(gain > capacity - fill[home]) | (home != bins[pairs[:, 1]]) | (home == source)] = 0
-                        two = int(np.argmax(gain))
-                        if gain[two] > most:
-                            target, back, most = home[two], [int(i) for i in pairs[two]], gain[two]
+                    # For each item, the smallest other one of its bin that makes room enough.
+                    least = np.maximum(sizes[x] - (capacity - fill[bins[items]]) - sizes[items], 0)
+                    other = np.searchsorted(places, bins[items] * (capacity + 1) + least)
+                    other = np.minimum(other + (other == np.arange(len(items))), len(items) - 1)
+                    gain = sizes[x] - sizes[items] - sizes[items[other]]
+                    gain[(gain > capacity - fill[bins[items]]) | (bins[items[other]] != bins[items]) | (bins[items] == source)
+                         | (other == np.arange(len(items)))] = 0
+                    two = int(np.argmax(gain))
+                    if gain[two] > most:
+                        target, back, most = bins[items[two]], [int(items[two]), int(items[other[two]])], gain[two]
                     if most <= 0:
                         continue
                 for i, a, b in [(x, source, target), *((y, target, source) for y in back)]:

@@ -62,7 +62,7 @@ def test_exact_duplicates(spark):
 
 def later_copies(rows, min_words):
     """Lines covered by a run of enough words that also occurs earlier, by trying every run."""
-    size = lambda lines: sum(x.count(" ") + 1 for x in lines)
+    size = lambda lines: sum(max(1, len(x.split())) for x in lines)
     docs = sorted({(r[0], r[1]) for r in rows if r[1] is not None})
     seen, removed = set(), {}
     for doc, text in docs:
@@ -93,6 +93,13 @@ def test_repeated_line_runs_match_brute_force(spark):
         assert row.text == (text if not gone else "\n".join(x for i, x in enumerate(text.split("\n")) if i not in gone))
 
 
+def test_words_may_be_parted_by_tabs(spark):
+    passage = prose(77, 36).replace(" ", "\t")
+    rows = [(i, f"{i} own line\n{passage}\nend {i}", "en", "s", 1) for i in range(4)]
+    got = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table(spark, rows), min_words=30).collect()}
+    assert got == {0: rows[0][1], **{i: f"{i} own line\nend {i}" for i in range(1, 4)}}
+
+
 def test_empty_tables(spark):
     none = table(spark, [])
     assert near_dedup.near_duplicate_groups(none).count() == 0

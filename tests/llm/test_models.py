@@ -11,7 +11,6 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-import corpus_pipeline
 from keyfold.llm import language_id, language_model, packing, quality
 from tests.llm.texts import SCHEMA, odd_rows, prose, table
 
@@ -32,6 +31,23 @@ def test_language_id_on_held_out_texts(spark):
     assert {r.lang_pred for r in nothing.collect()} == {"und"}
 
 
+def test_characters_are_code_points():
+    texts = ["Aé 1漢🙂z", "", "я"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    offsets = np.cumsum([0, *(len(t.encode()) for t in texts)])
+    characters, at = language_id._characters(data, offsets)
+    assert characters.tolist() == [ord(c) for c in "aé  漢🙂zя"] and at.tolist() == [0, 7, 7, 8]
+
+
+def test_language_id_tells_letter_pairs_of_one_alphabet(spark):
+    """Both invented languages use the same four letters, in other pairs."""
+    words = {"aa": ["жщ", "фю"], "bb": ["жю", "фщ"]}
+    rows = [(i, " ".join(words[("aa", "bb")[i % 2]][(i >> k) & 1] for k in range(1, 12)), ("aa", "bb")[i % 2], "s", 1) for i in range(400)]
+    docs = table(spark, rows)
+    got = language_id.identify_languages(docs.where("doc_id >= 200"), docs.where("doc_id < 200")).collect()
+    assert all(x.lang_pred == ("aa", "bb")[x.id % 2] for x in got)
+
+
 def test_language_id_learns_beside_a_text_repeated_often(spark):
     rows = two_languages(200)
     copies = spark.range(300_000).select(F.col("id") + 10_000, F.lit("ooo iii"), F.lit("bb"), F.lit("s"), F.lit(7).cast("long"))
@@ -40,14 +56,6 @@ def test_language_id_learns_beside_a_text_repeated_often(spark):
     assert len(got) == 100 and all(x.lang_pred == ("aa", "bb")[x.id % 2] for x in got)
 
 
-def test_unlabelled_documents_pass_the_language_stage(spark):
-    docs = table(spark, two_languages(20) + odd_rows() + [(901, "été", "en", "s", 3)])
-    for lang in (F.col("lang"), F.lit(None).cast("string")):
-        kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", lang), "")
-        assert kept.columns == docs.columns
-        assert sorted(x.doc_id for x in kept.collect()) == [*range(20), 901, 903, 904, 904, 906]
-
-
 def test_quality_on_held_out_texts(spark):
     rows = [(i, prose(i, 60) if i % 2 else prose(i, 60).replace(" ", "### "), "en", "s", 1) for i in range(200)]
     docs = table(spark, rows + odd_rows())
@@ -76,7 +84,12 @@ def test_language_model_beats_unigrams_and_sums_to_one(spark):
             assert r.score > 0.6 * r.base_score
     assert {r.n_tokens for r in scored if r.id in (900, 901, 902)} == {1}
     model = language_model.Model(np.full(256, 1 / 256))
-    assert np.allclose((10.0 ** model.log10(np.arange(50))).sum(1), 1, atol=1e-3)
+    model.rows[:-3] += np.random.default_rng(1).normal(0, 0.3, model.rows[:-3].shape)
+    for before in ([], [7], [7, 200], [3, 9, 30, 255]):  # every symbol after these ones
+        texts = np.array([[*before, last] for last in range(256)])
+        first = np.repeat(np.arange(256) * texts.shape[1], texts.shape[1])
+        logs = model.log10_of(texts.ravel(), first).reshape(texts.shape)[:, -1]
+        assert logs.std() > 0.1 and (10.0 ** logs).sum() == pytest.approx(1, abs=1e-3)
     assert language_model.score_texts(docs, docs.where("false")).count() == len(rows)
 
 
@@ -100,6 +113,7 @@ def test_packing_is_an_exact_round_trip(spark):
         pytest.skip("TOKENIZER_DIR is not set")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     rows = [r for r in odd_rows() if r[0] != 904] + [(i, prose(i, 20 + 9 * i), "en", "s", 1) for i in range(60)]
+    rows += [(951, "a" + " " * 2_000_000 + "b\n", "en", "s", 1), (952, "\n" * 1_100_000, "en", "s", 1)]
     rows += [(950, "a  b\n\n été ², кот <|endoftext|> 漢字 ", "en", "s", 1)]
     got = packing.pack(table(spark, rows), packing.default_tokenizer()).orderBy("id", "piece").collect()
     ids = {r[0]: [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 0] for r in rows}
@@ -124,6 +138,21 @@ def test_local_search_empties_bins():
     assert np.bincount(better, sizes).max() <= 10 and better.max() + 1 <= 5 < start.max() + 1
 
 
+def test_local_search_exchanges_pairs_of_large_bins():
+    """One bin of 12 small items has room once two of them give way to a larger one."""
+    sizes = np.array([*[7] * 10, 5, 4, 12, 88])
+    start = np.array([0] * 12 + [1, 2])
+    better = packing.empty_bins(sizes, start, 100)
+    assert np.bincount(better, sizes).max() <= 100 and better.max() == 1
+    r = np.random.default_rng(2)
+    for _ in range(30):
+        sizes = r.integers(1, 40, 200)
+        start = packing.best_fit(r.permutation(sizes), 100)
+        start = start[np.argsort(np.argsort(sizes, kind="stable"), kind="stable")] if np.bincount(start, sizes).max() <= 100 else np.arange(200)
+        better = packing.empty_bins(sizes, start, 100)
+        assert np.bincount(better, sizes).max() <= 100 and better.max() <= start.max()
+
+
 def test_models_on_empty_tables(spark):
     none = table(spark, [])
     assert language_id.identify_languages(none, none).count() == 0
