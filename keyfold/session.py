@@ -8,7 +8,9 @@ and in local mode use a folder inside the session's warehouse.
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +55,25 @@ def ship_with_tasks(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+#: Makes Spark delete a query's shuffle files as soon as the query is done.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def frees_shuffle_files(job: Callable) -> Callable:
+    """Decorator for jobs of many steps, with the session as first argument: each step's shuffle files go when it is done.
+
+    Such jobs store what later steps need, so the files would only fill the
+    executors' disks until the driver collects its garbage.  A result that is
+    computed twice is computed in full both times.
+    """
+    @functools.wraps(job)
+    def run(spark: SparkSession, *args, **kwargs):
+        before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return run
