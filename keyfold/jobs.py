@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 
 from keyfold.model import KINDS
 from keyfold.operators.records import distinct_records, merge_logs
-from keyfold.plans import audit, clusters, history, incremental, ingest, layout, profiles, requested, wire
+from keyfold.plans import audit, clusters, history, incremental, ingest, layout, lookup, people, profiles, requested, wire
 from keyfold.session import ensure_checkpoint_dir
 from keyfold.sources.logs import read_logs, read_table, write_keyed_log
 from keyfold.streaming import jobs as streams
+from keyfold.streaming import repair
 from keyfold.streaming import stored as stored_streams
 
 
@@ -141,7 +142,19 @@ def run_query(fn: Callable[[SparkSession, str], DataFrame]):
     return run
 
 
+def run_merge_split_persons(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the re-keyed logs, the map from original to merged ids, and the merged profiles."""
+    people.merge_people(read_logs(spark, input_dir), output_dir)
+
+
+def run_purge_deleted_people(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Write the three logs without the deleted people, and the receipt."""
+    people.purge_people(read_logs(spark, input_dir), people.deleted_people(spark, input_dir), output_dir)
+
+
 JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
+    "merge_split_persons": run_merge_split_persons,
+    "purge_deleted_people": run_purge_deleted_people,
     "profiles_by_fold": run_profiles_by_fold,
     "profiles_by_join": run_profiles_by_join,
     **{f"ingest_{k}_requests": _ingest(k) for k in KINDS},
@@ -205,6 +218,9 @@ for _name, _fn in {
     "retried_requests": ingest.retried_requests, "decode_wire_records": wire.decode_wire_records,
     "encode_contact_logs": wire.encode_contact_logs, "profiles_from_wire": wire.profiles_from_wire,
     "upsert_profiles_incremental": incremental.upsert_profiles_incremental,
+    "follow_up_rejected_requests": lookup.follow_up_rejected_requests,
+    "publish_contact_aggregates": wire.publish_contact_aggregates, "upgrade_wire_records": wire.upgrade_wire_records,
+    "repair_profile_table": repair.repair_profile_table,
     "co_partition_by_person": layout.co_partition_by_person, "contact_clusters": clusters.contact_clusters,
 }.items():
     JOBS.setdefault(_name, run_query(_fn))

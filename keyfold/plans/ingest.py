@@ -73,33 +73,93 @@ def last_position(spark: SparkSession, logs_dir: str) -> int:
     return seqs[0].unionByName(seqs[1]).unionByName(seqs[2]).agg(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
 
 
-def append_requests(requests: DataFrame, kind: str, logs_dir: str, after: int = 0) -> None:
-    """Append accepted requests to the log of ``kind`` in ``logs_dir``, and rejects to ``<kind>_rejects`` there.
-
-    Records take positions after ``after`` and every record of the three logs, in arrival
-    order (received_at, then request_id); positions grow but leave gaps.  The
-    log also keeps the request number, and requests found there are left out,
-    so running the same input again adds nothing.  A log must be a folder.
+class Positions:
+    """Where the next record of the three logs in a folder goes, without reading them.
+
+    ``log_positions`` there holds, per kind, the last position given out and the
+    latest request time appended.  It is written before every append, in turn to
+    one of two partitions, so a broken-off run leaves a state that covers what it
+    may have appended.  Only the first use reads the logs.  Records that come
+    into the logs by other ways than appended requests are not seen afterwards.
     """
+
+    def __init__(self, spark: SparkSession, logs_dir: str, after: int = 0):
+        self.spark, self.path, self.turn = spark, f"{logs_dir}/log_positions", 0
+        known = read_written(spark, self.path, ["kind", "last_seq", "last_at"]).groupBy("kind").agg(F.max("last_seq"), F.max("last_at")).collect()
+        self.latest: dict[str, int | None] = {kind: at for kind, _, at in known}
+        self.last = max([after, *(seq for _, seq, _ in known)] if known else [after, last_position(spark, logs_dir)])
+        if not known and self.last:
+            self.latest = {kind: FAR for kind in KINDS}  # the logs may hold any request already
+
+    def take(self, sizes: dict[str, int], times: dict[str, int]) -> dict[str, int]:
+        """The first position for each kind's records, with room for so many of them."""
+        first = {}
+        for kind, size in sizes.items():
+            first[kind], self.last = self.last + 1, self.last + size
+            self.latest[kind] = max(times[kind], self.latest.get(kind) or 0)
+        rows = [(kind, self.last, at) for kind, at in self.latest.items()]
+        self.turn = 1 - self.turn
+        (self.spark.createDataFrame(rows, "kind string, last_seq long, last_at long").withColumn("turn", F.lit(self.turn)).coalesce(1)
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("turn").parquet(self.path))
+        return first
+
+
+#: Later than any request.
+FAR = (1 << 63) - 1
+
+
+def _append(requests: DataFrame, kind: str, logs_dir: str, first: int, count: int, since: int | None) -> None:
+    """Append ``count`` requests from position ``first`` on; with ``since``, those appended from that time on are left out."""
     spark = requests.sparkSession
-    first = requests.agg(F.min(F.unix_micros("received_at"))).first()[0]
     judged = validated(requests, kind)
 
     def new(rows: DataFrame, path: str, time: str) -> DataFrame:
-        earlier = F.lit(False) if first is None else F.col(time) < F.timestamp_micros(F.lit(first))
-        done = read_written(spark, path, ["request_id", time]).where(~F.coalesce(earlier, F.lit(False)))
-        return rows.join(done.where(F.col("request_id").isNotNull()), "request_id", "left_anti")
+        if since is None:
+            return rows
+        earlier = F.coalesce(F.col(time) < F.timestamp_micros(F.lit(since)), F.lit(False))
+        done = read_written(spark, path, ["request_id", time]).where(~earlier & F.col("request_id").isNotNull())
+        return rows.join(done, "request_id", "left_anti")
 
     log = table_path(logs_dir, LOG_TABLES[kind])
     accepted = judged.where("is_valid").select(F.col("received_at").alias("ts"), F.lit(False).alias("is_delete"),
                                                *[c for c in RECORD_COLUMNS[kind] if c != "is_delete"])
-    records = new(accepted, log, "ts").orderBy("ts", "request_id")
-    position = F.lit(max(after, last_position(spark, logs_dir)) + 1) + F.monotonically_increasing_id()
-    records.withColumn("seq", position).write.mode("append").parquet(log)
+    # The number tells the task (upper bits) and the row in it; a task has at most all rows.
+    row = F.monotonically_increasing_id()
+    place = F.shiftright(row, 33) * F.lit(count) + row.bitwiseAND(F.lit((1 << 33) - 1))
+    new(accepted, log, "ts").orderBy("ts", "request_id").withColumn("seq", F.lit(first) + place).write.mode("append").parquet(log)
     rejects = f"{logs_dir}/{kind}_rejects"
     new(rejects_of(judged), rejects, "received_at").write.mode("append").parquet(rejects)
 
 
+def append_batch_requests(requests: DataFrame, logs_dir: str, positions: Positions) -> None:
+    """Append accepted requests of all kinds (tagged by ``kind``) to their logs, and rejects beside them.
+
+    Records take positions after all given out before, in arrival order
+    (received_at, then request_id) per kind; positions grow but leave gaps.  The
+    logs also keep the request number.  Only requests no later than some
+    appended before can be repeats, so only then are the logs searched for
+    them; running the same input again adds nothing.
+    """
+    at = F.unix_micros("received_at")
+    found = {r["kind"]: r for r in requests.groupBy("kind").agg(F.count(F.lit(1)).alias("n"), F.min(at).alias("first"), F.max(at).alias("last")).collect()}
+    if not found:
+        return
+    tasks = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    before = dict(positions.latest)
+    start = positions.take({k: r["n"] * (tasks + 1) for k, r in found.items()}, {k: r["last"] or 0 for k, r in found.items()})
+    for kind, r in found.items():
+        repeats = before.get(kind) is not None and (r["first"] or 0) <= before[kind]
+        _append(requests.where(F.col("kind") == kind).drop("kind"), kind, logs_dir, start[kind], r["n"], (r["first"] or 0) if repeats else None)
+
+
+def append_requests(requests: DataFrame, kind: str, logs_dir: str) -> None:
+    """Append accepted requests to the log of ``kind`` in ``logs_dir``, and rejects to ``<kind>_rejects`` there.
+
+    See :func:`append_batch_requests`.  A log must be a folder.
+    """
+    append_batch_requests(requests.withColumn("kind", F.lit(kind)), logs_dir, Positions(requests.sparkSession, logs_dir))
+
+
 # -- Jobs --------------------------------------------------------------------------
 
 def parse_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyfold.model import ALL_PAYLOADS, FOLD, KINDS
+from keyfold.model import ALL_PAYLOADS, FOLD, KINDS, LOG_DDL, LOG_TABLES
 from keyfold.operators.fold import fold_by_key
 from keyfold.operators.records import merge_logs
 from keyfold.plans.ingest import append_requests, read_requests, validated
 from keyfold.plans.stored import COLUMNS, append_batch, current, last_batch
-from keyfold.sources.logs import read_logs, read_written
+from keyfold.sources.logs import read_logs, read_written, table_path
 
 KEY = ["person_id"]
 
@@ -58,6 +58,7 @@ def ingest_and_refresh(spark: SparkSession, tables_dir: str, logs_dir: str) -> N
         append_requests(read_requests(spark, tables_dir, kind), kind, logs_dir)
     path = f"{logs_dir}/profiles"
     stored = read_written(spark, path, ["batch_id", *COLUMNS])
-    folded = fold_by_key(merge_logs(read_logs(spark, logs_dir)), KEY, FOLD)
+    logs = {k: read_written(spark, table_path(logs_dir, LOG_TABLES[k]), [c.split()[0] for c in LOG_DDL[k].split(", ")]) for k in KINDS}
+    folded = fold_by_key(merge_logs(logs), KEY, FOLD)
     changed = folded.exceptAll(current(stored)).withColumn("is_delete", F.lit(False))
     append_batch(changed, path, last_batch(stored) + 1)

@@ -14,7 +14,7 @@ import re
 from importlib import resources
 
 # Shared building blocks, in the order they may depend on one another.
-BLOCKS = ("merged_log", "fold_profiles", "join_profiles", "join_history", "requests_parsed", "requests_judged")
+BLOCKS = ("merged_log", "fold_profiles", "join_profiles", "join_history", "requests_parsed", "requests_judged", "stored_profiles")
 
 
 def _text(name: str) -> str:

@@ -9,8 +9,12 @@ from keyfold.model import FOLD, PROFILE_FIELDS
 from keyfold.operators.fold import fold_by_key
 from keyfold.operators.records import distinct_records, merge_logs
 from keyfold.plans.history import join_history, phone_history
-from keyfold.sources.logs import read_logs, read_table
+from keyfold.plans.profiles import email_phone_aggregate
+from keyfold.session import scratch_dir
+from keyfold.sources.logs import read_logs, read_table, read_written
 from keyfold.sources.wire import (
+    CONTACT_FIELDS,
+    CONTACT_RECORD,
     PERSON_KEY,
     PHONE_FIELD_COLUMNS,
     PHONE_RECORD,
@@ -21,7 +25,9 @@ from keyfold.sources.wire import (
     encode_log,
     field_values,
     load_registry,
+    newest_schemas,
     schema_for,
+    upgrade_records,
 )
 
 MERGED_TOPIC = "contact-merged"
@@ -114,3 +120,39 @@ def person_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_person_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The framed records of both topics; :func:`keyfold.sources.wire.decode_published` reads them back."""
     return person_frames(spark, tables_dir).drop("person_id")
+
+
+def contact_frames(contacts: DataFrame) -> DataFrame:
+    """(person_id, key, value): each person's e-mail and phone sides framed as nested records.
+
+    :func:`keyfold.sources.wire.decode_contacts` reads them back.
+    """
+    sides = {side: F.when(F.col(side).isNotNull(), F.struct(*[
+        (F.col(f"{side}.{c}") if c else F.lit(None).cast("string")).alias(f) for f, c in fields.items()])) for side, fields in CONTACT_FIELDS.items()}
+    return contacts.select("person_id", encode_frame(PERSON_KEY, field_values({"personId": "person_id"})).alias("key"),
+                           encode_frame(CONTACT_RECORD, sides).alias("value"))
+
+
+def publish_contact_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every person's contact aggregate as framed records, and return what was written."""
+    logs, path = read_logs(spark, tables_dir), scratch_dir(spark, "contact_aggregates")
+    contact_frames(email_phone_aggregate(logs["email"], logs["phone"])).write.parquet(path)
+    return read_written(spark, path, ["person_id", "key", "value"])
+
+
+UPGRADED_ORDER = ("topic", "partition", "offset", "ts", "key", "value", "ok")
+
+
+def upgraded_wire(wire: DataFrame, registry: DataFrame) -> DataFrame:
+    """One row per distinct (topic, partition, offset), its frames in the newest schemas where they can be."""
+    schemas, _ = load_registry(registry)
+    distinct = wire.dropDuplicates(["topic", "partition", "offset"])
+    return upgrade_records(distinct, schemas, newest_schemas(registry)).select(*UPGRADED_ORDER)
+
+
+def upgrade_wire_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the topics in the newest registered schemas, one folder a topic; records that cannot be upgraded lie apart, as they were."""
+    path = scratch_dir(spark, "upgraded_topics")
+    (upgraded_wire(read_table(spark, tables_dir, "wire_records"), read_table(spark, tables_dir, "schema_registry"))
+     .write.partitionBy("ok", "topic").parquet(path))
+    return read_written(spark, path, UPGRADED_ORDER)

@@ -7,7 +7,7 @@ Every table is read with its declared schema; nothing is inferred.  A
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,13 +35,14 @@ TABLE_DDL = {
 # Types of the columns that jobs write, wherever they occur; all others are strings.
 WRITTEN_TYPES = {"seq": "BIGINT", "ts": "TIMESTAMP", "is_delete": "BOOLEAN", "request_id": "BIGINT",
                  "received_at": "TIMESTAMP", "requests": "BIGINT", "batch_id": "BIGINT", "partition": "INT",
-                 "offset": "BIGINT", "ok": "BOOLEAN", "key": "BINARY", "value": "BINARY"}
+                 "offset": "BIGINT", "ok": "BOOLEAN", "key": "BINARY", "value": "BINARY", "bucket": "INT",
+                 "last_seq": "BIGINT", "last_at": "BIGINT"}
 
 
-def read_written(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+def read_written(spark: SparkSession, path: str, columns: Iterable[str], types: Mapping[str, str] = WRITTEN_TYPES) -> DataFrame:
     """The named columns of what a job has written at ``path`` so far; no rows if that is nothing yet."""
     columns = list(columns)
-    schema = ", ".join(f"{c} {WRITTEN_TYPES.get(c, 'STRING')}" for c in columns)
+    schema = ", ".join(f"{c} {types.get(c, 'STRING')}" for c in columns)
     try:
         return spark.read.schema(schema).parquet(path).select(*columns)
     except AnalysisException as error:

@@ -1,4 +1,4 @@
-"""Framed binary broker records, decoded and encoded with built-in Spark expressions.
+"""Framed binary broker records, decoded and encoded.
 
 A frame is byte 0x00, a 4-byte big-endian schema id, then the record body
 in the compact binary record encoding of that (writer) schema: a string is
@@ -8,22 +8,28 @@ branch index (0 for null) followed by the value.
 
 Encoding is made of ordinary column expressions (hex text of UTF-8 bytes
 and variable-length integers, concatenated and turned into binary), so it
-runs in generated JVM code.  Decoding walks a variable number of
-variable-length fields per record, whose offsets depend on each other; it
-runs as a vectorized ``mapInArrow`` step over Arrow batches inside the
-tasks, with a small per-record reader for the few field types the logs
-use.  The schema registry is a small fixed table (a dozen rows that do not
-grow), read once on the driver.
+runs in generated JVM code.  Decoding walks variable-length fields whose
+offsets depend on each other; it runs as a ``mapInArrow`` step that reads
+whole batches column by column (:mod:`keyfold.sources.frames`).  The schema
+registry is a small fixed table (a dozen rows that do not grow), read once on
+the driver.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from keyfold.session import ship_with_tasks
+from keyfold.sources import frames
 
 # Record fields and the column each one fills.
 FIELD_COLUMNS = {
@@ -48,8 +54,11 @@ MAX_VARINT_BYTES = 5
 @dataclass(frozen=True)
 class Field:
     name: str
-    kind: str  # "string", "enum" or "optional_string"
+    kind: str  # "string", "enum" or "record"; "optional_string" and "optional_record" may be null
     symbols: tuple[str, ...] = ()
+    fields: tuple[Field, ...] = ()
+    has_default: bool = False
+    default: str | None = None
 
 
 @dataclass(frozen=True)
@@ -59,6 +68,13 @@ class RecordSchema:
     full_name: str
     fields: tuple[Field, ...]
 
+    def all_symbols(self) -> Iterator[str]:
+        pending = list(self.fields)
+        while pending:
+            field = pending.pop()
+            yield from field.symbols
+            pending.extend(field.fields)
+
 
 # Records published under a person: their schema ids, and the column behind each field.
 PROFILE_FIELD_COLUMNS = {"firstName": "first_name", "lastName": "last_name", "cellPhoneNumber": "cell_phone_number",
@@ -69,25 +85,43 @@ PERSON_KEY = RecordSchema(207, "PersonKey", "PersonKey", (Field("personId", "str
 PROFILE_RECORD = RecordSchema(301, "Person", "Person", tuple(Field(f, "optional_string") for f in PROFILE_FIELD_COLUMNS))
 PHONE_RECORD = RecordSchema(302, "PhoneAggregate", "PhoneAggregate",
                             tuple(Field(f, "optional_string") for f in PHONE_FIELD_COLUMNS))
+# A person's e-mail and phone sides as nested records, either of which may be absent.
+CONTACT_FIELDS = {"email": {"alternateEmail": None, "homeEmail": "home_email", "officeEmail": "office_email"}, "phone": PHONE_FIELD_COLUMNS}
+CONTACT_RECORD = RecordSchema(303, "EmailPhoneAggregate", "EmailPhoneAggregate", tuple(
+    Field(side, "optional_record", fields=tuple(Field(f, "optional_string") for f in columns)) for side, columns in CONTACT_FIELDS.items()))
+
+
+def _parse_field(doc: Mapping, schema_id: int) -> Field:
+    kind, symbols, fields = doc["type"], (), ()
+    optional = isinstance(kind, list) and len(kind) == 2 and kind[0] == "null"
+    if optional:
+        kind = kind[1]
+    if isinstance(kind, dict):
+        symbols = tuple(kind.get("symbols", ()))
+        fields = tuple(_parse_field(f, schema_id) for f in kind.get("fields", ()))
+        kind = kind["type"]
+    if kind not in ("string", "record") and (kind != "enum" or optional):
+        raise ValueError(f"unsupported field type in schema {schema_id}: {doc['type']!r}")
+    return Field(doc["name"], f"optional_{kind}" if optional else kind, symbols, fields, "default" in doc, doc.get("default"))
 
 
 def parse_schema(schema_id: int, text: str) -> RecordSchema:
-    """A registered record schema; only the field types the logs use are accepted."""
+    """A registered record schema of strings, enums and nested records, each but the enums also optional."""
     doc = json.loads(text)
-    fields = []
-    for f in doc["fields"]:
-        t = f["type"]
-        if t == "string":
-            fields.append(Field(f["name"], "string"))
-        elif isinstance(t, dict) and t.get("type") == "enum":
-            fields.append(Field(f["name"], "enum", tuple(t["symbols"])))
-        elif isinstance(t, list) and t == ["null", "string"]:
-            fields.append(Field(f["name"], "optional_string"))
-        else:
-            raise ValueError(f"unsupported field type in schema {schema_id}: {t!r}")
     ns = doc.get("namespace")
     full = f"{ns}.{doc['name']}" if ns else doc["name"]
-    return RecordSchema(schema_id, doc["name"], full, tuple(fields))
+    return RecordSchema(schema_id, doc["name"], full, tuple(_parse_field(f, schema_id) for f in doc["fields"]))
+
+
+def newest_schemas(registry: DataFrame) -> dict[str, RecordSchema | None]:
+    """The schema with the highest version of every subject; None where it has fields of unsupported types."""
+    newest: dict[str, RecordSchema | None] = {}
+    for r in registry.select("subject", "version", "schema_id", "schema").distinct().orderBy("version").collect():
+        try:
+            newest[r.subject] = parse_schema(r.schema_id, r.schema)
+        except ValueError:
+            newest[r.subject] = None
+    return newest
 
 
 def load_registry(registry: DataFrame) -> tuple[dict[int, RecordSchema], dict[tuple[str, int], int]]:
@@ -113,91 +147,47 @@ def load_registry(registry: DataFrame) -> tuple[dict[int, RecordSchema], dict[tu
 
 # -- Decoding ----------------------------------------------------------------------
 
-class _Reader:
-    """Reads one record body; raises ValueError when it does not decode exactly."""
-
-    def __init__(self, buf: bytes, pos: int):
-        self.buf, self.pos = buf, pos
-
-    def long(self) -> int:
-        shift = result = 0
-        while True:
-            if self.pos >= len(self.buf) or shift > 63:
-                raise ValueError("truncated integer")
-            b = self.buf[self.pos]
-            self.pos += 1
-            result |= (b & 0x7F) << shift
-            if b < 0x80:
-                return (result >> 1) ^ -(result & 1)
-            shift += 7
-
-    def string(self) -> str:
-        n = self.long()
-        if n < 0 or self.pos + n > len(self.buf):
-            raise ValueError("bad string length")
-        raw = self.buf[self.pos:self.pos + n]
-        self.pos += n
-        return raw.decode("utf-8")
+def _ship() -> None:
+    ship_with_tasks(frames)
+    ship_with_tasks(sys.modules[__name__])
 
 
 def decode_frame_bytes(frame: bytes, schemas: Mapping[int, RecordSchema], columns: Mapping[str, str] = FIELD_COLUMNS,
                        ) -> tuple[str, dict[str, str | None]] | None:
-    """(record name, column values) of one frame, or None when it does not decode exactly."""
-    if len(frame) < 5 or frame[0] != 0:
-        return None
-    schema = schemas.get(int.from_bytes(frame[1:5], "big"))
-    if schema is None:
+    """(record name, column values) of one frame without nested records, or None when it does not decode exactly."""
+    known = list(schemas.values())
+    found = frames.Frames(pa.array([frame], pa.binary()), known)
+    if found.record[0] < 0:
         return None
-    r = _Reader(frame, 5)
-    out: dict[str, str | None] = {}
-    try:
-        for f in schema.fields:
-            if f.kind == "string":
-                out[columns[f.name]] = r.string()
-            elif f.kind == "enum":
-                i = r.long()
-                if not 0 <= i < len(f.symbols):
-                    return None
-                out[columns[f.name]] = f.symbols[i]
-            else:
-                branch = r.long()
-                if branch not in (0, 1):
-                    return None
-                out[columns[f.name]] = r.string() if branch == 1 else None
-    except (ValueError, UnicodeDecodeError):
-        return None
-    if r.pos != len(frame):
-        return None
-    return schema.name, out
+    schema = known[found.record[0]]
+    return schema.name, {columns[f.name]: found.strings(f.name, np.ones(1, bool))[0].as_py() for f in schema.fields}
+
+
+def _roles(batch: pa.RecordBatch, schemas: Sequence[RecordSchema]) -> tuple[frames.Frames, frames.Frames, np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, values, which keys decode, which values do, tombstones); a key must be a key record and a value a value record."""
+    keys, values = (frames.Frames(batch.column(c), schemas) for c in ("key", "value"))
+    holds_value = np.array([s.name in VALUE_RECORDS for s in schemas] + [False])  # the last one stands for frames that do not decode
+    tombstones = np.asarray(batch.column("value").is_null())
+    return (keys, values, (keys.record >= 0) & ~holds_value[keys.record], tombstones | holds_value[values.record], tombstones)
 
 
 def _decode_batches(schemas: Mapping[int, RecordSchema], passthrough: Sequence[str]):
-    import pyarrow as pa
+    known = list(schemas.values())
+    kinds = pa.array([KIND_OF_RECORD.get(s.name) for s in known], pa.string())
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        field = {column: name for name, column in FIELD_COLUMNS.items()}
         for batch in batches:
-            cols = {c: batch.column(c) for c in passthrough}
-            out = {c: [] for c in ("kind", *DECODED_COLUMNS, "is_delete", "ok")}
-            for key, value in zip(batch.column("key").to_pylist(), batch.column("value").to_pylist()):
-                k = decode_frame_bytes(key, schemas) if key is not None else None
-                key_ok = k is not None and k[0] not in VALUE_RECORDS
-                tomb = value is None
-                v = None if tomb else decode_frame_bytes(value, schemas)
-                value_ok = tomb or (v is not None and v[0] in VALUE_RECORDS)
-                ok = key_ok and value_ok
-                kf = k[1] if key_ok else {}
-                vf = v[1] if (value_ok and not tomb) else {}
-                out["kind"].append(KIND_OF_RECORD.get(k[0]) if tomb and key_ok
-                                   else (KIND_OF_RECORD[v[0]] if value_ok and not tomb else None))
-                out["person_id"].append(kf.get("person_id"))
-                out["type"].append(kf.get("type") if kf.get("type") is not None else vf.get("type"))
-                for c in ("address", "phone_number", "first_name", "last_name", "source"):
-                    out[c].append(vf.get(c) if ok else None)
-                out["is_delete"].append(tomb)
-                out["ok"].append(ok)
-            arrays = {**cols, **{c: pa.array(v, pa.bool_() if c in ("is_delete", "ok") else pa.string())
-                                 for c, v in out.items()}}
-            yield pa.RecordBatch.from_pydict(arrays)
+            keys, values, key_ok, value_ok, tombstones = _roles(batch, known)
+            ok, with_value = key_ok & value_ok, value_ok & ~tombstones
+            record = np.where(with_value, values.record, np.where(tombstones & key_ok, keys.record, -1))
+            columns = {c: batch.column(c) for c in passthrough}
+            columns["kind"] = kinds.take(pa.array(record, mask=record < 0))
+            columns["person_id"] = keys.strings(field["person_id"], key_ok)
+            columns["type"] = pa.compute.coalesce(keys.strings("type", key_ok), values.strings("type", with_value))
+            for c in DECODED_COLUMNS[2:]:
+                columns[c] = values.strings(field[c], ok & ~tombstones)
+            yield pa.RecordBatch.from_pydict({**columns, "is_delete": pa.array(tombstones), "ok": pa.array(ok)})
     return run
 
 
@@ -212,54 +202,83 @@ def decode_records(wire: DataFrame, schemas: Mapping[int, RecordSchema], keep_fr
     small records).  With ``keep_frames`` the raw key and value stay, so
     undecodable records can be kept apart with their bytes.
     """
-    import sys
-
-    from keyfold.session import ship_with_tasks
-
-    ship_with_tasks(sys.modules[__name__])
+    _ship()
     passthrough = [c for c in wire.columns if keep_frames or c not in ("key", "value")]
     fields = [f for f in wire.schema.fields if f.name in passthrough]
-    from pyspark.sql import types as T
     out_schema = T.StructType(fields + [T.StructField("kind", T.StringType())]
                               + [T.StructField(c, T.StringType()) for c in DECODED_COLUMNS]
                               + [T.StructField("is_delete", T.BooleanType()), T.StructField("ok", T.BooleanType())])
     return wire.mapInArrow(_decode_batches(dict(schemas), passthrough), out_schema)
 
 
-def _decode_published(batches):
-    import pyarrow as pa
-
-    schemas = {s.schema_id: s for s in (PERSON_KEY, PROFILE_RECORD, PHONE_RECORD)}
+def _decode_published(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = []
-        for key, value in zip(batch.column("key").to_pylist(), batch.column("value").to_pylist(), strict=True):
-            k = decode_frame_bytes(key, schemas, PUBLISHED_COLUMNS) if key is not None else None
-            v = decode_frame_bytes(value, schemas, PUBLISHED_COLUMNS) if value is not None else ("", {})
-            ok = k is not None and k[0] == PERSON_KEY.name and v is not None and v[0] != PERSON_KEY.name
-            rows.append({**k[1], **v[1], "is_delete": value is None, "ok": True} if ok
-                        else {"is_delete": value is None, "ok": False})
-        arrays = {c: batch.column(c) for c in ("topic", "seq")}
-        arrays |= {c: pa.array([r.get(c) for r in rows], pa.string()) for c in PUBLISHED_COLUMNS.values()}
-        arrays |= {c: pa.array([r[c] for r in rows], pa.bool_()) for c in ("is_delete", "ok")}
-        yield pa.RecordBatch.from_pydict(arrays)
-
-
-def decode_published(frames: DataFrame) -> DataFrame:
+        keys = frames.Frames(batch.column("key"), [PERSON_KEY])
+        values = frames.Frames(batch.column("value"), [PROFILE_RECORD, PHONE_RECORD])
+        deleted = np.asarray(batch.column("value").is_null())
+        ok = (keys.record >= 0) & (deleted | (values.record >= 0))
+        columns = {c: batch.column(c) for c in ("topic", "seq")}
+        columns |= {c: (keys if c == "person_id" else values).strings(f, ok) for f, c in PUBLISHED_COLUMNS.items()}
+        yield pa.RecordBatch.from_pydict({**columns, "is_delete": pa.array(deleted), "ok": pa.array(ok)})
+
+
+def decode_published(published: DataFrame) -> DataFrame:
     """Typed rows from published profile and phone-aggregate frames (topic, seq, key, value).
 
     A null value is a deletion.  When the key or value does not decode, ``ok``
     is false and all fields are null.
     """
-    import sys
-
-    from keyfold.session import ship_with_tasks
-
-    ship_with_tasks(sys.modules[__name__])
+    _ship()
     fields = ", ".join(f"{c} string" for c in PUBLISHED_COLUMNS.values())
-    return frames.select("topic", "seq", "key", "value").mapInArrow(
+    return published.select("topic", "seq", "key", "value").mapInArrow(
         _decode_published, f"topic string, seq bigint, {fields}, is_delete boolean, ok boolean")
 
 
+def _decode_contacts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys, values = frames.Frames(batch.column(0), [PERSON_KEY]), frames.Frames(batch.column(1), [CONTACT_RECORD])
+        ok = (keys.record >= 0) & (values.record >= 0)
+        columns = {"person_id": keys.strings("personId", ok), "ok": pa.array(ok)}
+        for side, fields in CONTACT_FIELDS.items():
+            columns[side] = pa.array(ok & values.present[side])
+            columns |= {c: values.strings(f"{side}.{f}", ok) for f, c in fields.items() if c}
+        yield pa.RecordBatch.from_pydict(columns)
+
+
+def decode_contacts(published: DataFrame) -> DataFrame:
+    """(person_id, email, phone, ok) from frames (key, value) of contact aggregates; an absent side is null."""
+    _ship()
+    sides = {side: [c for c in fields.values() if c] for side, fields in CONTACT_FIELDS.items()}
+    schema = "person_id string, ok boolean, " + ", ".join(
+        f"{side} boolean, " + ", ".join(f"{c} string" for c in columns) for side, columns in sides.items())
+    return published.select("key", "value").mapInArrow(_decode_contacts, schema).select(
+        "person_id", *[F.when(F.col(side), F.struct(*columns)).alias(side) for side, columns in sides.items()], "ok")
+
+
+def _upgrade_batches(schemas: Sequence[RecordSchema], newest: Mapping[str, RecordSchema | None]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, values, key_ok, value_ok, tombstones = _roles(batch, schemas)
+            new, ok, topics = {}, key_ok & value_ok, batch.column("topic")
+            for name, found in (("key", keys), ("value", values)):
+                new[name], held = frames.upgraded(found, schemas, batch.column(name), topics, newest)
+                ok &= held | tombstones if name == "value" else held
+            for name, column in new.items():
+                new[name] = pa.compute.if_else(pa.array(ok), column, batch.column(name))
+            yield pa.RecordBatch.from_pydict({c: new.get(c, batch.column(c)) for c in batch.schema.names} | {"ok": pa.array(ok)})
+    return run
+
+
+def upgrade_records(wire: DataFrame, schemas: Mapping[int, RecordSchema], newest: Mapping[str, RecordSchema | None]) -> DataFrame:
+    """Every record's frames in the newest schema of their subject, and ``ok``.
+
+    Where the key or value does not decode, or the newest schema cannot hold
+    it, ``ok`` is false and both keep their bytes.
+    """
+    _ship()
+    return wire.mapInArrow(_upgrade_batches(list(schemas.values()), dict(newest)), T.StructType([*wire.schema.fields, T.StructField("ok", T.BooleanType())]))
+
+
 # -- Encoding ----------------------------------------------------------------------
 
 def _varint_hex(z: Column) -> Column:
@@ -283,6 +302,9 @@ def _field_hex(value: Column, field: Field) -> Column:
     if field.kind == "enum":
         idx = F.array_position(F.array(*[F.lit(s) for s in field.symbols]), value) - 1
         return F.when(idx >= 0, _varint_hex(_zigzag(idx)))
+    if field.kind == "optional_record":
+        nested = [_field_hex(value.getField(f.name), f) for f in field.fields]
+        return F.when(value.isNull(), F.lit("00")).otherwise(F.concat(F.lit("02"), *nested))
     if field.kind == "optional_string":
         return F.when(value.isNull(), F.lit("00")).otherwise(
             F.concat(F.lit("02"), _varint_hex(_zigzag(F.octet_length(value))), F.hex(F.encode(value, "UTF-8"))))

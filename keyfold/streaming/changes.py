@@ -85,12 +85,13 @@ def changes_sink(path: str, rows: Callable[[DataFrame, int], DataFrame], inner:
 
     The log is grouped by its partitions before it is written; Spark splits large ones among tasks.
     The batch is kept while it is worked on, since its rows are needed several times.
+    An empty batch gives no rows, but still stores the whole state when that is due.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         first = batch.agg(F.min("seq")).first()[0]
-        if first is None:
+        if first is None and batch_id % SNAPSHOT_EVERY:
             return
-        new = unwritten(batch, first, path, batch_id).persist()
+        new = (batch if first is None else unwritten(batch, first, path, batch_id)).persist()
         out, columns = rows(new, batch_id), list(inner)
         if "person_id" in out.columns:
             out, columns = with_person_partition(out), [*inner, "partition"]

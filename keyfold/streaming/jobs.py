@@ -20,7 +20,7 @@ from keyfold.operators.fold import FoldSpec
 from keyfold.operators.records import distinct_records, merge_logs
 from keyfold.plans.audit import log_json
 from keyfold.plans.history import ROUTED_COLUMNS, routed_directly
-from keyfold.plans.ingest import RECORD_COLUMNS, append_requests, read_requests, validated
+from keyfold.plans.ingest import RECORD_COLUMNS, Positions, append_batch_requests, read_requests, validated
 from keyfold.plans.wire import DECODED_ORDER, MERGED_TOPIC
 from keyfold.sources.logs import read_logs, read_table, read_written, table_path
 from keyfold.sources.wire import decode_records, load_registry
@@ -34,9 +34,9 @@ def _trigger(writer, available_now: bool, interval: str = "10 seconds"):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def _run_upserts(df: DataFrame, out_dir: str, name: str, finish, available_now: bool, wait: bool = True):
+def _run_upserts(df: DataFrame, out_dir: str, name: str, finish, available_now: bool, wait: bool = True, keys=PERSON):
     return materialize(df, f"{out_dir}/{name}", f"{out_dir}/_checkpoints/{name}", finish,
-                       available_now, wait=wait)
+                       available_now, wait=wait, keys=keys)
 
 
 def _run_append(df: DataFrame, out_dir: str, name: str, available_now: bool, partition_by=(), wait: bool = True):
@@ -112,7 +112,7 @@ def run_profiles(spark: SparkSession, tables_dir: str, out_dir: str, preset: Pre
 
 
 def read_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upserts(spark, f"{out_dir}/profiles", PERSON, PROFILE_FIELDS)
+    return read_upserts(spark, f"{out_dir}/profiles", PERSON, PROFILE_FIELDS, levelled=True)
 
 
 def run_pivot_phones(spark: SparkSession, tables_dir: str, out_dir: str, options=None, available_now=True):
@@ -129,7 +129,7 @@ def run_pivot_phones(spark: SparkSession, tables_dir: str, out_dir: str, options
 
 
 def read_pivot_phones(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upserts(spark, f"{out_dir}/phones", PERSON, ["cell_number", "landline_number"], deletions=False)
+    return read_upserts(spark, f"{out_dir}/phones", PERSON, ["cell_number", "landline_number"], deletions=False, levelled=True)
 
 
 LATEST_KEYS = ["kind", "person_id", "type"]
@@ -145,11 +145,11 @@ def run_latest_by_key(spark: SparkSession, tables_dir: str, out_dir: str, option
     def finish(batch: DataFrame) -> DataFrame:
         return batch.select(*LATEST_KEYS, *[F.col(f"_r.{c}").alias(c) for c in LATEST_FIELDS],
                             F.col("_r.is_delete").alias("is_delete"))
-    return _run_upserts(agg, out_dir, "latest", finish, available_now)
+    return _run_upserts(agg, out_dir, "latest", finish, available_now, keys=LATEST_KEYS)
 
 
 def read_latest_by_key(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upserts(spark, f"{out_dir}/latest", LATEST_KEYS, LATEST_FIELDS).select(
+    return read_upserts(spark, f"{out_dir}/latest", LATEST_KEYS, LATEST_FIELDS, levelled=True).select(
         "kind", "person_id", "type", "seq", "address", "phone_number", "first_name", "last_name", "ts")
 
 
@@ -174,15 +174,16 @@ INGESTED = ("kind", "request_id", "person_id", "type", "address", "phone_number"
 def run_ingest_requests(spark: SparkSession, tables_dir: str, out_dir: str, options=None, available_now=True):
     """Append accepted requests to the three logs in ``out_dir`` and rejects beside them, exactly once.
 
-    Each micro-batch goes through :func:`keyfold.plans.ingest.append_requests`,
+    Each micro-batch goes through :func:`keyfold.plans.ingest.append_batch_requests`,
     which leaves out requests that a broken-off run of the batch appended.
     """
     parts = [read_requests(spark, tables_dir, k, streaming=True, **(options or {})).withColumn("kind", F.lit(k))
              for k in KINDS]
 
+    positions = Positions(spark, out_dir)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        for k in KINDS:
-            append_requests(batch.where(F.col("kind") == k).drop("kind"), k, out_dir)
+        append_batch_requests(batch, out_dir, positions)
 
     q = _trigger(parts[0].unionByName(parts[1]).unionByName(parts[2]).writeStream.foreachBatch(write)
                  .option("checkpointLocation", f"{out_dir}/_checkpoints/requests"), available_now).start()
@@ -208,11 +209,11 @@ def run_reject_summary(spark: SparkSession, tables_dir: str, out_dir: str, optio
              .select(F.lit(k).alias("kind"), F.explode("reasons").alias("reason")) for k in KINDS]
     reasons = parts[0].unionByName(parts[1]).unionByName(parts[2])
     counts = reasons.groupBy("kind", "reason").agg(F.count(F.lit(1)).alias("requests"))
-    return _run_upserts(counts, out_dir, "reject_counts", None, available_now)
+    return _run_upserts(counts, out_dir, "reject_counts", None, available_now, keys=["kind", "reason"])
 
 
 def read_reject_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_upserts(spark, f"{out_dir}/reject_counts", ["kind", "reason"], ["requests"], deletions=False)
+    return read_upserts(spark, f"{out_dir}/reject_counts", ["kind", "reason"], ["requests"], deletions=False, levelled=True)
 
 
 # -- Wire records --------------------------------------------------------------------

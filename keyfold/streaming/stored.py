@@ -15,7 +15,7 @@ from keyfold.model import FOLD, JOIN, KINDS, LOG_DDL, LOG_KEYS, LOG_TABLES, MERG
 from keyfold.operators.fold import fold_by_key
 from keyfold.operators.latest import compact_log, latest_records
 from keyfold.operators.records import merge_logs
-from keyfold.plans.ingest import append_requests, last_position, read_requests
+from keyfold.plans.ingest import Positions, append_batch_requests, last_position, read_requests
 from keyfold.plans.profiles import COMPACTION_AS_OF, RETENTION
 from keyfold.plans.requested import KEY, accepted_records
 from keyfold.plans.stored import COLUMNS, append_batch, current, merged_profiles
@@ -25,7 +25,7 @@ from keyfold.sources.kafka import write_topic
 from keyfold.sources.logs import read_logs, read_written
 from keyfold.streaming.changes import PHONES, SNAPSHOT_EVERY, batch_changes
 from keyfold.streaming.jobs import _run_changes, _trigger, merged_stream
-from keyfold.streaming.sinks import run_until_done, write_batch_partition
+from keyfold.streaming.sinks import read_live, run_until_done, write_batch_partition, write_levelled
 
 
 def _run_batches(df: DataFrame, write, checkpoint: str, available_now: bool):
@@ -97,7 +97,7 @@ def run_profiles_from_requests(spark: SparkSession, tables_dir: str, out_dir: st
     ``tables_dir`` itself.
     """
     path = f"{out_dir}/profiles"
-    after = last_position(spark, tables_dir)
+    positions = Positions(spark, out_dir, last_position(spark, tables_dir))
     if read_written(spark, path, ["batch_id"]).where("batch_id = 0").isEmpty():
         first = fold_by_key(merge_logs(read_logs(spark, tables_dir)), KEY, FOLD)
         append_batch(first.withColumn("is_delete", F.lit(False)), path, 0)
@@ -105,12 +105,11 @@ def run_profiles_from_requests(spark: SparkSession, tables_dir: str, out_dir: st
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         requests = {k: batch.where(F.col("kind") == k).drop("kind") for k in KINDS}
-        for kind, own in requests.items():
-            append_requests(own, kind, out_dir, after)
+        append_batch_requests(batch, out_dir, positions)
         records = accepted_records(requests)
-        stored = read_written(batch.sparkSession, path, ["batch_id", *COLUMNS]).where(F.col("batch_id") <= batch_id)
+        stored = read_live(batch.sparkSession, path, COLUMNS, batch_id)
         touched = stored.join(records.select(*KEY).distinct(), KEY, "left_semi")
-        append_batch(merged_profiles(touched, records), path, batch_id + 1)
+        write_levelled(merged_profiles(touched, records), batch_id + 1, path, KEY)
         batch.unpersist()
 
     parts = [read_requests(spark, tables_dir, k, streaming=True, **(options or {})).withColumn("kind", F.lit(k))
@@ -120,7 +119,7 @@ def run_profiles_from_requests(spark: SparkSession, tables_dir: str, out_dir: st
 
 
 def read_requested_profiles(spark: SparkSession, out_dir: str) -> DataFrame:
-    return current(read_written(spark, f"{out_dir}/profiles", ["batch_id", *COLUMNS]))
+    return current(read_live(spark, f"{out_dir}/profiles", COLUMNS))
 
 
 def stream_profiles_from_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

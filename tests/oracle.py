@@ -8,7 +8,7 @@ import os
 import duckdb
 
 TABLES = ("email_log", "phone_log", "name_log", "email_requests", "phone_requests", "name_requests",
-          "wire_records", "schema_registry")
+          "wire_records", "schema_registry", "profile_batches")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

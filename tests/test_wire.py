@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import random
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from keyfold.plans import wire
+from keyfold.plans import profiles, wire
+from keyfold.sources.frames import Frames
 from keyfold.sources.logs import read_logs, read_table
-from keyfold.sources.wire import (RecordSchema, decode_frame_bytes, decode_records, encode_frame,
-                                  load_registry, parse_schema)
+from keyfold.sources.wire import (RecordSchema, decode_contacts, decode_frame_bytes, decode_records, encode_frame,
+                                  load_registry, parse_schema, upgrade_records)
 
 EMAIL_KEY = parse_schema(201, '{"type":"record","name":"EmailKey","namespace":"n","fields":[{"name":"personId",'
                               '"type":"string"},{"name":"type","type":{"type":"enum","name":"EmailType",'
@@ -128,3 +132,71 @@ def test_profiles_from_wire_equal_a_brute_force_fold(spark, odd):
 def test_profile_record_with_optional_fields(spark):
     values = {"firstName": "A", "lastName": None, "cellPhoneNumber": None, "homeEmail": None, "officeEmail": None}
     assert bytes(_encode(spark, PROFILE, **values)) == bytes.fromhex("00000000D0" + "02024100000000")
+
+
+def test_nested_records_restore_both_sides(spark, odd):
+    contacts = profiles.join_email_phone(spark, odd)
+    frames = wire.publish_contact_aggregates(spark, odd)
+    got = decode_contacts(frames)
+    assert got.where("NOT ok").isEmpty()
+    assert sorted(map(repr, got.select(*contacts.columns).collect())) == sorted(map(repr, contacts.collect()))
+
+
+def test_nested_record_bytes(spark):
+    schema = ("person_id string, email struct<home_email: string, office_email: string>, "
+              "phone struct<cell_number: string, landline_number: string>")
+    rows = [("p1", ("é", None), None), ("p2", (None, None), ("5", "6")), ("p3", None, (None, None))]
+    got = {r.person_id: r.value.hex()[10:] for r in wire.contact_frames(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"p1": "02" + "00" + "0204c3a9" + "00" + "00", "p2": "02" + "000000" + "02" + "020235" + "020236",
+                   "p3": "00" + "02" + "0000"}
+
+
+def test_records_move_to_the_newest_schema(spark):
+    """Email gains two fields, loses one symbol and reorders the rest; names drop a field; keys have no newer schema."""
+    registry = [("t-n.Email", 1, EMAIL_V1), ("t-n.Email", 2, None), ("t-n.PersonName", 1, NAME), ("t-n.PersonName", 3, None)]
+    texts = {"t-n.Email": '{"type":"record","name":"Email","namespace":"n","fields":[{"name":"source","type":["null","string"],"default":null},'
+                          '{"name":"type","type":{"type":"enum","name":"T","symbols":["OFFICE","HOME"]}},{"name":"address","type":["null","string"]},'
+                          '{"name":"note","type":"string","default":"é"}]}',
+             "t-n.PersonName": '{"type":"record","name":"PersonName","namespace":"n","fields":[{"name":"lastName","type":"string"}]}'}
+    newest = {s: parse_schema(400 + v, texts[s]) for s, v, old in registry if old is None}
+    key, email, name = "00000000CF047031", "00000000CA066140620", "00000000CE024102" + "42"
+    rows = [(1, "t", key, email + "2"), (2, "t", key, email + "4"), (3, "t", key, email + "0"), (4, "t", key, name), (5, "u", key, name),
+            (6, "t", key, None), (7, "t", name, name), (8, "t", key, name + "00")]
+    df = spark.createDataFrame([(o, t, bytes.fromhex(k), v and bytes.fromhex(v)) for o, t, k, v in rows],
+                               "offset int, topic string, key binary, value binary")
+    got = {r.offset: (r.ok, r.value and r.value.hex().upper()) for r in upgrade_records(df, SCHEMAS, newest).collect()}
+    head = "0000000192"  # schema 402
+    assert got[1] == (True, head + "00" + "02" + "0206614062" + "04C3A9") and got[2] == (True, head + "00" + "00" + "0206614062" + "04C3A9")
+    assert got[3] == (False, email + "0")  # the newest schema does not know the symbol
+    assert got[4] == (True, "0000000193" + "0242") and got[5] == (True, name) and got[6] == (True, None)
+    assert got[7] == (False, name) and got[8] == (False, name + "00")
+
+
+def test_upgraded_topics_decode_to_the_same_rows(spark, odd):
+    registry = read_table(spark, odd, "schema_registry")
+    once = wire.upgrade_wire_records(spark, odd)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    assert rows(wire.decoded_wire(once.drop("ok"), registry)) == rows(wire.decode_wire_records(spark, odd))
+    again = wire.upgraded_wire(once.drop("ok"), registry)
+    assert rows(again) == rows(once) and once.where("NOT ok").count() > 0
+    ids = {int.from_bytes(r.value[1:5], "big") for r in once.where("ok AND value IS NOT NULL").select("value").collect()}
+    assert 202 not in ids and 212 in ids
+
+
+def test_batches_decode_like_single_frames(spark):
+    """Random bytes and random cuts of good frames: a batch gives what each frame gives alone."""
+    r = random.Random(4)
+    good = ["00000000D4066140620202" + "0273", "00000000CE085A6FC3AB044C69", "00000000CA0661406202", "00000000D4066140620200"]
+    frames = []
+    for _ in range(600):
+        f = bytearray(bytes.fromhex(r.choice(good)))
+        for _ in range(r.randrange(3)):
+            f[r.randrange(len(f))] = r.randrange(256)
+        frames.append(bytes(f[:r.randrange(len(f) + 1)] if r.random() < 0.3 else f))
+    known = list(SCHEMAS.values())
+    found = Frames(pa.array([*frames, None], pa.binary()).slice(0), known)
+    address = found.strings("address", found.record >= 0).to_pylist()
+    for i, frame in enumerate(frames):
+        alone = decode_frame_bytes(frame, SCHEMAS)
+        assert (alone is None) == (found.record[i] < 0) and (alone is None or alone[1].get("address") == address[i])
+    assert found.record[-1] == -1 and 100 < (found.record >= 0).sum() < 500
