@@ -111,7 +111,7 @@ FAR = (1 << 63) - 1
 def _append(requests: DataFrame, kind: str, logs_dir: str, first: int, count: int, since: int | None) -> None:
     """Append ``count`` requests from position ``first`` on; with ``since``, those appended from that time on are left out."""
     spark = requests.sparkSession
-    judged = validated(requests, kind)
+    judged = validated(requests, kind).persist()  # sorted, written and rejected from one parse
 
     def new(rows: DataFrame, path: str, time: str) -> DataFrame:
         if since is None:
@@ -129,6 +129,7 @@ def _append(requests: DataFrame, kind: str, logs_dir: str, first: int, count: in
     new(accepted, log, "ts").orderBy("ts", "request_id").withColumn("seq", F.lit(first) + place).write.mode("append").parquet(log)
     rejects = f"{logs_dir}/{kind}_rejects"
     new(rejects_of(judged), rejects, "received_at").write.mode("append").parquet(rejects)
+    judged.unpersist()
 
 
 def append_batch_requests(requests: DataFrame, logs_dir: str, positions: Positions) -> None:
