@@ -4,7 +4,8 @@ A digest first tells which texts can have a copy at all, so only those are
 shuffled.  Copies are then combined three times: within each input partition
 (partial aggregation), within each salted share of a digest, and over the
 shares.  A text that a third of the corpus repeats costs one row per
-partition and share, never one group in one task.
+partition and share, never one group in one task.  To mark the copies, a
+large group is dealt to many tasks and its one result row is copied to each.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from keyfold.llm.documents import read_documents, small_side
 from keyfold.session import ensure_checkpoint_dir
 
 SALTS = 16
+#: Copies of one text that a task marks on average, in groups larger than that.
+COPIES_PER_SHARE = 1000
 
 
 def exact_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -30,15 +33,17 @@ def exact_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text
     texts = documents.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     texts = texts.withColumn("digest", F.sha2("text", 256))
     repeated = small_side(texts.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-                          .select("digest").checkpoint(), 100)
+                          .select("digest", F.ceil(F.col("n") / COPIES_PER_SHARE).alias("parts")).checkpoint(), 100)
 
-    copies = texts.join(repeated, "digest", "left_semi")
+    copies = texts.join(repeated, "digest").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     shares = (copies.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS))).groupBy("digest", "salt", "text")
-              .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+              .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"), F.first("parts").alias("parts")))
     winners = (shares.groupBy("digest", "text")
-               .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")).checkpoint())
+               .agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"), F.first("parts").alias("parts"))
+               .checkpoint())
 
-    grouped = copies.join(winners, ["digest", "text"]).select("id", "keep_id", "group_size", "digest")
+    dealt = winners.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).drop("parts")
+    grouped = copies.join(dealt, ["digest", "part", "text"]).select("id", "keep_id", "group_size", "digest")
     single = texts.join(repeated, "digest", "left_anti").select(
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "digest")
     return grouped.union(single).select("id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),

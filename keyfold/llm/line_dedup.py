@@ -71,7 +71,10 @@ def _named(lines: DataFrame, longest: int) -> tuple[DataFrame, int]:
         names = names.withColumn("second", F.lead(this, 1 << level).over(in_stretch))
         pairs = (names.where(F.col(this).isNotNull() & F.col("second").isNotNull()).groupBy(this, "second")
                  .agg(F.min("place").alias(following), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint())
-        names = names.join(pairs, [this, "second"], "left").drop("second").checkpoint()
+        # Places without a pair get a key of their own, so that they do not all meet in one task.
+        paired = F.col(this).isNotNull() & F.col("second").isNotNull()
+        names = (names.withColumn("first", F.when(paired, F.col(this)).otherwise(-1 - F.col("place")))
+                 .join(pairs.withColumnRenamed(this, "first"), ["first", "second"], "left").drop("first", "second").checkpoint())
         level += 1
     return names, level
 
