@@ -192,7 +192,7 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
 # Jobs whose whole output is one table.
 for _name, _fn in {
     "merge_logs": profiles.merged_log, "latest_records_by_key": profiles.latest_records_by_key,
-    "profiles_by_join_chain": profiles.profiles_by_join_chain,
+    "profiles_by_join_chain": profiles.profiles_by_join_chain, "profiles_by_bucketed_join": layout.profiles_by_bucketed_join,
     "pivot_phones": profiles.pivot_phones, "join_emails": profiles.join_emails,
     "join_email_phone": profiles.join_email_phone, "compact_contact_logs": profiles.compact_contact_logs,
     "profiles_as_of": profiles.profiles_as_of, "profile_changes_between": profiles.profile_changes_between,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,6 +70,11 @@ def person_tables(spark: SparkSession, tables_dir: str, sides: DataFrame | None
     }
 
 
+def all_people(tables: dict[str, DataFrame]) -> DataFrame:
+    """Every person of any of the tables, once."""
+    return reduce(DataFrame.union, [t.select("person_id") for t in tables.values()]).distinct()
+
+
 def buckets_of(spark: SparkSession, names: dict[str, str]) -> DataFrame:
     """One row per (table, person_id) with the bucket file that holds it."""
     parts = [spark.table(t).select(F.lit(name).alias("table"), "person_id",
@@ -93,16 +99,25 @@ def co_partition_by_person(spark: SparkSession, tables_dir: str, buckets: int |
 
 
 def profiles_from_buckets(spark: SparkSession, names: dict[str, str]) -> DataFrame:
-    """Join-strategy profiles joined from the co-partitioned tables.
+    """Join-strategy profiles joined from the co-partitioned tables, ``person`` (see :func:`all_people`) among them.
 
-    The tables share one bucketing by ``person_id``, so a join of two of them
-    reads both bucket by bucket with no shuffle.  The chain's later joins
-    take the coalesced key of a full outer join, which has no known
-    partitioning, so they still shuffle their inputs.
+    Every table is left-joined to the list of all people.  Such a join keeps
+    the bucketing by ``person_id``, so the whole chain reads bucket by bucket
+    with no shuffle.  Full outer joins of the four tables give the same rows,
+    but their coalesced key has no known partitioning.
     """
-    t = {name: spark.table(table) for name, table in names.items()}
-    emails = t["office_email"].join(t["home_email"], "person_id", "full_outer")
-    contacts = emails.join(t["phone"], "person_id", "full_outer")
-    joined = contacts.join(t["name"], "person_id", "full_outer")
+    joined = spark.table(names["person"])
+    for side in ("office_email", "home_email", "phone", "name"):
+        joined = joined.join(spark.table(names[side]), "person_id", "left")
     return joined.select("person_id", "first_name", "last_name", F.col("cell_number").alias("cell_phone_number"),
                          "home_email", "office_email")
+
+
+def profiles_by_bucketed_join(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
+    """Store the person-keyed tables and the list of all people bucketed alike, and join the profiles from them."""
+    ensure_checkpoint_dir(spark)
+    sides = person_sides(read_logs(spark, tables_dir)).checkpoint()
+    tables = person_tables(spark, tables_dir, sides)
+    names = co_partition(tables | {"person": all_people(tables)}, scratch_dir(spark, "bucketed_join"),
+                         buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), f"keyfold_{uuid.uuid4().hex[:8]}")
+    return profiles_from_buckets(spark, names)

@@ -87,20 +87,21 @@ def test_materialized_batches_are_idempotent_on_replay(spark):
 
 
 def test_join_of_co_partitioned_tables(spark, sf0001):
-    import re
-
     from keyfold.plans import layout
     root = tempfile.mkdtemp(prefix="keyfold-buckets-")
-    names = layout.co_partition(layout.person_tables(spark, sf0001), root, 4, prefix="t_join_check")
+    tables = layout.person_tables(spark, sf0001)
+    names = layout.co_partition(tables | {"person": layout.all_people(tables)}, root, 4, prefix="t_join_check")
     got = layout.profiles_from_buckets(spark, names)
     assert _rows(got) == _rows(profiles.profiles_by_join(spark, sf0001))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        first = spark.table(names["office_email"]).join(spark.table(names["home_email"]), "person_id", "full_outer")
-        plan = first._jdf.queryExecution().executedPlan().toString()
+        plan = layout.profiles_from_buckets(spark, names)._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert not re.search(r"Exchange", plan)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert plan.count("SortMergeJoin") == 4 and "Exchange" not in plan
 
 
 def test_person_tables_from_one_aggregate_equal_the_separate_tables(spark, odd):
