@@ -1,11 +1,13 @@
 """Replaces personal data with keyed surrogates of the same type and format.
 
-E-mail addresses, phone numbers, card numbers, IP addresses and titled names
-are found by pattern.  A surrogate is computed from a secret key and the entity
+E-mail addresses, phone numbers, card numbers and IP addresses are found by
+pattern.  Names are found where a title or an introduction announces them or
+an e-mail address of the text spells them out, and then wherever the text repeats
+one of their words.  A surrogate is computed from a secret key and the entity
 itself, so the same entity gets the same surrogate in every document, however
 it is written, and nothing can be turned back without the key.  Digits replace
-digits and letters replace letters; names keep their script and, by the title,
-their gender.
+digits and letters replace letters; names are replaced word by word and keep
+their script and, by the title, their gender.
 
 Two entities may draw the same surrogate, or one that is another real
 entity.  Those are found by comparing all distinct entities, and draw again until
@@ -15,8 +17,10 @@ none is left.  Only these exceptions are sent to the documents that hold them.
 from __future__ import annotations
 
 import hashlib
+import heapq
 import hmac
 import re
+import secrets
 import sys
 import unicodedata
 from collections.abc import Iterator
@@ -28,6 +32,9 @@ from pyspark.sql import functions as F
 from keyfold.llm.documents import read_documents, small_side
 from keyfold.session import ensure_checkpoint_dir, ship_with_tasks
 
+#: Session setting with the secret key of the surrogates.
+KEY_SETTING = "spark.keyfold.surrogates.key"
+
 MALE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин")
 FEMALE_TITLES = ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа")
 
@@ -54,8 +61,16 @@ NUMBERED = re.compile(
     rf"|(?P<phone>(?<!\w)\+{_ABROAD}|(?<![\w.+-])(?:00(?=[1-9]\d{{0,2}}{_GAP}){_ABROAD}|(?:{_AT_HOME})(?!\w)))", re.A)
 #: Country codes of two digits; 1 and 7 have one, all others three.
 TWO_DIGIT_CODES = re.compile("2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
-TITLED = re.compile(rf"\b(?P<title>{'|'.join(MALE_TITLES + FEMALE_TITLES)})\b\.? "
-                    r"(?P<name>[^\W\d_a-zà-ÿа-я][^\W\d_]+(?: [^\W\d_a-zà-ÿа-я][^\W\d_]+)?)")
+#: What people say before their name, in the languages of the titles.
+INTRODUCTIONS = ("my name is", "My name is", "mein Name ist", "Mein Name ist", "ich heiße", "Ich heiße", "je m'appelle",
+                 "Je m'appelle", "me llamo", "Me llamo", "mi nombre es", "Mi nombre es", "меня зовут", "Меня зовут")
+_NAME = r"[^\W\d_a-zà-ÿа-яё][^\W\d_]+"
+NAME_WORD = re.compile(rf"(?<!\w){_NAME}")
+ANNOUNCED = re.compile(rf"\b(?:(?P<title>{'|'.join(MALE_TITLES + FEMALE_TITLES)})\b\.?|{'|'.join(INTRODUCTIONS)}) "
+                       rf"(?P<name>{_NAME}(?: {_NAME})?)")
+PAIR = re.compile(rf"(?<!\w)(?=({_NAME}) ({_NAME}))")
+#: An e-mail address that starts with two words.
+SPELLED_OUT = re.compile(r"([^\W\d_]{2,})[._-]([^\W\d_]{2,})@")
 #: Only text around these characters is searched for the numbered kinds.
 HINT = re.compile(r"[@0-9]")
 HINTED = re.compile(r"(?<!\S)[^\s@0-9]*+[@0-9]\S*(?:\s[^\s@0-9]*+[@0-9]\S*)*")
@@ -63,20 +78,35 @@ HINTED = re.compile(r"(?<!\S)[^\s@0-9]*+[@0-9]\S*(?:\s[^\s@0-9]*+[@0-9]\S*)*")
 #: Syllables that surrogate names are made of, and endings by gender, for each script.
 SYLLABLES = {"latin": "ba be da do ka ke la le li lo ma me mi na ne no ra re ri ro sa se ta te ti to va ve vi".split(),
              "cyrillic": "ба бе да до ка ке ла ле ли ло ма ме ми на не но ра ре ри ро са се та те ти то ва ве ви".split()}
-ENDINGS = {("latin", "f"): "na", ("latin", "m"): "n", ("cyrillic", "f"): "на", ("cyrillic", "m"): "н"}
-
-
-def _found(text: str) -> list[re.Match]:
-    """All matches in order, without overlaps."""
-    found = []
-    if HINT.search(text):
-        found = [m for part in HINTED.finditer(text) for m in NUMBERED.finditer(text, *part.span())
-                 if not (m["card"] and re.fullmatch(r"2\d{15}", m["card"])) or m["card"][-1] == str(_luhn(m["card"][:-1]))]
-    if any(title in text for title in MALE_TITLES + FEMALE_TITLES):
-        taken = [m.span() for m in found]
-        found += [m for m in TITLED.finditer(text) if not any(a < m.end() and m.start() < b for a, b in taken)]
-        found.sort(key=re.Match.start)
-    return found
+ENDINGS = {("latin", "f"): "na", ("latin", "m"): "n", ("latin", "n"): "",
+           ("cyrillic", "f"): "на", ("cyrillic", "m"): "н", ("cyrillic", "n"): ""}
+
+
+def _numbered(text: str) -> list[re.Match]:
+    """All mentions but names, in order."""
+    if not HINT.search(text):
+        return []
+    return [m for part in HINTED.finditer(text) for m in NUMBERED.finditer(text, *part.span())
+            if not (m["card"] and re.fullmatch(r"2\d{15}", m["card"])) or m["card"][-1] == str(_luhn(m["card"][:-1]))]
+
+
+def _name_words(text: str, emails: list[str]) -> dict[str, str]:
+    """The words of the names in the text with their kind; a word keeps the first gender that a title gives it."""
+    words = {}
+    if any(sign in text for sign in MALE_TITLES + FEMALE_TITLES + INTRODUCTIONS):
+        for m in ANNOUNCED.finditer(text):
+            kind = "name-n" if m["title"] is None else "name-m" if m["title"] in MALE_TITLES else "name-f"
+            for word in m["name"].split(" "):
+                if words.get(word, "name-n") == "name-n":
+                    words[word] = kind
+    spelled = {m.groups() for m in map(SPELLED_OUT.match, emails) if m}
+    if spelled:
+        for m in PAIR.finditer(text):
+            first, last = m.groups()
+            if (first.lower(), last.lower()) in spelled or (last.lower(), first.lower()) in spelled:
+                words.setdefault(first, "name-n")
+                words.setdefault(last, "name-n")
+    return {word: kind for word, kind in words.items() if word not in MALE_TITLES + FEMALE_TITLES}
 
 
 def _phone(mention: str) -> str:
@@ -103,19 +133,25 @@ def _country_code(phone: str) -> str:
 
 
 def entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """(start, end, kind, entity) of every mention; the entity is its form without layout."""
-    for m in _found(text):
+    """(start, end, kind, entity) of every mention in order; the entity is its form without layout."""
+    found = []
+    for m in _numbered(text):
         kind = m.lastgroup
-        found = m[kind]
+        entity = m[kind]
         if kind == "email":
-            found = unicodedata.normalize("NFC", found).lower()
-        elif kind == "name":
-            kind = "name-m" if m["title"] in MALE_TITLES else "name-f"
+            entity = unicodedata.normalize("NFC", entity).lower()
         elif kind == "phone":
-            found = _phone(found)
+            entity = _phone(entity)
         elif kind == "card":
-            found = re.sub(r"\D", "", found)
-        yield *m.span(m.lastgroup), kind, found
+            entity = re.sub(r"\D", "", entity)
+        found.append((*m.span(), kind, entity))
+    names = _name_words(text, [entity for _, _, kind, entity in found if kind == "email"])
+    words = [(*m.span(), names[m[0]], m[0]) for m in NAME_WORD.finditer(text) if m[0] in names] if names else []
+    last = 0
+    for mention in heapq.merge(found, words):
+        if mention[0] >= last:  # a name inside an address is part of the address
+            yield mention
+            last = mention[1]
 
 
 def _numbers(key: bytes, kind: str, entity: str, draw: int) -> Iterator[int]:
@@ -145,8 +181,8 @@ def surrogate(key: bytes, kind: str, entity: str, draw: int = 0) -> str:
     if kind.startswith("name"):
         script = "cyrillic" if re.search("[а-яё]", entity, re.I) else "latin"
         syllables = SYLLABLES[script]
-        return " ".join("".join(syllables[next(numbers) % len(syllables)] for _ in range(3)).capitalize()
-                        + ENDINGS[script, kind[-1]] for _ in entity.split(" "))
+        # Every new draw is longer, so there are enough names however many people the corpus has.
+        return "".join(syllables[next(numbers) % len(syllables)] for _ in range(3 + draw)).capitalize() + ENDINGS[script, kind[-1]]
     if kind == "phone" and entity[0] == "+":
         kept = len(_country_code(entity)) + 1  # the first digit tells mobile numbers from others
         return entity[:kept] + "".join(str(next(numbers) % 10) for _ in entity[kept:])
@@ -251,6 +287,12 @@ def pseudonymize(documents: DataFrame, key: bytes, text_column: str = "text") ->
                          for c in documents.columns if c != "replaced"], "replaced")
 
 
-def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: bytes = b"replace this key") -> DataFrame:
-    """The whole ``documents`` table with surrogates for personal data."""
-    return pseudonymize(read_documents(spark, tables_dir), key)
+def pseudonymized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole ``documents`` table with surrogates for personal data.
+
+    The key is the session's ``KEY_SETTING``.  Without it every run draws a new
+    one that is stored nowhere: surrogates then agree within the run only, and
+    nobody can test guesses against them.
+    """
+    key = spark.conf.get(KEY_SETTING, None)
+    return pseudonymize(read_documents(spark, tables_dir), key.encode() if key else secrets.token_bytes(32))

@@ -65,6 +65,39 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert surrogates.pseudonymize(table(spark, []), b"k").count() == 0
 
 
+# Made up for the test: people who are announced once, then named again without a title.
+LETTERS = {
+    "Frau Anna Berger kam. Berger lachte, und Anna ging. Ein Bergersteig blieb.": ["Anna", "Berger", "Berger", "Anna"],
+    "My name is Tom Reed. Regards, Tom": ["Tom", "Reed", "Tom"],
+    "Lee Ann wrote, then Ann Lee (ann.lee@mail.example.com) left. Bob Lee stayed.":
+        ["Lee", "Ann", "Ann", "Lee", "ann.lee@mail.example.com", "Lee"],
+    "Меня зовут Олег. Олег здесь.": ["Олег", "Олег"],
+    "The Big House of Anna Berger": [], "Mr": [], "my name is": [],
+}
+
+
+def test_names_are_found_without_a_title():
+    for letter, names in LETTERS.items():
+        found = list(surrogates.entities(letter))
+        assert [e[3] for e in found] == names, letter
+        assert all(letter[a:b] == entity for a, b, _, entity in found)
+        assert len({surrogates.surrogate(b"k", kind, entity) for _, _, kind, entity in found}) == len(set(names))
+
+
+def test_surrogate_key_comes_from_the_session(spark, tmp_path):
+    table(spark, [(1, PEOPLE, "en", "s", 1)]).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def text():
+        return surrogates.pseudonymized_documents(spark, str(tmp_path)).first().text
+
+    assert text() != text()
+    spark.conf.set(surrogates.KEY_SETTING, "a secret made up for the test")
+    try:
+        assert text() == text()
+    finally:
+        spark.conf.unset(surrogates.KEY_SETTING)
+
+
 # Made up for the test: numbers and addresses in each layout, grouped by whom they belong to.
 CONTACTS = {
     "phone": [["+15551234567", "1-555-123-4567", "(555) 123-4567"], ["+49 30 1234567", "+49 (0)30 1234567", "0049 30 1234567"],
