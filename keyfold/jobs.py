@@ -186,6 +186,8 @@ JOBS: dict[str, Callable[[SparkSession, str, str], None]] = {
     "stream_profiles_from_wire": run_stream(streams.run_profiles_from_wire),
     "stream_profile_changes_by_fold": run_stream(streams.run_profile_changes, preset=profiles.FOLD),
     "stream_profile_changes_by_join": run_stream(streams.run_profile_changes, preset=profiles.JOIN),
+    "replay_profile_changes": run_stream(streams.run_profile_changes, preset=profiles.FOLD,
+                                         records_per_batch=streams.RECORDS_PER_BATCH),
     "stream_route_to_person_topics": run_stream(streams.run_route_to_person_topics),
 }
 

@@ -5,6 +5,10 @@ so running the job again resumes from the checkpoint and picks up only new
 input.  ``options`` are passed to the stream sources (for example
 ``maxFilesPerTrigger``) and ``available_now`` chooses between processing
 what is there and stopping, or running on a processing-time trigger.
+Jobs whose rows depend on earlier records also take ``records_per_batch``: they
+then read the logs in arrival order, about so many records at a time, whatever
+the order of the files, and stop when the stored records are done.  A job
+keeps to one of the two ways, since its checkpoint belongs to it.
 Readers (``read_*``) return the current content of what a job wrote.
 """
 
@@ -23,11 +27,14 @@ from keyfold.plans.history import ROUTED_COLUMNS, routed_directly
 from keyfold.plans.ingest import RECORD_COLUMNS, Positions, append_batch_requests, read_requests, validated
 from keyfold.plans.wire import DECODED_ORDER, MERGED_TOPIC
 from keyfold.sources.logs import read_logs, read_table, read_written, table_path
+from keyfold.sources.positions import run_in_order
 from keyfold.sources.wire import decode_records, load_registry
 from keyfold.streaming.changes import PHONES, batch_changes, changes_sink
 from keyfold.streaming.sinks import materialize, read_upserts, run_until_done, write_batch_partition
 
 PERSON = ["person_id"]
+#: Records that a job reading in arrival order takes at a time, unless told otherwise.
+RECORDS_PER_BATCH = 50_000_000
 
 
 def _trigger(writer, available_now: bool, interval: str = "10 seconds"):
@@ -63,6 +70,18 @@ def merged_stream(spark: SparkSession, tables_dir: str, options: Mapping[str, st
     return merge_logs(read_logs(spark, tables_dir, streaming=True, **(options or {})))
 
 
+def run_batches(spark: SparkSession, tables_dir: str, write, checkpoint: str, options=None, available_now=True,
+                records_per_batch: int | None = None):
+    """Call ``write(batch, batch_id)`` for the records of the three logs, file by file or in arrival order."""
+    if records_per_batch:
+        return run_in_order(merge_logs(read_logs(spark, tables_dir)), "seq", records_per_batch, write, checkpoint)
+    q = _trigger(merged_stream(spark, tables_dir, options).writeStream.foreachBatch(write)
+                 .option("checkpointLocation", checkpoint), available_now).start()
+    if available_now:
+        run_until_done(q)
+    return q
+
+
 # -- Merged log ----------------------------------------------------------------------
 
 def run_merge_logs(spark: SparkSession, tables_dir: str, out_dir: str, options=None, available_now=True):
@@ -338,12 +357,19 @@ def _run_changes(merged: DataFrame, out_dir: str, name: str, rows, available_now
     return q
 
 
+def _run_ordered_changes(spark: SparkSession, tables_dir: str, out_dir: str, name: str, rows, options, available_now: bool,
+                         records_per_batch: int | None, inner=()):
+    """Append ``rows(batch, batch_id)``, which depend on earlier records, to the log ``name``."""
+    return run_batches(spark, tables_dir, changes_sink(f"{out_dir}/{name}", rows, inner), f"{out_dir}/_checkpoints/{name}",
+                       options, available_now, records_per_batch)
+
+
 def run_profile_changes(spark: SparkSession, tables_dir: str, out_dir: str, preset: Preset, options=None,
-                        available_now=True):
+                        available_now=True, records_per_batch: int | None = None):
     """Append the profile after every accepted record (deletions for the join preset), person-partitioned."""
     def rows(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch_changes(batch, preset, f"{out_dir}/slots", batch_id)
-    return _run_changes(merged_stream(spark, tables_dir, options), out_dir, "changes", rows, available_now)
+    return _run_ordered_changes(spark, tables_dir, out_dir, "changes", rows, options, available_now, records_per_batch)
 
 
 def read_changes(spark: SparkSession, out_dir: str, preset: Preset) -> DataFrame:
@@ -353,7 +379,7 @@ def read_changes(spark: SparkSession, out_dir: str, preset: Preset) -> DataFrame
 
 
 def run_route_to_person_topics(spark: SparkSession, tables_dir: str, out_dir: str, options=None,
-                               available_now=True):
+                               available_now=True, records_per_batch: int | None = None):
     """Route the three logs into the four person-keyed logs as records stream in.
 
     HOME, OFFICE and name records pass through (copies dropped); each phone
@@ -364,7 +390,7 @@ def run_route_to_person_topics(spark: SparkSession, tables_dir: str, out_dir: st
         phones = batch_changes(batch, PHONES, f"{out_dir}/slots", batch_id)
         return routed_directly(batch).unionByName(
             phones.drop("ts").withColumn("target", F.lit("phone")), allowMissingColumns=True)
-    return _run_changes(merged_stream(spark, tables_dir, options), out_dir, "routed", rows, available_now, ["target"])
+    return _run_ordered_changes(spark, tables_dir, out_dir, "routed", rows, options, available_now, records_per_batch, ["target"])
 
 
 def read_routed(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -385,6 +411,13 @@ def stream_profile_changes_by_join(spark: SparkSession, tables_dir: str) -> Data
     return read_changes(spark, out, JOIN)
 
 
+def replay_profile_changes(spark: SparkSession, tables_dir: str, records_per_batch: int = RECORDS_PER_BATCH) -> DataFrame:
+    """The fold profile after every accepted record, from stored logs read in arrival order, a bounded number at a time."""
+    out = _scratch(spark, "replay_profile_changes")
+    run_profile_changes(spark, tables_dir, out, FOLD, records_per_batch=records_per_batch)
+    return read_changes(spark, out, FOLD)
+
+
 def stream_route_to_person_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = _scratch(spark, "stream_route_to_person_topics")
     run_route_to_person_topics(spark, tables_dir, out)

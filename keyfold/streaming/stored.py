@@ -24,7 +24,7 @@ from keyfold.session import scratch_dir
 from keyfold.sources.kafka import write_topic
 from keyfold.sources.logs import read_logs, read_written
 from keyfold.streaming.changes import PHONES, SNAPSHOT_EVERY, batch_changes
-from keyfold.streaming.jobs import _run_changes, _trigger, merged_stream
+from keyfold.streaming.jobs import _run_ordered_changes, _trigger, run_batches
 from keyfold.streaming.sinks import read_live, run_until_done, write_batch_partition, write_levelled
 
 
@@ -49,7 +49,8 @@ def _compacted_parts(spark: SparkSession, out_dir: str, kind: str, upto: int | N
 
 
 def run_compact_logs(spark: SparkSession, tables_dir: str, out_dir: str, as_of: dt.datetime = COMPACTION_AS_OF,
-                     retention: dt.timedelta = RETENTION, options=None, available_now=True):
+                     retention: dt.timedelta = RETENTION, options=None, available_now=True,
+                     records_per_batch: int | None = None):
     """Keep each log compacted in its own folder: the last record of every key, one partition per micro-batch.
 
     Every so many micro-batches a partition holds the whole compacted log,
@@ -69,7 +70,7 @@ def run_compact_logs(spark: SparkSession, tables_dir: str, out_dir: str, as_of:
             write_batch_partition(kept, batch_id, f"{out_dir}/{LOG_TABLES[kind]}")
         batch.unpersist()
 
-    return _run_batches(merged_stream(spark, tables_dir, options), write, f"{out_dir}/_checkpoints/compacted", available_now)
+    return run_batches(spark, tables_dir, write, f"{out_dir}/_checkpoints/compacted", options, available_now, records_per_batch)
 
 
 def read_compacted_logs(spark: SparkSession, out_dir: str, as_of: dt.datetime = COMPACTION_AS_OF,
@@ -132,7 +133,7 @@ def stream_profiles_from_requests(spark: SparkSession, tables_dir: str) -> DataF
 # -- Published frames ------------------------------------------------------------------
 
 def run_publish_person_records(spark: SparkSession, tables_dir: str, out_dir: str, options=None, available_now=True,
-                               bootstrap_servers: str | None = None):
+                               bootstrap_servers: str | None = None, records_per_batch: int | None = None):
     """Publish profile changes and phone aggregates as framed records, partitioned by person.
 
     With ``bootstrap_servers`` the records also go to the broker's topics, each
@@ -144,7 +145,7 @@ def run_publish_person_records(spark: SparkSession, tables_dir: str, out_dir: st
         if bootstrap_servers:
             write_topic(frames.repartition("person_id").sortWithinPartitions("seq"), bootstrap_servers)
         return frames
-    return _run_changes(merged_stream(spark, tables_dir, options), out_dir, "published", rows, available_now)
+    return _run_ordered_changes(spark, tables_dir, out_dir, "published", rows, options, available_now, records_per_batch)
 
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:

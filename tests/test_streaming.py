@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from keyfold.model import FOLD, JOIN
 from keyfold.plans import audit, history, ingest, profiles, wire
-from keyfold.streaming import jobs
+from keyfold.streaming import jobs, stored
 from keyfold.sources.logs import TABLE_DDL
 
 
@@ -136,6 +136,41 @@ def test_live_changes_equal_history_across_restart(spark, sf0001, preset, batch)
     assert _rows(jobs.read_changes(spark, out, preset).select(*want.columns)) == _rows(want)
 
 
+def _shuffled(spark, src: str, into: str, older: bool, border: int) -> str:
+    """Store the records on one side of ``border``, newest files first, each log cut at places of its own."""
+    for i, t in enumerate(LOGS):
+        log = spark.read.schema(TABLE_DDL[t]).parquet(f"{src}/{t}.parquet")
+        log = log.where(F.col("seq") <= border if older else F.col("seq") > border).withColumn(
+            "_part", F.ntile(2 + i).over(Window.orderBy(F.desc("seq"))))
+        for part in range(1, 3 + i):
+            log.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(f"{into}/{t}.parquet")
+    return into
+
+
+@pytest.mark.parametrize("runner,read,batch,name", [
+    (lambda *a, **k: jobs.run_profile_changes(*a, FOLD, **k), lambda *a: jobs.read_changes(*a, FOLD),
+     history.profile_history_by_fold, "changes"),
+    (lambda *a, **k: jobs.run_profile_changes(*a, JOIN, **k), lambda *a: jobs.read_changes(*a, JOIN),
+     history.profile_history_by_join, "changes"),
+    (jobs.run_route_to_person_topics, jobs.read_routed, history.route_to_person_topics, "routed"),
+    (stored.run_compact_logs, stored.read_compacted_logs, profiles.compact_contact_logs, "compacted")])
+def test_logs_are_read_in_arrival_order_whatever_the_order_of_files(spark, sf0001, runner, read, batch, name):
+    seqs = spark.read.parquet(f"{sf0001}/email_log.parquet").select("seq")
+    border, total = int(seqs.approxQuantile("seq", [0.5], 0.0)[0]), seqs.count()
+    src = _shuffled(spark, sf0001, tempfile.mkdtemp(prefix="keyfold-stream-in-"), True, border)
+    out = _run(spark, runner, src, records_per_batch=total // 3)
+    checkpoint = f"{out}/_checkpoints/{name}"
+    before = len([f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()])
+    _forget_last_commit(checkpoint)
+    _shuffled(spark, sf0001, src, False, border)
+    runner(spark, src, out, records_per_batch=total // 3)
+    assert len([f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()]) > before > 1
+    want = batch(spark, sf0001)
+    assert _rows(read(spark, out).select(*want.columns)) == _rows(want)
+    runner(spark, src, out, records_per_batch=total // 3)  # nothing new: nothing is added
+    assert _rows(read(spark, out).select(*want.columns)) == _rows(want)
+
+
 def test_live_changes_survive_replays_snapshots_and_late_records(spark, sf0001, monkeypatch):
     from keyfold.streaming import changes
     monkeypatch.setattr(changes, "SNAPSHOT_EVERY", 2)
@@ -162,7 +197,8 @@ def test_streams_without_input_rows_read_back_empty(spark, sf0001):
     for table, ddl in TABLE_DDL.items():
         spark.createDataFrame([], ddl).write.parquet(f"{src}/{table}.parquet")
     for query in (jobs.stream_reject_summary, jobs.stream_ingest_requests, jobs.stream_profile_changes_by_fold,
-                  jobs.stream_route_to_person_topics, jobs.stream_export_json_tail, jobs.stream_profiles_by_join):
+                  jobs.stream_route_to_person_topics, jobs.stream_export_json_tail, jobs.stream_profiles_by_join,
+                  jobs.replay_profile_changes):
         assert query(spark, src).count() == 0
 
 
