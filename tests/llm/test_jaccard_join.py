@@ -81,3 +81,43 @@ def test_linked_sets_share_a_tile():
 
 def test_empty_table(spark):
     assert jaccard_join.similar_groups(table(spark, [])).count() == 0
+
+
+def edited(words, r, changes):
+    """The words with so many of them replaced by new ones, at even distances."""
+    words, step = list(words), len(words) // changes
+    for at in range(r.randrange(step), len(words), step):
+        words[at] = f"{r.choice(WORDS)}{r.randrange(10**9)}"
+    return " ".join(words)
+
+
+def test_listed_pairs_do_not_grow_with_the_square_of_a_group(spark, monkeypatch):
+    """Copies whose tiles all start with a mere relative, and long texts that share most of a passage."""
+    r, listed = random.Random(5), []
+    compare = jaccard_join._open_pairs
+    monkeypatch.setattr(jaccard_join, "_open_pairs", lambda *args: listed.append(compare(*args).checkpoint()) or listed[-1])
+    draft, passage, book = (prose(seed, length).split() for seed, length in ((71, 200), (72, 800), (73, 6000)))
+    texts = [edited(draft, r, 12) for _ in range(40)] + [edited(draft, r, 1) for _ in range(60)]
+    texts += [edited(passage, r, 40) for _ in range(60)] + [edited(book, r, 250) for _ in range(12)] + [edited(book, r, 20) for _ in range(3)]
+    rows = [(i, text, "en", "s", 1) for i, text in enumerate(texts)]
+    assert {tuple(x) for x in jaccard_join.similar_groups(table(spark, rows)).collect()} == components(rows)
+    assert listed[0].count() <= len(rows)
+
+
+def test_linked_large_sets_pass_in_a_shared_piece():
+    """Sets of several pieces, at the very limit of the similarity, share a tile in a piece whose bitmaps let them pass."""
+    r = np.random.default_rng(4)
+    tiles = lambda s: jaccard_join._tiles(s, np.concatenate((np.zeros(1, np.uint64), np.cumsum(s * s, dtype=np.uint64))))
+
+    def passing(a, b):
+        shared = {int(t) % (1 << jaccard_join.PART_BITS) for t in np.intersect1d(tiles(a), tiles(b))}
+        bitmaps = {part: bits for part, _, bits in jaccard_join._parts(b)}
+        return [part for part, pieces, bits in jaccard_join._parts(a) if part in shared
+                and 190 * pieces * int(np.bitwise_count(bits ^ bitmaps[part]).sum()) <= 10 * (len(a) + len(b))]
+
+    for n in (1500, 2100, 3000, 7000, 20000):
+        pool = r.permutation(np.unique(r.integers(0, 1 << 63, 2 * n, dtype=np.uint64) * np.uint64(2)))
+        for gone in (0, n // 40, n // 20, n // 10):
+            added = (100 * (n - gone) - 90 * n) // 90
+            assert passing(np.sort(pool[:n]), np.sort(np.concatenate((pool[gone:n], pool[n:n + added])))), (n, gone)
+        assert not passing(np.sort(pool[:n]), np.sort(pool[n // 4:n + n // 4])), n
