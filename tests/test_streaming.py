@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from keyfold.model import FOLD, JOIN
 from keyfold.plans import audit, history, ingest, profiles, wire
+from keyfold.operators.records import merge_logs
 from keyfold.streaming import jobs, stored
-from keyfold.sources.logs import TABLE_DDL
+from keyfold.streaming.changes import batch_changes, changes_sink
+from keyfold.sources.logs import TABLE_DDL, read_logs
 
 
 def _rows(df):
@@ -192,6 +194,27 @@ def test_live_changes_survive_replays_snapshots_and_late_records(spark, sf0001,
     assert got.count() == want.count() + 1 and got.where("person_id = 'late' AND seq = 1").count() == 1
 
 
+def test_a_micro_batch_is_read_from_its_source_once(spark, sf0001):
+    log = merge_logs(read_logs(spark, sf0001))
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    out = tempfile.mkdtemp(prefix="keyfold-stream-out-")
+    write = changes_sink(f"{out}/changes", lambda batch, batch_id: batch_changes(batch, JOIN, f"{out}/slots", batch_id))
+    write(log.mapInArrow(counted, log.schema), 0)
+    assert seen.value == log.count()
+    # A later batch that brings copies is read once too, and adds nothing.
+    copies = log.where("kind = 'name'")
+    write(copies.mapInArrow(counted, log.schema), 1)
+    assert seen.value == log.count() + copies.count()
+    want = history.profile_history_by_join(spark, sf0001)
+    assert _rows(jobs.read_changes(spark, out, JOIN).select(*want.columns)) == _rows(want)
+
+
 def test_streams_without_input_rows_read_back_empty(spark, sf0001):
     src = tempfile.mkdtemp(prefix="keyfold-stream-in-")
     for table, ddl in TABLE_DDL.items():
