stream_profile_changes_by_fold: look up earlier slot records once a micro-batch

Symptom: each micro-batch looked up the earlier slot records of its people for every step of the history that reads them, even in the first batch, where there are none.
Evidence: Spark does not share shuffles of a persisted batch between branches of an adaptive plan, so the list of people was shuffled again each time: 464 MB of shuffle written, 313 MB of it read, over ten times the sf0.1 logs.
Fix: persist the slot records that were found until the batch is written, and leave the lookup out of the first batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 826 -> 884 s, shuffle 4.34 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 16.36 -> 10.24 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4469 -> 3647 s, shuffle 27.85 -> 18.58 GB, spill 0.91 -> 0.90 GB, read 108.77 -> 72.07 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1000 -> 838 s, shuffle 3.81 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 13.71 -> 9.64 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -63,43 +63,49 @@ def unwritten(batch: DataFrame, first: int, path: str, batch_id: int) -> DataFra
     return batch if earlier.isEmpty() else batch.join(earlier.distinct(), "seq", "left_anti").select(*batch.columns)
 
 
-def batch_changes(batch: DataFrame, preset: Preset, state: str, batch_id: int) -> DataFrame:
+def batch_changes(batch: DataFrame, preset: Preset, state: str, batch_id: int, held: list[DataFrame]) -> DataFrame:
     """(seq, person_id, ts, is_delete, fields...) right after each record of a micro-batch.
 
     Stores the batch's own slot records in ``state``.  A late record gives a row
-    too, and never overwrites a slot that holds a higher ``seq``.
+    too, and never overwrites a slot that holds a higher ``seq``.  The history
+    reads the earlier slot records of the people in the batch several times, so
+    they are persisted and added to ``held``, for the caller to release.
     """
     kept = batch.where(F.expr(preset.keep))
     before = stored_slots(batch.sparkSession, state, batch_id)
     snapshot = batch_id > 0 and batch_id % SNAPSHOT_EVERY == 0
     write_batch_partition(slot_records(kept.unionByName(before) if snapshot else kept, preset), batch_id, state)
-    touched = latest_records(before.join(kept.select("person_id").distinct(), "person_id", "left_semi")
-                             .withColumn("slot", _slot_reached(preset)), ["person_id", "slot"]).drop("slot")
-    log = (kept.withColumn("is_new", F.lit(True))
-               .unionByName(touched.withColumn("is_new", F.lit(False)).select(*MERGED_COLUMNS, "is_new")))
+    log = kept.withColumn("is_new", F.lit(True))
+    if batch_id:  # nothing comes before the first
+        touched = latest_records(before.join(kept.select("person_id").distinct(), "person_id", "left_semi")
+                                 .withColumn("slot", _slot_reached(preset)), ["person_id", "slot"]).drop("slot").persist()
+        held.append(touched)
+        log = log.unionByName(touched.withColumn("is_new", F.lit(False)).select(*MERGED_COLUMNS, "is_new"))
     return change_history(log, preset, carry=("ts", "is_new")).where("is_new").drop("is_new")
 
 
-def changes_sink(path: str, rows: Callable[[DataFrame, int], DataFrame], inner: Sequence[str] = ()):
-    """A ``foreachBatch`` function that appends ``rows(batch, batch_id)`` to a log, partitioned by person if named.
+def changes_sink(path: str, rows: Callable[[DataFrame, int, list[DataFrame]], DataFrame], inner: Sequence[str] = ()):
+    """A ``foreachBatch`` function that appends ``rows(batch, batch_id, held)`` to a log, partitioned by person if named.
+
+    Persisted frames that ``rows`` adds to ``held`` are released once the log is written.
 
     The log is grouped by its partitions before it is written; Spark splits large ones among tasks.
     The batch is read from its source once and kept while it is worked on, since its rows are needed several times.
     An empty batch gives no rows, but still stores the whole state when that is due.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        held = [batch.persist()]
         first = batch.agg(F.min("seq")).first()[0]
         if first is None and batch_id % SNAPSHOT_EVERY:
             batch.unpersist()
             return
         new = batch if first is None else unwritten(batch, first, path, batch_id)
         if new is not batch:
-            new.persist()
-        out, columns = rows(new, batch_id), list(inner)
+            held.append(new.persist())
+        out, columns = rows(new, batch_id, held), list(inner)
         if "person_id" in out.columns:
             out, columns = with_person_partition(out), [*inner, "partition"]
         write_batch_partition(out.hint("rebalance", *map(F.col, columns)), batch_id, path, *columns)
-        new.unpersist()
-        batch.unpersist()
+        for frame in reversed(held):
+            frame.unpersist()
     return write

@@ -93,7 +93,7 @@ def run_merge_logs(spark: SparkSession, tables_dir: str, out_dir: str, options=N
     return _run_changes(merged_stream(spark, tables_dir, options), out_dir, "merged_log", _distinct, available_now)
 
 
-def _distinct(batch: DataFrame, batch_id: int) -> DataFrame:
+def _distinct(batch: DataFrame, batch_id: int, held: list[DataFrame]) -> DataFrame:
     return distinct_records(batch)
 
 
@@ -178,7 +178,7 @@ def run_export_json_tail(spark: SparkSession, tables_dir: str, out_dir: str,
                          after_seq: int = 4_000_000_000_000_000, options=None, available_now=True):
     """Emit every record after ``after_seq`` once as JSON key and value text."""
     merged = merged_stream(spark, tables_dir, options).where(F.col("seq") > F.lit(after_seq))
-    return _run_changes(merged, out_dir, "json", lambda batch, _: log_json(distinct_records(batch)), available_now)
+    return _run_changes(merged, out_dir, "json", lambda batch, *_: log_json(distinct_records(batch)), available_now)
 
 
 def read_export(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -349,7 +349,7 @@ def stream_profiles_from_wire(spark: SparkSession, tables_dir: str) -> DataFrame
 # -- Live changelogs and routing -------------------------------------------------------
 
 def _run_changes(merged: DataFrame, out_dir: str, name: str, rows, available_now: bool, inner=(), wait: bool = True):
-    """Append ``rows(batch, batch_id)`` of every micro-batch to the log ``name``."""
+    """Append ``rows(batch, batch_id, held)`` of every micro-batch to the log ``name``."""
     q = _trigger(merged.writeStream.foreachBatch(changes_sink(f"{out_dir}/{name}", rows, inner))
                  .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"), available_now).start()
     if available_now and wait:
@@ -359,7 +359,7 @@ def _run_changes(merged: DataFrame, out_dir: str, name: str, rows, available_now
 
 def _run_ordered_changes(spark: SparkSession, tables_dir: str, out_dir: str, name: str, rows, options, available_now: bool,
                          records_per_batch: int | None, inner=()):
-    """Append ``rows(batch, batch_id)``, which depend on earlier records, to the log ``name``."""
+    """Append ``rows(batch, batch_id, held)``, which depend on earlier records, to the log ``name``."""
     return run_batches(spark, tables_dir, changes_sink(f"{out_dir}/{name}", rows, inner), f"{out_dir}/_checkpoints/{name}",
                        options, available_now, records_per_batch)
 
@@ -367,8 +367,8 @@ def _run_ordered_changes(spark: SparkSession, tables_dir: str, out_dir: str, nam
 def run_profile_changes(spark: SparkSession, tables_dir: str, out_dir: str, preset: Preset, options=None,
                         available_now=True, records_per_batch: int | None = None):
     """Append the profile after every accepted record (deletions for the join preset), person-partitioned."""
-    def rows(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch_changes(batch, preset, f"{out_dir}/slots", batch_id)
+    def rows(batch: DataFrame, batch_id: int, held: list[DataFrame]) -> DataFrame:
+        return batch_changes(batch, preset, f"{out_dir}/slots", batch_id, held)
     return _run_ordered_changes(spark, tables_dir, out_dir, "changes", rows, options, available_now, records_per_batch)
 
 
@@ -386,8 +386,8 @@ def run_route_to_person_topics(spark: SparkSession, tables_dir: str, out_dir: st
     record carries the person's phone aggregate right after it.  All four
     logs share one partition count and are partitioned by person.
     """
-    def rows(batch: DataFrame, batch_id: int) -> DataFrame:
-        phones = batch_changes(batch, PHONES, f"{out_dir}/slots", batch_id)
+    def rows(batch: DataFrame, batch_id: int, held: list[DataFrame]) -> DataFrame:
+        phones = batch_changes(batch, PHONES, f"{out_dir}/slots", batch_id, held)
         return routed_directly(batch).unionByName(
             phones.drop("ts").withColumn("target", F.lit("phone")), allowMissingColumns=True)
     return _run_ordered_changes(spark, tables_dir, out_dir, "routed", rows, options, available_now, records_per_batch, ["target"])

@@ -139,9 +139,9 @@ def run_publish_person_records(spark: SparkSession, tables_dir: str, out_dir: st
     With ``bootstrap_servers`` the records also go to the broker's topics, each
     person's in ``seq`` order; a replayed micro-batch sends them there again.
     """
-    def rows(batch: DataFrame, batch_id: int) -> DataFrame:
-        frames = published_frames(batch_changes(batch, JOIN, f"{out_dir}/profile_slots", batch_id),
-                                  batch_changes(batch, PHONES, f"{out_dir}/phone_slots", batch_id))
+    def rows(batch: DataFrame, batch_id: int, held: list[DataFrame]) -> DataFrame:
+        frames = published_frames(batch_changes(batch, JOIN, f"{out_dir}/profile_slots", batch_id, held),
+                                  batch_changes(batch, PHONES, f"{out_dir}/phone_slots", batch_id, held))
         if bootstrap_servers:
             write_topic(frames.repartition("person_id").sortWithinPartitions("seq"), bootstrap_servers)
         return frames

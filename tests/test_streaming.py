@@ -204,7 +204,7 @@ def test_a_micro_batch_is_read_from_its_source_once(spark, sf0001):
             yield batch
 
     out = tempfile.mkdtemp(prefix="keyfold-stream-out-")
-    write = changes_sink(f"{out}/changes", lambda batch, batch_id: batch_changes(batch, JOIN, f"{out}/slots", batch_id))
+    write = changes_sink(f"{out}/changes", lambda batch, batch_id, held: batch_changes(batch, JOIN, f"{out}/slots", batch_id, held))
     write(log.mapInArrow(counted, log.schema), 0)
     assert seen.value == log.count()
     # A later batch that brings copies is read once too, and adds nothing.
@@ -215,6 +215,27 @@ def test_a_micro_batch_is_read_from_its_source_once(spark, sf0001):
     assert _rows(jobs.read_changes(spark, out, JOIN).select(*want.columns)) == _rows(want)
 
 
+def test_earlier_slot_records_are_looked_up_once_and_released(spark, sf0001):
+    log, plans = merge_logs(read_logs(spark, sf0001)), []
+    middle = int(log.approxQuantile("seq", [0.5], 0.0)[0])
+    out = tempfile.mkdtemp(prefix="keyfold-stream-out-")
+    persisted = spark.sparkContext._jsc.getPersistentRDDs().size()
+
+    def rows(batch, batch_id, *held):
+        changes = batch_changes(batch, FOLD, f"{out}/slots", batch_id, *held)
+        plans.append(changes._jdf.queryExecution().optimizedPlan().toString())
+        return changes
+
+    write = changes_sink(f"{out}/changes", rows)
+    write(log.where(F.col("seq") <= middle), 0)
+    write(log.where(F.col("seq") > middle), 1)
+    # The lookup is a semi join; persisted, it is no longer part of the plan that reads it.
+    assert [plan.count("Join LeftSemi") for plan in plans] == [0, 0]
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == persisted
+    want = history.profile_history_by_fold(spark, sf0001)
+    assert _rows(jobs.read_changes(spark, out, FOLD).select(*want.columns)) == _rows(want)
+
+
 def test_streams_without_input_rows_read_back_empty(spark, sf0001):
     src = tempfile.mkdtemp(prefix="keyfold-stream-in-")
     for table, ddl in TABLE_DDL.items():
